@@ -18,22 +18,10 @@ from strata.operators.dedup import key_partition_columns
 from strata.util import col_of, null_safe_key_match, quote
 
 
-class AmbiguousMergeError(ValueError):
-    """Several source rows would update one target row."""
-
-
-def _fail_on_repeated_keys(source: DataFrame, keys: list[str]) -> DataFrame:
-    """Fail the job when a key occurs more than once in the source.
-
-    The check rides along in the plan (a count over a key window and a
-    ``raise_error`` inside a filter), so it needs no extra action.
-    """
-    n = "__strata_src_n"
+def _count_per_key(source: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Attach the number of source rows sharing each row's key."""
     w = Window.partitionBy(*key_partition_columns(source, keys))
-    counted = source.withColumn(n, F.count(F.lit(1)).over(w))
-    guard = F.when(F.col(n) > 1, F.raise_error(F.lit(
-        f"merge source has several rows for one key of ({', '.join(keys)})"))).otherwise(F.lit(True))
-    return counted.where(guard.cast("boolean")).drop(n)
+    return source.withColumn(name, F.count(F.lit(1)).over(w))
 
 
 def _source_name(df: DataFrame, name: str) -> str:
@@ -57,7 +45,10 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Iterable[str],
 
     ``null_safe=True`` makes NULL key parts equal; with ``False`` a key with a
     NULL part never matches, so such source rows are inserted every time.
-    Several source rows for one key fail the job when ``check_unique`` is set.
+    With ``check_unique``, several source rows matching one target row fail
+    the job (several unmatched source rows of one key are all inserted). The
+    check rides along in the plan as a ``raise_error`` in the projection, so
+    it needs no extra action.
 
     The plan is a left outer join of the target with the source plus a left
     anti join of the source with the distinct target keys, not a full outer
@@ -70,14 +61,16 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Iterable[str],
     extra = [c for c in source.columns if c.lower() not in by_lower]
     if extra:
         raise ValueError(f"source columns not in the target: {extra}")
+    n = "__strata_src_n"
     if check_unique:
-        source = _fail_on_repeated_keys(source, [_source_name(source, k) for k in keys])
+        source = _count_per_key(source, [_source_name(source, k) for k in keys], n)
 
     # Source columns are matched to target columns ignoring case and renamed
     # apart, so the join never sees two columns with one name.
-    src_names = {by_lower[c.lower()]: f"__strata_s{i}" for i, c in enumerate(source.columns)}
+    src_names = {by_lower[c.lower()]: f"__strata_s{i}" for i, c in enumerate(source.columns) if c != n}
     s = source.select(*[col_of(source, c).alias(src_names[by_lower[c.lower()]])
-                        for c in source.columns],
+                        for c in source.columns if c != n],
+                      *([F.col(n)] if check_unique else []),
                       F.lit(True).alias("__strata_matched"))
     s_keys = [src_names[by_lower[k.lower()]] for k in keys]
 
@@ -86,6 +79,10 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Iterable[str],
     cond = null_safe_key_match(t, s, t_keys, s_keys, null_safe)
     joined = t.join(s, cond, "left")
     matched = F.col("__strata_matched").isNotNull()
+    if check_unique:
+        ambiguous = F.raise_error(F.lit(
+            f"several merge source rows match one target row on ({', '.join(keys)})"))
+        matched = F.when(matched & (F.col(n) > 1), ambiguous.cast("boolean")).otherwise(matched)
     updated_cols = []
     for c in target.columns:
         tc = col_of(t, c)
