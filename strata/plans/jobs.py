@@ -31,8 +31,8 @@ from strata.operators.conform import conform_schema, union_by_name
 from strata.operators.dedup import dedup_latest
 from strata.operators.merge import merge_upsert, replace_key_groups
 from strata.sinks.audit import append_load_audit, read_load_audit
-from strata.sinks.tables import Lake, publish_tables
-from strata.sources.files import attach_listing_lineage, manifest_from_listing, with_file_lineage
+from strata.sinks.tables import Lake, publish_lake_table
+from strata.sources.files import attach_listing_lineage, manifest_from_listing
 from strata.sources.tables import extract_incremental
 
 CONTRACT_NAMES = [f.name for f in TRIP_SCHEMA.fields]
@@ -116,14 +116,18 @@ def build_fact(lake: Lake, silver_rows: DataFrame, now_ms: int) -> DataFrame:
 
 
 def publish_lake(lake: Lake) -> DataFrame:
-    """Register the lake's four tables under their published names."""
+    """Register the lake's four tables under their published names over the
+    same files (partitions keep their own locations). Returns one row per
+    table."""
     tables = {
-        "bronze.yellow_taxi": lake.bronze.location(),
-        "silver.yellow_taxi": lake.silver.location(),
-        "gold.f_yellow_taxi": lake.fact.location(),
-        "gold.d_calendar": lake.calendar.location(),
+        "bronze.yellow_taxi": lake.bronze,
+        "silver.yellow_taxi": lake.silver,
+        "gold.f_yellow_taxi": lake.fact,
+        "gold.d_calendar": lake.calendar,
     }
-    return publish_tables(lake.spark, tables, lake.fmt, f"{lake.root.rstrip('/')}/_catalog")
+    root = f"{lake.root.rstrip('/')}/_catalog"
+    rows = [publish_lake_table(lake.spark, name, table, root) for name, table in tables.items()]
+    return lake.spark.createDataFrame(rows, "schema_name string, table_name string, location string")
 
 
 def refresh_lakehouse(lake: Lake, landed: Iterable[DataFrame], now_ms: int,
@@ -140,7 +144,7 @@ def refresh_lakehouse(lake: Lake, landed: Iterable[DataFrame], now_ms: int,
         land()
     batch = conform_landing(list(landed))
     build_bronze(lake, batch, now_ms, lake.landing)
-    bronze_rows = with_file_lineage(lake.bronze.read())
+    bronze_rows = lake.bronze.read(lineage=True)
     silver = build_silver(lake, bronze_rows, now_ms, lake.landing,
                           order_by=(STAMP, LINEAGE_COLUMNS[1]))
     build_calendar(lake, now_ms, *calendar_span)

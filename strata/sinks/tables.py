@@ -1,18 +1,27 @@
 """Layer tables on plain Parquet (or any Spark file format) with safe rewrites.
 
-A table is a folder of versions plus a catalog entry that points at the
-current one. Every write, whether an initial load or a merge, writes a
-complete new version into a fresh folder and then repoints the catalog entry
-(``ALTER TABLE ... SET LOCATION``). This gives three properties the layers
-need:
+A table is a set of immutable versions plus a catalog entry that says which
+files are current. A write never changes files in place: it writes new files
+into a fresh version folder and then repoints the catalog. This gives the
+layers three properties:
 
 * a plan never overwrites the files it is reading (Spark would delete them
   before the read finishes);
 * a failed write leaves the previous version in place and readable;
 * readers that already resolved the old version keep a consistent snapshot.
 
-With a persistent metastore the pointer survives the application; with
-Spark's in-memory catalog it lives as long as the session. Old versions are
+**Partitioned tables.** A table can be partitioned by a value derived from
+each row (for trips: the pickup month). Each partition has its own location in
+the catalog, so a merge rewrites only the partitions its batch touches
+(``ALTER TABLE ... PARTITION (...) SET LOCATION``) and every other partition
+keeps its files. This is correct when the partition value is a function of the
+merge key, which holds for the trip key since it contains the pickup time.
+With daily deliveries a load then costs the size of the months it touches, not
+the size of the table. An unpartitioned table is rewritten whole
+(``ALTER TABLE ... SET LOCATION``).
+
+With a persistent metastore the pointers survive the application; with
+Spark's in-memory catalog they live as long as the session. Old versions are
 not deleted here: clean them up with the storage's retention tooling.
 """
 
@@ -23,10 +32,13 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from strata.contract import STAMP
 from strata.operators.merge import merge_upsert
+from strata.util import col_of
 
 
 def now_ms() -> int:
@@ -59,21 +71,53 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_ident(name)}{loc}")
 
 
+def _columns_ddl(schema: StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 def register_table(spark: SparkSession, identifier: str, location: str, fmt: str = "parquet",
-                   schema_changed: bool = True) -> None:
+                   schema_changed: bool = True, partition_column: str | None = None,
+                   schema: StructType | None = None) -> None:
     """Point a catalog table at ``location``: create it when absent, else
-    repoint it (or re-create it when its schema changed). Data is untouched."""
-    if spark.catalog.tableExists(identifier) and not schema_changed:
+    repoint it (or re-create it when its schema or layout changed). Data is
+    untouched. A partitioned table (``schema`` includes the partition column)
+    finds its partitions under ``location``."""
+    if spark.catalog.tableExists(identifier) and not schema_changed and partition_column is None:
         spark.sql(f"ALTER TABLE {_ident(identifier)} SET LOCATION {_sql_str(location)}")
         spark.catalog.refreshTable(identifier)
         return
     spark.sql(f"DROP TABLE IF EXISTS {_ident(identifier)}")
-    spark.sql(f"CREATE TABLE {_ident(identifier)} USING {fmt} LOCATION {_sql_str(location)}")
+    cols = f" ({_columns_ddl(schema)})" if partition_column else ""
+    parts = f" PARTITIONED BY (`{partition_column}`)" if partition_column else ""
+    spark.sql(f"CREATE TABLE {_ident(identifier)}{cols} USING {fmt}{parts} LOCATION {_sql_str(location)}")
+    if partition_column:
+        spark.sql(f"ALTER TABLE {_ident(identifier)} RECOVER PARTITIONS")
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """A partition column derived from each row by ``value``; the value must be
+    a function of the table's merge key."""
+
+    column: str
+    value: Callable[[DataFrame], Column]
+
+
+def by_month(ts: str, column: str = "pickup_month") -> Partitioning:
+    """Partition by the calendar month (``yyyy-MM``) of a timestamp; rows
+    without a timestamp go to ``unknown``."""
+
+    def value(df: DataFrame) -> Column:
+        c = col_of(df, ts)
+        return F.when(c.isNull(), F.lit("unknown")).otherwise(
+            F.format_string("%04d-%02d", F.year(c), F.month(c)))
+
+    return Partitioning(column, value)
 
 
 @dataclass
 class LakeTable:
-    """One layer table: versions under ``root``, the current one named by the
+    """One layer table: versions under ``root``, the current files named by the
     catalog entry ``identifier``, and its append-only control log."""
 
     spark: SparkSession
@@ -83,6 +127,7 @@ class LakeTable:
     fmt: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
     database_root: str | None = None
+    partitioning: Partitioning | None = None
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.identifier)
@@ -90,52 +135,104 @@ class LakeTable:
     def location(self) -> str | None:
         return table_location(self.spark, self.identifier)
 
-    def read(self, options: Mapping[str, str] | None = None) -> DataFrame:
-        """The current version. Reads the files directly, so the catalog's
-        cached schema never hides a column."""
-        loc = self.location()
-        if loc is None:
+    def _partition_columns(self) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(self.identifier) if c.isPartition]
+
+    def _is_partitioned(self) -> bool:
+        return self.partitioning is not None and self._partition_columns() == [self.partitioning.column]
+
+    def read(self, lineage: bool = False) -> DataFrame:
+        """The current rows (without the partition column). With ``lineage``
+        each row carries the path and modification time of its data file."""
+        if not self.exists():
             raise LookupError(f"table {self.identifier} does not exist")
-        return self.spark.read.format(self.fmt).options(**dict(options or {})).load(loc)
+        if self._is_partitioned():
+            scan = self.spark.table(self.identifier)
+        else:
+            scan = self.spark.read.format(self.fmt).options(**dict(self.options)).load(self.location())
+        cols = [c for c in scan.columns if self.partitioning is None or c != self.partitioning.column]
+        if lineage:
+            from strata.sources.files import with_file_lineage
+            return with_file_lineage(scan).drop(*[c for c in scan.columns if c not in cols])
+        return scan.select(*[col_of(scan, c) for c in cols])
 
     def attach(self, location: str) -> LakeTable:
-        """Make an existing location the current version, without copying."""
-        self._register(location, schema_changed=True)
+        """Make an existing (unpartitioned) location the current version,
+        without copying. The first merge into it rewrites it in this table's
+        layout."""
+        self._ensure_db()
+        register_table(self.spark, self.identifier, location, self.fmt, schema_changed=True)
         return self
 
-    def _register(self, location: str, schema_changed: bool) -> None:
+    def _ensure_db(self) -> None:
         db = self.identifier.rsplit(".", 1)[0]
         ensure_database(self.spark, db, f"{self.database_root}/{db}.db" if self.database_root else None)
-        register_table(self.spark, self.identifier, location, self.fmt, schema_changed)
 
     def new_version_path(self) -> str:
         return f"{self.root}/v{now_ms():013d}-{uuid.uuid4().hex[:8]}"
 
-    def overwrite(self, df: DataFrame, partition_by: Iterable[str] = ()) -> str:
-        """Initial load: write ``df`` as a complete new version and make it
-        current. Returns the version's location."""
+    def _writer(self, df: DataFrame):
+        return df.write.format(self.fmt).options(**dict(self.options)).mode("errorifexists")
+
+    def overwrite(self, df: DataFrame) -> str:
+        """Write ``df`` as a complete new version and make it current. Returns
+        the version's location."""
         old_schema = self.read().schema if self.exists() else None
         path = self.new_version_path()
-        writer = df.write.format(self.fmt).options(**dict(self.options)).mode("errorifexists")
-        parts = list(partition_by)
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.save(path)
-        self._register(path, schema_changed=old_schema is None or old_schema != df.schema or bool(parts))
+        self._ensure_db()
+        if self.partitioning is not None:
+            p = self.partitioning
+            rows = df.withColumn(p.column, p.value(df))
+            self._writer(rows).partitionBy(p.column).save(path)
+            register_table(self.spark, self.identifier, path, self.fmt, True, p.column, rows.schema)
+        else:
+            self._writer(df).save(path)
+            register_table(self.spark, self.identifier, path, self.fmt,
+                           old_schema is None or old_schema != df.schema)
         return path
 
     def create_or_merge(self, df: DataFrame | None, keys: Iterable[str],
                         combine: Callable[..., DataFrame] | None = None, **combine_args) -> str | None:
         """Create-or-merge sink: nothing when ``df`` is None, an initial load
         when the table is absent, else ``combine(current, df, keys)`` (the
-        null-safe upsert by default) written as the new version."""
+        null-safe upsert by default) written as new files.
+
+        On a partitioned table only the partitions that ``df`` touches are
+        read, merged and rewritten."""
         if df is None:
             return None
         if not self.exists():
             return self.overwrite(df)
         combine = combine or merge_upsert
-        merged = combine(self.read(), df, list(keys), **combine_args)
-        return self.overwrite(merged)
+        keys = list(keys)
+        if self._is_partitioned():
+            return self._merge_partitions(df, keys, combine, combine_args)
+        return self.overwrite(combine(self.read(), df, keys, **combine_args))
+
+    def _merge_partitions(self, df: DataFrame, keys: list[str], combine: Callable[..., DataFrame],
+                          combine_args: Mapping) -> str:
+        p = self.partitioning
+        # The touched partition values are few (months of one batch); they are
+        # needed on the driver to prune the read and repoint the catalog.
+        touched = sorted(r[0] for r in df.select(p.value(df).alias("v")).distinct().collect())
+        current = self.spark.table(self.identifier).where(F.col(p.column).isin(touched))
+        target = current.select(*[c for c in current.columns if c != p.column])
+        merged = combine(target, df, keys, **combine_args)
+        if [(f.name, f.dataType) for f in merged.schema.fields] != [(f.name, f.dataType) for f in target.schema.fields]:
+            return self.overwrite(combine(self.read(), df, keys, **combine_args))
+        path = self.new_version_path()
+        self._writer(merged.withColumn(p.column, p.value(merged))).partitionBy(p.column).save(path)
+        existing = {r[0].split("=", 1)[1] for r in
+                    self.spark.sql(f"SHOW PARTITIONS {_ident(self.identifier)}").collect()}
+        for v in touched:
+            spec = f"PARTITION (`{p.column}` = {_sql_str(v)})"
+            loc = _sql_str(f"{path}/{p.column}={v}")
+            if v in existing:
+                self.spark.sql(f"ALTER TABLE {_ident(self.identifier)} {spec} SET LOCATION {loc}")
+            else:
+                self.spark.sql(f"ALTER TABLE {_ident(self.identifier)} ADD {spec} LOCATION {loc}")
+        self.spark.catalog.refreshTable(self.identifier)
+        return path
 
 
 @dataclass
@@ -145,7 +242,7 @@ class Lake:
     Tables live at ``<root>/<layer>/<folder>/<name>`` with their control log at
     ``<root>/<layer>/<folder>/_control_table``; catalog entries are
     ``<namespace><layer>.<table>``. A namespace keeps several lakes apart in
-    one catalog.
+    one catalog. Bronze and silver are partitioned by pickup month.
     """
 
     spark: SparkSession
@@ -153,13 +250,14 @@ class Lake:
     namespace: str = ""
     fmt: str = "parquet"
 
-    def table(self, layer: str, folder: str, name: str, catalog_name: str | None = None) -> LakeTable:
+    def table(self, layer: str, folder: str, name: str, catalog_name: str | None = None,
+              partitioning: Partitioning | None = None) -> LakeTable:
         if layer not in ("landing", "bronze", "silver", "gold"):
             raise ValueError(f"unknown layer {layer!r}")
         base = f"{self.root.rstrip('/')}/{layer}/{folder}"
         return LakeTable(self.spark, f"{self.namespace}{layer}.{catalog_name or folder}",
                          f"{base}/{name}", f"{base}/_control_table", self.fmt,
-                         database_root=f"{self.root.rstrip('/')}/_catalog")
+                         database_root=f"{self.root.rstrip('/')}/_catalog", partitioning=partitioning)
 
     @property
     def landing(self) -> str:
@@ -167,11 +265,13 @@ class Lake:
 
     @property
     def bronze(self) -> LakeTable:
-        return self.table("bronze", "yellow_taxi", "bronze_yellow_taxi", "yellow_taxi")
+        return self.table("bronze", "yellow_taxi", "bronze_yellow_taxi", "yellow_taxi",
+                          by_month("tpep_pickup_datetime"))
 
     @property
     def silver(self) -> LakeTable:
-        return self.table("silver", "yellow_taxi", "silver_yellow_taxi", "yellow_taxi")
+        return self.table("silver", "yellow_taxi", "silver_yellow_taxi", "yellow_taxi",
+                          by_month("TPEP_PICKUP_DATETIME"))
 
     @property
     def fact(self) -> LakeTable:
@@ -200,6 +300,31 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, str], fmt: str = "p
     return spark.createDataFrame(rows, "schema_name string, table_name string, location string")
 
 
+def publish_lake_table(spark: SparkSession, name: str, table: LakeTable,
+                       database_root: str | None = None) -> tuple[str, str, str]:
+    """Publish a lake table under ``schema.table`` with the same files: an
+    unpartitioned table over its location, a partitioned one with each
+    partition at its own location."""
+    schema, short = name.split(".", 1)
+    ensure_database(spark, schema, f"{database_root}/{schema}.db" if database_root else None)
+    spark.sql(f"DROP TABLE IF EXISTS {_ident(name)}")
+    location = table.location()
+    if table._is_partitioned():
+        col = table.partitioning.column
+        schema = spark.table(table.identifier).schema
+        spark.sql(f"CREATE TABLE {_ident(name)} ({_columns_ddl(schema)}) USING {table.fmt} "
+                  f"PARTITIONED BY (`{col}`) LOCATION {_sql_str(location)}")
+        for r in spark.sql(f"SHOW PARTITIONS {_ident(table.identifier)}").collect():
+            v = r[0].split("=", 1)[1]
+            spec = f"PARTITION (`{col}` = {_sql_str(v)})"
+            loc = [x[1] for x in spark.sql(f"DESCRIBE TABLE EXTENDED {_ident(table.identifier)} {spec}").collect()
+                   if x[0] == "Location"][0]
+            spark.sql(f"ALTER TABLE {_ident(name)} ADD IF NOT EXISTS {spec} LOCATION {_sql_str(loc)}")
+    else:
+        spark.sql(f"CREATE TABLE {_ident(name)} USING {table.fmt} LOCATION {_sql_str(location)}")
+    return schema, short, location
+
+
 def preserve_stamp(column: str = STAMP) -> dict:
     """Merge arguments that keep a matched row's load stamp."""
     return {"preserve": (column,)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.sinks.audit import append_load_audit, last_load_per_input, load_time_agreement, read_load_audit
 from strata.sinks.landing import land_period_files
-from strata.sinks.tables import Lake, publish_tables
+from strata.sinks.tables import Lake, by_month, publish_tables
 from strata.sources.files import list_folder, manifest_from_listing, with_file_lineage
 from strata.sources.tables import TableNotFoundError, extract_full, extract_incremental
 
@@ -68,7 +69,7 @@ def test_list_folder_and_file_lineage(spark, tmp_dir):
 
 def test_versioned_table_rewrites_never_touch_the_read_version(spark, tmp_dir):
     lake = Lake(spark, tmp_dir, namespace="t_versions_")
-    table = lake.silver
+    table = lake.table("silver", "generic", "generic")
     assert not table.exists()
     table.create_or_merge(spark.createDataFrame([(1, "a", 1)], "k int, v string, _timestamp bigint"), ["k"])
     first = table.location()
@@ -111,3 +112,32 @@ def test_landing_copies_and_reports_failures(spark, tmp_dir):
     again = land_period_files(spark, listing, src + "/", dest, 2023, [1, 2, 3], os.path.join(tmp_dir, "status2"))
     assert sorted(tuple(r) for r in again.collect()) == got
     assert sorted(os.listdir(dest)) == ["trips_2023-01.parquet", "trips_2023-02.parquet"]
+
+
+def test_partitioned_merge_rewrites_only_touched_months(spark, tmp_dir):
+    lake = Lake(spark, tmp_dir, namespace="t_parts_")
+    table = lake.table("silver", "trips", "trips", partitioning=by_month("ts"))
+    schema = "k int, ts timestamp_ntz, v string, _timestamp bigint"
+    jan, feb = dt.datetime(2023, 1, 5), dt.datetime(2023, 2, 5)
+    table.create_or_merge(spark.createDataFrame([(1, jan, "a", 1), (2, feb, "b", 1), (3, None, "n", 1)], schema),
+                          ["k", "ts"])
+    def locations():
+        out = {}
+        for r in spark.sql(f"SHOW PARTITIONS {table.identifier}").collect():
+            spec = r[0].replace("=", " = '", 1) + "'"
+            out[r[0]] = [x[1] for x in spark.sql(f"DESCRIBE TABLE EXTENDED {table.identifier} PARTITION ({spec})").collect()
+                         if x[0] == "Location"][0]
+        return out
+    before = locations()
+    assert set(before) == {"pickup_month=2023-01", "pickup_month=2023-02", "pickup_month=unknown"}
+    table.create_or_merge(spark.createDataFrame([(2, feb, "B", 2), (4, dt.datetime(2023, 3, 1), "c", 2)], schema),
+                          ["k", "ts"])
+    after = locations()
+    assert after["pickup_month=2023-01"] == before["pickup_month=2023-01"]
+    assert after["pickup_month=unknown"] == before["pickup_month=unknown"]
+    assert after["pickup_month=2023-02"] != before["pickup_month=2023-02"]
+    assert "pickup_month=2023-03" in after
+    rows = sorted((r.k, r.v, r._timestamp) for r in table.read().collect())
+    assert rows == [(1, "a", 1), (2, "B", 1), (3, "n", 1), (4, "c", 2)]
+    assert table.read().columns == ["k", "ts", "v", "_timestamp"]
+    assert table.read(lineage=True).columns == ["k", "ts", "v", "_timestamp", "_file_path", "_file_modification_time"]
