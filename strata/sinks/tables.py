@@ -174,6 +174,19 @@ class LakeTable:
     def _writer(self, df: DataFrame):
         return df.write.format(self.fmt).options(**dict(self.options)).mode("errorifexists")
 
+    def _write_partitioned(self, df: DataFrame, path: str) -> DataFrame:
+        """Write ``df`` with its partition column under ``path``.
+
+        The ``rebalance`` hint lets adaptive execution size the write: rows of
+        one month go to as few tasks as their volume needs, and a month that
+        holds a large share of the rows is split over several tasks, so each
+        month gets a few well-sized files instead of one small file per task.
+        """
+        p = self.partitioning
+        rows = df.withColumn(p.column, p.value(df))
+        self._writer(rows.hint("rebalance", p.column)).partitionBy(p.column).save(path)
+        return rows
+
     def overwrite(self, df: DataFrame) -> str:
         """Write ``df`` as a complete new version and make it current. Returns
         the version's location."""
@@ -182,8 +195,7 @@ class LakeTable:
         self._ensure_db()
         if self.partitioning is not None:
             p = self.partitioning
-            rows = df.withColumn(p.column, p.value(df))
-            self._writer(rows).partitionBy(p.column).save(path)
+            rows = self._write_partitioned(df, path)
             register_table(self.spark, self.identifier, path, self.fmt, True, p.column, rows.schema)
         else:
             self._writer(df).save(path)
@@ -212,25 +224,36 @@ class LakeTable:
     def _merge_partitions(self, df: DataFrame, keys: list[str], combine: Callable[..., DataFrame],
                           combine_args: Mapping) -> str:
         p = self.partitioning
+        ident = _ident(self.identifier)
         # The touched partition values are few (months of one batch); they are
         # needed on the driver to prune the read and repoint the catalog.
         touched = sorted(r[0] for r in df.select(p.value(df).alias("v")).distinct().collect())
+        existing = {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {ident}").collect()}
+        replaced = [v for v in touched if v in existing]
+        if 2 * len(replaced) > len(existing):
+            # A bulk load touching most partitions is cheaper as one new
+            # version registered once than as one repoint per partition.
+            return self.overwrite(combine(self.read(), df, keys, **combine_args))
         current = self.spark.table(self.identifier).where(F.col(p.column).isin(touched))
         target = current.select(*[c for c in current.columns if c != p.column])
         merged = combine(target, df, keys, **combine_args)
         if [(f.name, f.dataType) for f in merged.schema.fields] != [(f.name, f.dataType) for f in target.schema.fields]:
             return self.overwrite(combine(self.read(), df, keys, **combine_args))
         path = self.new_version_path()
-        self._writer(merged.withColumn(p.column, p.value(merged))).partitionBy(p.column).save(path)
-        existing = {r[0].split("=", 1)[1] for r in
-                    self.spark.sql(f"SHOW PARTITIONS {_ident(self.identifier)}").collect()}
-        for v in touched:
-            spec = f"PARTITION (`{p.column}` = {_sql_str(v)})"
-            loc = _sql_str(f"{path}/{p.column}={v}")
-            if v in existing:
-                self.spark.sql(f"ALTER TABLE {_ident(self.identifier)} {spec} SET LOCATION {loc}")
-            else:
-                self.spark.sql(f"ALTER TABLE {_ident(self.identifier)} ADD {spec} LOCATION {loc}")
+        self._write_partitioned(merged, path)
+
+        def spec(v: str) -> str:
+            return f"PARTITION (`{p.column}` = {_sql_str(v)})"
+
+        def loc(v: str) -> str:
+            return _sql_str(f"{path}/{p.column}={v}")
+
+        for v in replaced:
+            self.spark.sql(f"ALTER TABLE {ident} {spec(v)} SET LOCATION {loc(v)}")
+        added = [v for v in touched if v not in existing]
+        if added:
+            self.spark.sql(f"ALTER TABLE {ident} ADD IF NOT EXISTS "
+                           + " ".join(f"{spec(v)} LOCATION {loc(v)}" for v in added))
         self.spark.catalog.refreshTable(self.identifier)
         return path
 
