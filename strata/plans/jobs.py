@@ -32,7 +32,7 @@ from strata.operators.dedup import dedup_latest
 from strata.operators.merge import merge_upsert, replace_key_groups
 from strata.sinks.audit import append_load_audit, read_load_audit
 from strata.sinks.tables import Lake, publish_lake_table
-from strata.sources.files import attach_listing_lineage, manifest_from_listing
+from strata.sources.files import attach_listing_lineage, group_files_by_schema, list_folder, manifest_from_listing
 from strata.sources.tables import extract_incremental
 
 CONTRACT_NAMES = [f.name for f in TRIP_SCHEMA.fields]
@@ -153,6 +153,23 @@ def refresh_lakehouse(lake: Lake, landed: Iterable[DataFrame], now_ms: int,
     return fact
 
 
+def landed_frames(spark, folder: str) -> list[DataFrame]:
+    """The files lying directly in a landing folder, one frame per physical
+    schema, each read with its own schema."""
+    groups = group_files_by_schema(spark, list_folder(spark, folder))
+    return [spark.read.schema(schema).parquet(*paths) for paths, schema in groups]
+
+
+def refresh_from_folder(lake: Lake, folder: str, now_ms: int,
+                        land: Callable[[], object] | None = None) -> DataFrame:
+    """The daily refresh over the files of a landing folder: lists the folder
+    (after the optional landing step), groups its files by schema and runs
+    :func:`refresh_lakehouse`."""
+    if land is not None:
+        land()
+    return refresh_lakehouse(lake, landed_frames(lake.spark, folder), now_ms)
+
+
 def incremental_silver_load(lake: Lake, bronze_rows: DataFrame, now_ms: int,
                             input_name: str = LANDING_INPUT_NAME,
                             input_path: str | None = None) -> DataFrame:

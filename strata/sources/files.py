@@ -74,6 +74,54 @@ def attach_listing_lineage(rows: DataFrame, listing: DataFrame, file_column: str
                          F.col("__lm").cast("timestamp_ntz").alias(LINEAGE_COLUMNS[1]))
 
 
+def _footer_reader(path_column: str):
+    """Per-task footer reader. Self-contained, so executors need only pyarrow
+    and pandas."""
+
+    def run(batches):
+        import pandas as pd
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        def target(uri: str):
+            if uri.startswith("file:") and not uri.startswith("file://"):
+                uri = "file://" + uri[len("file:"):]
+            if "://" not in uri:
+                return pafs.LocalFileSystem(), uri
+            if uri.startswith("s3a://"):
+                uri = "s3://" + uri[len("s3a://"):]
+            return pafs.FileSystem.from_uri(uri)
+
+        for pdf in batches:
+            out = []
+            for path in pdf[path_column]:
+                fs, local = target(path)
+                with fs.open_input_file(local) as fh:
+                    schema = pq.read_schema(fh)
+                text = schema.remove_metadata().to_string(show_field_metadata=False, show_schema_metadata=False)
+                out.append((path, text))
+            yield pd.DataFrame(out, columns=["path", "footer"])
+    return run
+
+
+def group_files_by_schema(spark: SparkSession, manifest: DataFrame, path: str = "path",
+                          parallelism: int | None = None) -> list[tuple[list[str], T.StructType]]:
+    """Group Parquet files by physical schema.
+
+    The footers are read by the executors, spread over ``parallelism`` tasks,
+    so a delivery of many files is not read one footer at a time on the
+    driver. Only the file paths per schema come back: the driver needs them
+    to plan one scan per schema. Each group's Spark schema is then taken from
+    one of its files.
+    """
+    n = parallelism or spark.sparkContext.defaultParallelism
+    footers = (manifest.select(F.col(quote(path)).alias("path")).repartition(n)
+               .mapInPandas(_footer_reader("path"), "path string, footer string"))
+    groups = (footers.groupBy("footer").agg(F.sort_array(F.collect_list("path")).alias("paths"))
+              .orderBy("footer").collect())
+    return [(list(g["paths"]), spark.read.parquet(g["paths"][0]).schema) for g in groups]
+
+
 def read_parquet_group(spark: SparkSession, paths: list[str], schema: T.StructType | None = None,
                        options: Mapping[str, str] | None = None) -> DataFrame:
     """Read files that share one physical schema, with their lineage."""

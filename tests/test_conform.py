@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import types as T
 
 from strata.operators.conform import ConformError, conform_cast, conform_fill_missing, conform_schema, rename_if_present
-from strata.sources.files import scan_drifting_parquet
+from strata.sources.files import group_files_by_schema, list_folder, scan_drifting_parquet
 
 CONTRACT = T.StructType([
     T.StructField("VendorID", T.IntegerType()),
@@ -88,3 +88,22 @@ def test_nan_passenger_counts_become_null(spark):
     got = [r[0] for r in conform_schema(df, CONTRACT).select("passenger_count").collect()]
     assert got[0] is None and got[1] == 2
     assert not any(isinstance(v, float) and math.isnan(v) for v in got)
+
+
+def test_files_are_grouped_by_their_footer_schema(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "landing")
+    os.makedirs(folder)
+    for name, rows, schema in [
+        ("a", [(1, 1.0)], "VendorID bigint, passenger_count double"),
+        ("b", [(2, 2.0)], "VendorID bigint, passenger_count double"),
+        ("c", [(3, 3)], "VendorID int, passenger_count bigint"),
+    ]:
+        side = os.path.join(tmp_dir, name)
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(side)
+        part = [f for f in os.listdir(side) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(side, part), os.path.join(folder, f"{name}.parquet"))
+    groups = group_files_by_schema(spark, list_folder(spark, folder))
+    sizes = sorted(len(paths) for paths, _ in groups)
+    assert sizes == [1, 2]
+    out = scan_drifting_parquet(spark, groups, CONTRACT, ALIASES)
+    assert sorted(tuple(r) for r in out.select(*CONTRACT.names).collect()) == [(1, 1, None), (2, 2, None), (3, 3, None)]

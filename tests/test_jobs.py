@@ -123,3 +123,17 @@ def test_incremental_load_without_log_reads_everything(spark, tmp_dir):
                                               "last_update_human string, control_path string"), lake.silver.control)
     out = jobs.incremental_silver_load(lake, bronze, 400)
     assert out.count() == _distinct_keys(rows, TRIP_KEY)
+
+
+def test_refresh_from_a_landing_folder_of_two_formats(spark, tmp_dir):
+    import os
+    folder = os.path.join(tmp_dir, "landing")
+    os.makedirs(folder)
+    for name, frame in zip(("format1", "format2"), trips.landed(spark)):
+        side = os.path.join(tmp_dir, name)
+        frame.drop("source_file").coalesce(1).write.parquet(side)
+        part = [f for f in os.listdir(side) if f.endswith(".parquet")][0]
+        os.rename(os.path.join(side, part), os.path.join(folder, f"{name}.parquet"))
+    lake = _lake(spark, os.path.join(tmp_dir, "lake"))
+    fact = jobs.refresh_from_folder(lake, folder, 1000)
+    assert fact.count() == _distinct_keys(jobs.conform_landing(trips.landed(spark)), TRIP_KEY)
