@@ -154,3 +154,18 @@ def reconcile_keys(left: DataFrame, right: DataFrame, left_keys: Iterable[str],
         F.coalesce(F.col(lcount), F.lit(0)).cast("long").alias(lcount),
         F.coalesce(F.col(rcount), F.lit(0)).cast("long").alias(rcount),
         side.alias("side"))
+
+
+def duration_anomalies(df: DataFrame, start: str, end: str, grain: str = "month",
+                       bucket: str = "pickup_month") -> DataFrame:
+    """Per time bucket of ``start``: rows, and rows whose ``end`` is before
+    ``start``, equal to it, or more than one day after it."""
+    from strata.functions.time import time_bucket
+
+    s, e = col_of(df, start), col_of(df, end)
+    day_later = F.timestamp_add("DAY", F.lit(1), s)
+    return (df.groupBy(time_bucket(s, grain).alias(bucket))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.count_if(e < s).alias("ends_before_start"),
+                 F.count_if(e == s).alias("zero_duration"),
+                 F.count_if(e > day_later).alias("over_one_day")))

@@ -114,3 +114,18 @@ def sampled_avg_monthly_revenue(spark: SparkSession, tables_dir: str,
     """The flagship mean estimated from a Bernoulli sample of trips, scaled up."""
     return approx.sampled_avg_bucket_total(_fact(spark, tables_dir), PICKUP, AMOUNT, fraction,
                                            "month", seed, "avg_monthly_total")
+
+
+def zone_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, passengers and revenue per pickup zone and pickup month.
+
+    A few zones hold a large share of the trips; the aggregation is partial
+    per task before the shuffle, so a hot zone reaches the shuffle as one row
+    per task and month.
+    """
+    month = time_bucket(PICKUP, "month")
+    return (_fact(spark, tables_dir)
+            .groupBy(F.col("PULOCATIONID"), month.alias("pickup_month"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.sum(PASSENGERS).cast("long").alias("passengers"),
+                 F.sum(AMOUNT).alias("total_amount")))

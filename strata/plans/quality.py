@@ -41,3 +41,10 @@ def repeated_rows_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per raw landing file: rows, exact repeated rows and repeated trip keys."""
     parts = [quality.repeated_rows(f, TRIP_KEY, "source_file") for f in landing_frames(spark, tables_dir)]
     return parts[0].unionByName(parts[1])
+
+
+def trip_duration_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup month of silver: trips, and those whose drop-off is before
+    the pickup, equal to it, or more than a day after it."""
+    return quality.duration_anomalies(read_table(spark, tables_dir, "silver_trips"),
+                                      "TPEP_PICKUP_DATETIME", "TPEP_DROPOFF_DATETIME")
