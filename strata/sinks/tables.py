@@ -38,6 +38,7 @@ from pyspark.sql.types import StructType
 
 from strata.contract import STAMP
 from strata.operators.merge import merge_upsert
+from strata.session import checkpoint_root
 from strata.util import col_of
 
 
@@ -217,6 +218,11 @@ class LakeTable:
             return self.overwrite(df)
         combine = combine or merge_upsert
         keys = list(keys)
+        # The batch feeds the merge twice (matching and inserting) and the
+        # partition lookup once; it is materialized once in the shared
+        # checkpoint folder, which also cuts its lineage.
+        checkpoint_root(self.spark)
+        df = df.checkpoint(eager=True)
         if self._is_partitioned():
             return self._merge_partitions(df, keys, combine, combine_args)
         return self.overwrite(combine(self.read(), df, keys, **combine_args))
