@@ -57,10 +57,17 @@ def hour_spine(spark: SparkSession, column: str = "hour") -> DataFrame:
     return spark.range(24).select(F.col("id").cast("int").alias(column))
 
 
-def date_hour_grid(days: DataFrame, hours: DataFrame) -> DataFrame:
-    """Every day crossed with every hour. The hour side has a fixed size (24
-    rows), so it is broadcast and the days are never shuffled."""
-    return days.crossJoin(F.broadcast(hours))
+def date_hour_grid(days: DataFrame, hours: DataFrame | None = None, hour: str = "hour") -> DataFrame:
+    """Every day with every hour of ``hours`` (by default 0 to 23).
+
+    The hours are generated next to each day (``explode`` of a literal list),
+    so the grid needs no join and the days are never shuffled.
+    """
+    if hours is None:
+        values = list(range(24))
+    else:
+        values = sorted(r[0] for r in hours.collect())
+    return days.select("*", F.explode(F.array(*[F.lit(int(h)) for h in values])).alias(hour))
 
 
 def _as_date(v: str | dt.date) -> dt.date:
@@ -82,7 +89,7 @@ def hourly_calendar(days: DataFrame, spark: SparkSession | None = None, day: str
                     key_style: str = "hash") -> DataFrame:
     """Hourly calendar ``(SK_CALENDAR, HOUR, DAY, MONTH, YEAR)`` over a day spine."""
     spark = spark or days.sparkSession
-    grid = date_hour_grid(days, hour_spine(spark))
+    grid = date_hour_grid(days)
     parts = calendar_parts(day)
     return grid.select(
         calendar_key(parts["YEAR"], parts["MONTH"], parts["DAY"], F.col("hour"), key_style)
@@ -135,7 +142,7 @@ def hour_key_collisions(hours: DataFrame, style: str = "hash") -> DataFrame:
 
 def hours_of(days: DataFrame, day: str = "data") -> DataFrame:
     """Calendar parts of every hour of a day spine."""
-    grid = date_hour_grid(days, hour_spine(days.sparkSession))
+    grid = date_hour_grid(days)
     p = calendar_parts(day)
     return grid.select(p["YEAR"].alias("YEAR"), p["MONTH"].alias("MONTH"),
                        p["DAY"].alias("DAY"), F.col("hour").cast("int").alias("HOUR"))

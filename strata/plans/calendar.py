@@ -27,7 +27,7 @@ def hour_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def date_hour_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every day of the events' span crossed with the 24 hours."""
     days = cal.date_spine_of(read_table(spark, tables_dir, "events"), "ts")
-    return cal.date_hour_grid(days, cal.hour_spine(spark))
+    return cal.date_hour_grid(days)
 
 
 def calendar_parts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,9 +60,8 @@ def monthly_revenue(stream: DataFrame, ts: str, amount: str) -> DataFrame:
 def with_mean_of_totals(totals: DataFrame, total: str, name: str) -> DataFrame:
     """Attach the mean of the non-NULL bucket totals to every bucket row.
 
-    The mean is a one-row global aggregate joined back on a constant; the one
-    row is broadcast, so the totals are not shuffled.
+    The mean is one scalar aggregate over the totals table, whose size is the
+    number of observed buckets.
     """
-    mean = totals.agg(F.avg(total).cast("double").alias(name)).withColumn("__one", F.lit(1))
-    return (totals.withColumn("__one", F.lit(1))
-            .join(F.broadcast(mean), "__one", "left").drop("__one"))
+    mean = totals.agg(F.avg(total).cast("double")).first()[0]
+    return totals.withColumn(name, F.lit(mean).cast("double"))
