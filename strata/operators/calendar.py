@@ -4,6 +4,7 @@ keys and the fact-to-calendar join."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,17 +58,13 @@ def hour_spine(spark: SparkSession, column: str = "hour") -> DataFrame:
     return spark.range(24).select(F.col("id").cast("int").alias(column))
 
 
-def date_hour_grid(days: DataFrame, hours: DataFrame | None = None, hour: str = "hour") -> DataFrame:
+def date_hour_grid(days: DataFrame, hours: Iterable[int] = range(24), hour: str = "hour") -> DataFrame:
     """Every day with every hour of ``hours`` (by default 0 to 23).
 
     The hours are generated next to each day (``explode`` of a literal list),
     so the grid needs no join and the days are never shuffled.
     """
-    if hours is None:
-        values = list(range(24))
-    else:
-        values = sorted(r[0] for r in hours.collect())
-    return days.select("*", F.explode(F.array(*[F.lit(int(h)) for h in values])).alias(hour))
+    return days.select("*", F.explode(F.array(*[F.lit(int(h)) for h in hours])).alias(hour))
 
 
 def _as_date(v: str | dt.date) -> dt.date:
@@ -85,10 +82,8 @@ def calendar_key(year: Column | str, month: Column | str, day: Column | str,
     raise ValueError(f"unknown key style {style!r}; expected 'hash' or 'ordinal'")
 
 
-def hourly_calendar(days: DataFrame, spark: SparkSession | None = None, day: str = "data",
-                    key_style: str = "hash") -> DataFrame:
+def hourly_calendar(days: DataFrame, day: str = "data", key_style: str = "hash") -> DataFrame:
     """Hourly calendar ``(SK_CALENDAR, HOUR, DAY, MONTH, YEAR)`` over a day spine."""
-    spark = spark or days.sparkSession
     grid = date_hour_grid(days)
     parts = calendar_parts(day)
     return grid.select(

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.contract import LANDING_INPUT_NAME, TRIP_KEY
 from strata.operators import clean, merge
 from strata.plans import jobs
 from strata.plans.inputs import (
@@ -20,7 +21,7 @@ from strata.plans.inputs import (
     read_table,
     table_path,
 )
-from strata.sinks.audit import seed_load_audit
+from strata.sinks.audit import append_load_audit, seed_load_audit
 
 
 def _bronze_merge(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
@@ -36,8 +37,8 @@ def build_bronze(spark: SparkSession, tables_dir: str, now_ms: int | None = None
     batch = jobs.conform_landing(landing_frames(spark, tables_dir))
     stamped = clean.stamp_load_time(batch, now)
     table = lake.bronze
-    table.create_or_merge(stamped, jobs.TRIP_KEY, combine=_bronze_merge)
-    jobs.append_load_audit(spark, table.control, LANDING_FOLDER, jobs.LANDING_INPUT_NAME, now)
+    table.create_or_merge(stamped, TRIP_KEY, combine=_bronze_merge)
+    append_load_audit(spark, table.control, LANDING_FOLDER, LANDING_INPUT_NAME, now)
     return table.read()
 
 

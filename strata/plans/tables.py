@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.contract import LINEAGE_COLUMNS, STAMP, TRIP_KEY, TRIP_SCHEMA, upper_key
+from strata.contract import LINEAGE_COLUMNS, STAMP, TRIP_KEY, upper_key
 from strata.operators import clean, dedup, merge
 from strata.plans.inputs import fresh_lake, load_instant, read_table, table_path
 from strata.plans.jobs import conform_landing
@@ -88,6 +88,3 @@ def extract_incremental(spark: SparkSession, tables_dir: str, since: int | None
                   if lowest is not None else None)
         since = second if second is not None else lowest
     return sources.extract_incremental(bronze, since)
-
-
-CONTRACT_WITH_STAMP = [f.name for f in TRIP_SCHEMA.fields] + [STAMP]

@@ -36,7 +36,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.contract import STAMP
 from strata.operators.merge import merge_upsert
 from strata.session import checkpoint_root
 from strata.util import col_of
@@ -352,8 +351,3 @@ def publish_lake_table(spark: SparkSession, name: str, table: LakeTable,
     else:
         spark.sql(f"CREATE TABLE {_ident(name)} USING {table.fmt} LOCATION {_sql_str(location)}")
     return schema, short, location
-
-
-def preserve_stamp(column: str = STAMP) -> dict:
-    """Merge arguments that keep a matched row's load stamp."""
-    return {"preserve": (column,)}
