@@ -72,7 +72,7 @@ def build_bronze(lake: Lake, batch: DataFrame, now_ms: int, input_path: str,
     """
     stamped = stamp_load_time(batch.select(*CONTRACT_NAMES), now_ms)
     table = lake.bronze
-    table.create_or_merge(stamped, keys, combine=replace_key_groups)
+    table.create_or_merge(stamped, keys, combine=replace_key_groups, materialize=False)
     append_load_audit(lake.spark, table.control, input_path, input_name, now_ms)
     return table.read()
 

@@ -37,7 +37,7 @@ def build_bronze(spark: SparkSession, tables_dir: str, now_ms: int | None = None
     batch = jobs.conform_landing(landing_frames(spark, tables_dir))
     stamped = clean.stamp_load_time(batch, now)
     table = lake.bronze
-    table.create_or_merge(stamped, TRIP_KEY, combine=_bronze_merge)
+    table.create_or_merge(stamped, TRIP_KEY, combine=_bronze_merge, materialize=False)
     append_load_audit(spark, table.control, LANDING_FOLDER, LANDING_INPUT_NAME, now)
     return table.read()
 

@@ -204,24 +204,29 @@ class LakeTable:
         return path
 
     def create_or_merge(self, df: DataFrame | None, keys: Iterable[str],
-                        combine: Callable[..., DataFrame] | None = None, **combine_args) -> str | None:
+                        combine: Callable[..., DataFrame] | None = None, materialize: bool = True,
+                        **combine_args) -> str | None:
         """Create-or-merge sink: nothing when ``df`` is None, an initial load
         when the table is absent, else ``combine(current, df, keys)`` (the
         null-safe upsert by default) written as new files.
 
         On a partitioned table only the partitions that ``df`` touches are
-        read, merged and rewritten."""
+        read, merged and rewritten. With ``materialize`` the batch is computed
+        once and stored in the shared checkpoint folder before the merge (worth
+        it when the batch is expensive, such as a deduplication); without it
+        the batch is recomputed where it is used (cheap for a plain scan)."""
         if df is None:
             return None
         if not self.exists():
             return self.overwrite(df)
         combine = combine or merge_upsert
         keys = list(keys)
-        # The batch feeds the merge twice (matching and inserting) and the
-        # partition lookup once; it is materialized once in the shared
-        # checkpoint folder, which also cuts its lineage.
-        checkpoint_root(self.spark)
-        df = df.checkpoint(eager=True)
+        if materialize:
+            # The batch feeds the merge twice (matching and inserting) and the
+            # partition lookup once; it is stored once in the shared checkpoint
+            # folder, which also cuts its lineage.
+            checkpoint_root(self.spark)
+            df = df.checkpoint(eager=True)
         if self._is_partitioned():
             return self._merge_partitions(df, keys, combine, combine_args)
         return self.overwrite(combine(self.read(), df, keys, **combine_args))
