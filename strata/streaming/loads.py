@@ -66,16 +66,25 @@ def stream_landing_to_bronze(spark: SparkSession, sources: Sequence[tuple[str, T
     per file; one control row per micro-batch."""
     streams = [conform_schema(file_stream(spark, folder, schema, max_files_per_trigger),
                               TRIP_SCHEMA, DRIFT_ALIASES) for folder, schema in sources]
-    data, control = bronze_stream_path(lake), bronze_stream_control(lake)
     source_label = input_path or ",".join(folder for folder, _ in sources)
+    sink = bronze_batch_sink(spark, lake, source_label, clock)
+    return _start(union_by_name(streams), sink, checkpoint, available_now, None)
+
+
+def bronze_batch_sink(spark: SparkSession, lake: Lake, input_path: str,
+                      clock: Callable[[], int] = now_ms) -> Callable[[DataFrame, int], None]:
+    """The micro-batch writer of the landing stream: the batch, stamped, and
+    its control row each overwrite their own ``epoch_id`` folder, so writing
+    one epoch twice leaves it written once."""
+    data, control = bronze_stream_path(lake), bronze_stream_control(lake)
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         stamp = clock()
         stamp_load_time(batch, stamp).write.mode("overwrite").parquet(f"{data}/epoch_id={epoch_id}")
-        (audit_row(spark, source_label, LANDING_INPUT_NAME, stamp, control)
+        (audit_row(spark, input_path, LANDING_INPUT_NAME, stamp, control)
          .coalesce(1).write.mode("overwrite").parquet(f"{control}/epoch_id={epoch_id}"))
 
-    return _start(union_by_name(streams), sink, checkpoint, available_now, None)
+    return sink
 
 
 def read_stream_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -93,6 +102,17 @@ def stream_bronze_to_silver(spark: SparkSession, folder: str, schema: T.StructTy
                             keys: Sequence[str] = TRIP_KEY) -> StreamingQuery:
     """Deduplicate, clean and upsert each micro-batch of arriving bronze files
     (with lineage columns) into silver on the null-safe trip key."""
+    sink = silver_batch_sink(spark, lake, folder, clock, keys)
+    return _start(file_stream(spark, folder, schema, max_files_per_trigger), sink, checkpoint,
+                  available_now, None)
+
+
+def silver_batch_sink(spark: SparkSession, lake: Lake, input_path: str,
+                      clock: Callable[[], int] = now_ms,
+                      keys: Sequence[str] = TRIP_KEY) -> Callable[[DataFrame, int], None]:
+    """The micro-batch writer of the silver stream: deduplicate, clean, stamp
+    and upsert on the null-safe trip key. Matched rows keep their stamp, so
+    merging a replayed batch again changes nothing."""
     table = lake.silver
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
@@ -100,7 +120,6 @@ def stream_bronze_to_silver(spark: SparkSession, folder: str, schema: T.StructTy
         source = stamp_load_time(sanitize_trips(batch, keys), stamp)
         table.create_or_merge(source, upper_key(list(keys)), combine=merge_upsert,
                               preserve=(STAMP,), null_safe=True)
-        append_load_audit(spark, table.control, folder, LANDING_INPUT_NAME, stamp)
+        append_load_audit(spark, table.control, input_path, LANDING_INPUT_NAME, stamp)
 
-    return _start(file_stream(spark, folder, schema, max_files_per_trigger), sink, checkpoint,
-                  available_now, None)
+    return sink

@@ -91,3 +91,25 @@ def test_running_hourly_totals_equal_batch_totals(spark, tmp_dir):
     assert got == want
     trips_total = table.read().agg(F.sum("trips")).collect()[0][0]
     assert trips_total == rows.count()
+
+
+def test_replayed_micro_batches_change_nothing(spark, tmp_dir):
+    rows = jobs.conform_landing(trips.landed(spark), keep=["source_file"])
+    lake = _lake(spark, os.path.join(tmp_dir, "lake"))
+    clock = iter(range(1000, 2000)).__next__
+
+    bronze_sink = loads.bronze_batch_sink(spark, lake, "/in", clock)
+    batch = rows.drop("source_file")
+    bronze_sink(batch, 0)
+    bronze_sink(batch, 0)
+    assert loads.read_stream_bronze(spark, lake).count() == batch.count()
+    assert loads.read_stream_bronze_control(spark, lake).count() == 1
+
+    bronze = (rows.withColumnRenamed("source_file", "_file_path")
+              .withColumn("_file_modification_time", F.lit(None).cast("timestamp_ntz"))
+              .withColumn("_timestamp", F.lit(1).cast("long")))
+    silver_sink = loads.silver_batch_sink(spark, lake, "/in", clock)
+    silver_sink(bronze, 0)
+    first = sorted(map(repr, lake.silver.read().collect()))
+    silver_sink(bronze, 0)
+    assert sorted(map(repr, lake.silver.read().collect())) == first
