@@ -25,7 +25,7 @@ from strata.operators.clean import stamp_load_time
 from strata.operators.conform import conform_schema, union_by_name
 from strata.operators.merge import merge_upsert
 from strata.plans.jobs import sanitize_trips
-from strata.sinks.audit import AUDIT_SCHEMA, append_load_audit, audit_row
+from strata.sinks.audit import AUDIT_SCHEMA, audit_row
 from strata.sinks.tables import Lake, now_ms
 
 
@@ -112,14 +112,17 @@ def silver_batch_sink(spark: SparkSession, lake: Lake, input_path: str,
                       keys: Sequence[str] = TRIP_KEY) -> Callable[[DataFrame, int], None]:
     """The micro-batch writer of the silver stream: deduplicate, clean, stamp
     and upsert on the null-safe trip key. Matched rows keep their stamp, so
-    merging a replayed batch again changes nothing."""
+    merging a replayed batch again changes nothing; the batch's control row
+    overwrites its own ``epoch_id`` folder."""
     table = lake.silver
+    control = f"{table.control}_stream"
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         stamp = clock()
         source = stamp_load_time(sanitize_trips(batch, keys), stamp)
         table.create_or_merge(source, upper_key(list(keys)), combine=merge_upsert,
                               preserve=(STAMP,), null_safe=True)
-        append_load_audit(spark, table.control, input_path, LANDING_INPUT_NAME, stamp)
+        (audit_row(spark, input_path, LANDING_INPUT_NAME, stamp, control)
+         .coalesce(1).write.mode("overwrite").parquet(f"{control}/epoch_id={epoch_id}"))
 
     return sink
