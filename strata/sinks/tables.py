@@ -177,14 +177,18 @@ class LakeTable:
     def _write_partitioned(self, df: DataFrame, path: str) -> DataFrame:
         """Write ``df`` with its partition column under ``path``.
 
-        The ``rebalance`` hint lets adaptive execution size the write: rows of
-        one month go to as few tasks as their volume needs, and a month that
-        holds a large share of the rows is split over several tasks, so each
-        month gets a few well-sized files instead of one small file per task.
+        With adaptive execution on, the ``rebalance`` hint sizes the write:
+        rows of one month go to as few tasks as their volume needs, and a
+        month that holds a large share of the rows is split over several
+        tasks, so each month gets a few well-sized files. Without adaptive
+        execution the hint would send each month to a single task, so the rows
+        are written from the partitions they are already in.
         """
         p = self.partitioning
         rows = df.withColumn(p.column, p.value(df))
-        self._writer(rows.hint("rebalance", p.column)).partitionBy(p.column).save(path)
+        adaptive = self.spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+        out = rows.hint("rebalance", p.column) if adaptive else rows
+        self._writer(out).partitionBy(p.column).save(path)
         return rows
 
     def overwrite(self, df: DataFrame) -> str:
