@@ -348,15 +348,18 @@ def publish_lake_table(spark: SparkSession, name: str, table: LakeTable,
     location = table.location()
     if table._is_partitioned():
         col = table.partitioning.column
-        schema = spark.table(table.identifier).schema
-        spark.sql(f"CREATE TABLE {_ident(name)} ({_columns_ddl(schema)}) USING {table.fmt} "
+        columns = spark.table(table.identifier).schema
+        spark.sql(f"CREATE TABLE {_ident(name)} ({_columns_ddl(columns)}) USING {table.fmt} "
                   f"PARTITIONED BY (`{col}`) LOCATION {_sql_str(location)}")
+        specs = []
         for r in spark.sql(f"SHOW PARTITIONS {_ident(table.identifier)}").collect():
             v = r[0].split("=", 1)[1]
             spec = f"PARTITION (`{col}` = {_sql_str(v)})"
             loc = [x[1] for x in spark.sql(f"DESCRIBE TABLE EXTENDED {_ident(table.identifier)} {spec}").collect()
                    if x[0] == "Location"][0]
-            spark.sql(f"ALTER TABLE {_ident(name)} ADD IF NOT EXISTS {spec} LOCATION {_sql_str(loc)}")
+            specs.append(f"{spec} LOCATION {_sql_str(loc)}")
+        if specs:
+            spark.sql(f"ALTER TABLE {_ident(name)} ADD IF NOT EXISTS " + " ".join(specs))
     else:
         spark.sql(f"CREATE TABLE {_ident(name)} USING {table.fmt} LOCATION {_sql_str(location)}")
     return schema, short, location

@@ -74,6 +74,10 @@ def test_refresh_reruns_and_picks_up_late_files(spark, tmp_dir):
     for name in ("bronze.yellow_taxi", "silver.yellow_taxi", "gold.f_yellow_taxi", "gold.d_calendar"):
         assert spark.catalog.tableExists(name)
     assert spark.table("gold.f_yellow_taxi").count() == fact3.count()
+    assert spark.table("silver.yellow_taxi").count() == lake.silver.read().count()
+    published = sorted((r.schema_name, r.table_name) for r in jobs.publish_lake(lake).collect())
+    assert published == [("bronze", "yellow_taxi"), ("gold", "d_calendar"), ("gold", "f_yellow_taxi"),
+                         ("silver", "yellow_taxi")]
 
 
 def test_backfill_equals_one_full_load_and_restarts(spark, tmp_dir):
