@@ -107,11 +107,22 @@ def build_calendar(lake: Lake, now_ms: int, start: str = "2023-01-01", end: str
     return table.read()
 
 
-def build_fact(lake: Lake, silver_rows: DataFrame, now_ms: int) -> DataFrame:
+def build_fact(lake: Lake, silver_rows: DataFrame, now_ms: int,
+               months: Sequence[str] | None = None) -> DataFrame:
     """Project silver to the gold trip fact, stamp it and rebuild it by
-    overwrite, so a rerun never doubles the rows."""
+    overwrite, so a rerun never doubles the rows.
+
+    With ``months`` (``yyyy-MM`` values of the fact's partitions) only those
+    months are rebuilt from silver and the others are kept, which is all a
+    load that touched those months needs.
+    """
     table = lake.fact
-    table.overwrite(stamp_load_time(project_fact(silver_rows), now_ms))
+    if months is None or not table.exists():
+        table.overwrite(stamp_load_time(project_fact(silver_rows), now_ms))
+    else:
+        p = table.partitioning
+        changed = silver_rows.where(p.value(silver_rows).isin(list(months)))
+        table.replace_partitions(stamp_load_time(project_fact(changed), now_ms))
     return table.read()
 
 
@@ -139,16 +150,21 @@ def refresh_lakehouse(lake: Lake, landed: Iterable[DataFrame], now_ms: int,
     ``landed`` are the landed files, one frame per physical schema; ``land`` is
     the optional step that copies new deliveries first. Silver takes, per
     key, the row of the latest bronze load (then the latest bronze file).
+    Each layer only reads and rewrites the pickup months of the batch.
     """
     if land is not None:
         land()
     batch = conform_landing(list(landed))
+    # The pickup months of the batch: the only months bronze, silver and the
+    # fact can change in, since the trip key contains the pickup time.
+    p = lake.bronze.partitioning
+    months = [r[0] for r in batch.select(p.value(batch).alias("m")).distinct().collect()]
     build_bronze(lake, batch, now_ms, lake.landing)
-    bronze_rows = lake.bronze.read(lineage=True)
+    bronze_rows = lake.bronze.read(lineage=True, partitions=months)
     silver = build_silver(lake, bronze_rows, now_ms, lake.landing,
                           order_by=(STAMP, LINEAGE_COLUMNS[1]))
     build_calendar(lake, now_ms, *calendar_span)
-    fact = build_fact(lake, silver, now_ms)
+    fact = build_fact(lake, silver, now_ms, months if lake.fact.exists() else None)
     publish_lake(lake)
     return fact
 

@@ -141,13 +141,18 @@ class LakeTable:
     def _is_partitioned(self) -> bool:
         return self.partitioning is not None and self._partition_columns() == [self.partitioning.column]
 
-    def read(self, lineage: bool = False) -> DataFrame:
+    def read(self, lineage: bool = False, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows (without the partition column). With ``lineage``
-        each row carries the path and modification time of its data file."""
+        each row carries the path and modification time of its data file.
+        ``partitions`` limits a partitioned table to those partition values;
+        the filter is on the partition column, so only their files are
+        listed and read."""
         if not self.exists():
             raise LookupError(f"table {self.identifier} does not exist")
         if self._is_partitioned():
             scan = self.spark.table(self.identifier)
+            if partitions is not None:
+                scan = scan.where(F.col(self.partitioning.column).isin(list(partitions)))
         else:
             scan = self.spark.read.format(self.fmt).options(**dict(self.options)).load(self.location())
         cols = [c for c in scan.columns if self.partitioning is None or c != self.partitioning.column]
@@ -235,6 +240,45 @@ class LakeTable:
             return self._merge_partitions(df, keys, combine, combine_args)
         return self.overwrite(combine(self.read(), df, keys, **combine_args))
 
+    def replace_partitions(self, df: DataFrame) -> str:
+        """Replace whole partitions: every partition ``df`` has rows for is
+        rewritten with exactly those rows, every other partition is kept.
+
+        For a table derived partition by partition from another (the fact from
+        silver), this rebuilds only the months that changed.
+        """
+        if not self.exists() or not self._is_partitioned():
+            return self.overwrite(df)
+        p = self.partitioning
+        ident = _ident(self.identifier)
+        touched = sorted(r[0] for r in df.select(p.value(df).alias("v")).distinct().collect())
+        existing = {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {ident}").collect()}
+        path = self.new_version_path()
+        self._write_partitioned(df, path)
+        self._repoint(path, touched, existing)
+        return path
+
+    def _repoint(self, path: str, touched: list[str], existing: set[str]) -> None:
+        """Point each touched partition at its folder under ``path``: existing
+        partitions one by one, new ones in a single statement."""
+        p = self.partitioning
+        ident = _ident(self.identifier)
+
+        def spec(v: str) -> str:
+            return f"PARTITION (`{p.column}` = {_sql_str(v)})"
+
+        def loc(v: str) -> str:
+            return _sql_str(f"{path}/{p.column}={v}")
+
+        for v in touched:
+            if v in existing:
+                self.spark.sql(f"ALTER TABLE {ident} {spec(v)} SET LOCATION {loc(v)}")
+        added = [v for v in touched if v not in existing]
+        if added:
+            self.spark.sql(f"ALTER TABLE {ident} ADD IF NOT EXISTS "
+                           + " ".join(f"{spec(v)} LOCATION {loc(v)}" for v in added))
+        self.spark.catalog.refreshTable(self.identifier)
+
     def _merge_partitions(self, df: DataFrame, keys: list[str], combine: Callable[..., DataFrame],
                           combine_args: Mapping) -> str:
         p = self.partitioning
@@ -255,20 +299,7 @@ class LakeTable:
             return self.overwrite(combine(self.read(), df, keys, **combine_args))
         path = self.new_version_path()
         self._write_partitioned(merged, path)
-
-        def spec(v: str) -> str:
-            return f"PARTITION (`{p.column}` = {_sql_str(v)})"
-
-        def loc(v: str) -> str:
-            return _sql_str(f"{path}/{p.column}={v}")
-
-        for v in replaced:
-            self.spark.sql(f"ALTER TABLE {ident} {spec(v)} SET LOCATION {loc(v)}")
-        added = [v for v in touched if v not in existing]
-        if added:
-            self.spark.sql(f"ALTER TABLE {ident} ADD IF NOT EXISTS "
-                           + " ".join(f"{spec(v)} LOCATION {loc(v)}" for v in added))
-        self.spark.catalog.refreshTable(self.identifier)
+        self._repoint(path, touched, existing)
         return path
 
 
@@ -279,7 +310,7 @@ class Lake:
     Tables live at ``<root>/<layer>/<folder>/<name>`` with their control log at
     ``<root>/<layer>/<folder>/_control_table``; catalog entries are
     ``<namespace><layer>.<table>``. A namespace keeps several lakes apart in
-    one catalog. Bronze and silver are partitioned by pickup month.
+    one catalog. Bronze, silver and the fact are partitioned by pickup month.
     """
 
     spark: SparkSession
@@ -312,7 +343,8 @@ class Lake:
 
     @property
     def fact(self) -> LakeTable:
-        return self.table("gold", "f_yellow_taxi", "f_yellow_taxi")
+        return self.table("gold", "f_yellow_taxi", "f_yellow_taxi",
+                          partitioning=by_month("TPEP_PICKUP_DATETIME"))
 
     @property
     def calendar(self) -> LakeTable:

@@ -75,6 +75,14 @@ def test_refresh_reruns_and_picks_up_late_files(spark, tmp_dir):
         assert spark.catalog.tableExists(name)
     assert spark.table("gold.f_yellow_taxi").count() == fact3.count()
     assert spark.table("silver.yellow_taxi").count() == lake.silver.read().count()
+    before = {r[0]: r for r in spark.sql(f"SHOW PARTITIONS {lake.fact.identifier}").collect()}
+    late_only = trips.landed(spark, trips.ROWS1[:0], trips.ROWS2[2:])
+    fact4 = jobs.refresh_lakehouse(lake, late_only, 4000)
+    assert _business(fact4) == _business(fact3)
+    stamps = {r.TPEP_PICKUP_DATETIME.strftime("%Y-%m"): r._timestamp for r in fact4.collect()
+              if r.TPEP_PICKUP_DATETIME is not None}
+    assert stamps["2023-01"] == 4000 and stamps["2023-03"] == 3000
+    assert set(before) == {r[0] for r in spark.sql(f"SHOW PARTITIONS {lake.fact.identifier}").collect()}
     published = sorted((r.schema_name, r.table_name) for r in jobs.publish_lake(lake).collect())
     assert published == [("bronze", "yellow_taxi"), ("gold", "d_calendar"), ("gold", "f_yellow_taxi"),
                          ("silver", "yellow_taxi")]
