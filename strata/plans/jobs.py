@@ -89,8 +89,10 @@ def build_silver(lake: Lake, bronze_rows: DataFrame, now_ms: int, input_path: st
     """
     source = stamp_load_time(sanitize_trips(bronze_rows, keys, order_by), now_ms)
     table = lake.silver
+    # The source holds one row per key by construction (deduplicated on the
+    # same key), so the merge needs no uniqueness guard and its shuffle.
     table.create_or_merge(source, upper_key(list(keys)), combine=merge_upsert,
-                          preserve=(STAMP,), null_safe=True)
+                          preserve=(STAMP,), null_safe=True, check_unique=False)
     append_load_audit(lake.spark, table.control, input_path, input_name,
                       now_ms if audit_instant is None else audit_instant)
     return table.read()
@@ -103,7 +105,7 @@ def build_calendar(lake: Lake, now_ms: int, start: str = "2023-01-01", end: str
     cal = hourly_calendar(date_spine(lake.spark, start, end), key_style=key_style)
     table = lake.calendar
     table.create_or_merge(stamp_load_time(cal, now_ms), ["SK_CALENDAR"], combine=merge_upsert,
-                          preserve=(STAMP,))
+                          preserve=(STAMP,), check_unique=False)
     return table.read()
 
 

@@ -121,7 +121,7 @@ def silver_batch_sink(spark: SparkSession, lake: Lake, input_path: str,
         stamp = clock()
         source = stamp_load_time(sanitize_trips(batch, keys), stamp)
         table.create_or_merge(source, upper_key(list(keys)), combine=merge_upsert,
-                              preserve=(STAMP,), null_safe=True)
+                              preserve=(STAMP,), null_safe=True, check_unique=False)
         (audit_row(spark, input_path, LANDING_INPUT_NAME, stamp, control)
          .coalesce(1).write.mode("overwrite").parquet(f"{control}/epoch_id={epoch_id}"))
 
