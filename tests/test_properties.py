@@ -102,3 +102,43 @@ def test_dedup_matches_model(spark, data, parts):
             best[k] = r
     assert got == sorted(r[0] for r in best.values())
     assert not any(isinstance(x, float) and math.isnan(x) for r in flat for x in r)
+
+
+def _model_int(x):
+    if x is None or math.isnan(x) or math.isinf(x):
+        return None
+    v = int(x)
+    return v if -2**31 <= v < 2**31 else None
+
+
+doubles = st.one_of(st.none(), st.floats(allow_nan=True, allow_infinity=True),
+                    st.floats(min_value=-3e9, max_value=3e9))
+pads = st.sampled_from(["", " ", "  ", "\t", "\n", " \t "])
+# Made-up raw texts: padded decimals, and junk that is not a number.
+decimal_texts = st.tuples(pads, st.decimals(min_value=-1000, max_value=1000, places=2,
+                                            allow_nan=False, allow_infinity=False), pads)
+junk = st.text(alphabet="abcghjklmopqrstuvwyzABC/?#*_ ", min_size=0, max_size=6)
+
+
+@SETTINGS
+@given(values=st.lists(doubles, max_size=10))
+def test_double_to_int_truncates_and_nulls_out_of_range(spark, values):
+    from pyspark.sql import types as T
+
+    from strata.functions.casting import lenient_cast
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(lenient_cast(df["x"], T.DoubleType(), T.IntegerType())).collect()]
+    assert got == [_model_int(v) for v in values]
+
+
+@SETTINGS
+@given(numbers=st.lists(decimal_texts, max_size=6), junks=st.lists(junk, max_size=4))
+def test_text_to_double_reads_padded_numbers_only(spark, numbers, junks):
+    from pyspark.sql import types as T
+
+    from strata.functions.casting import lenient_cast
+    texts = [f"{a}{d}{b}" for a, d, b in numbers] + junks
+    want = [float(d) for _, d, _ in numbers] + [None] * len(junks)
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(lenient_cast(df["s"], T.StringType(), T.DoubleType())).collect()]
+    assert got == want
