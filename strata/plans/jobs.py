@@ -166,7 +166,11 @@ def refresh_lakehouse(lake: Lake, landed: Iterable[DataFrame], now_ms: int,
     silver = build_silver(lake, bronze_rows, now_ms, lake.landing,
                           order_by=(STAMP, LINEAGE_COLUMNS[1]))
     build_calendar(lake, now_ms, *calendar_span)
-    fact = build_fact(lake, silver, now_ms, months if lake.fact.exists() else None)
+    if lake.fact.exists():
+        # Only the batch's months of silver are read (partition pruning).
+        fact = build_fact(lake, lake.silver.read(partitions=months), now_ms, months)
+    else:
+        fact = build_fact(lake, silver, now_ms)
     publish_lake(lake)
     return fact
 
