@@ -169,3 +169,21 @@ def duration_anomalies(df: DataFrame, start: str, end: str, grain: str = "month"
                  F.count_if(e < s).alias("ends_before_start"),
                  F.count_if(e == s).alias("zero_duration"),
                  F.count_if(e > day_later).alias("over_one_day")))
+
+
+def late_rows(trip_tables: Iterable[DataFrame], file_column: str = "source_file",
+              ts: str = "tpep_pickup_datetime", prefix: str = "yellow_tripdata_") -> DataFrame:
+    """Per delivery file and earlier pickup month: the trips the file carries
+    for a month before the one it is named for. These are the months a
+    refresh must reach back to."""
+    from strata.functions.time import time_bucket
+
+    rows = reduce(lambda a, b: a.unionByName(b),
+                  [df.select(col_of(df, file_column).alias("source_file"), col_of(df, ts).alias("__ts"))
+                   for df in trip_tables])
+    period = period_of_file("source_file", prefix)
+    start = F.make_timestamp_ntz(F.substring(period, 1, 4).cast("int"), F.substring(period, 6, 2).cast("int"),
+                                 F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    late = rows.where(F.col("__ts") < start)
+    return (late.groupBy("source_file", period.alias("period"), time_bucket("__ts", "month").alias("pickup_month"))
+            .agg(F.count(F.lit(1)).alias("rows")))

@@ -48,3 +48,9 @@ def trip_duration_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     the pickup, equal to it, or more than a day after it."""
     return quality.duration_anomalies(read_table(spark, tables_dir, "silver_trips"),
                                       "TPEP_PICKUP_DATETIME", "TPEP_DROPOFF_DATETIME")
+
+
+def late_rows_per_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file and earlier pickup month: trips that arrived in a later
+    month's file."""
+    return quality.late_rows(landing_frames(spark, tables_dir))
