@@ -187,3 +187,20 @@ def late_rows(trip_tables: Iterable[DataFrame], file_column: str = "source_file"
     late = rows.where(F.col("__ts") < start)
     return (late.groupBy("source_file", period.alias("period"), time_bucket("__ts", "month").alias("pickup_month"))
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def rows_per_load(table: DataFrame, log: DataFrame, stamp: str = "_timestamp",
+                  control_marker: str | None = None) -> DataFrame:
+    """Rows of a table per load stamp (the load that inserted them and whose
+    stamp they kept), with whether the control log records a load at that
+    instant and the log's text for it.
+
+    The table is aggregated to one row per stamp before it meets the log, and
+    the log is reduced to one row per instant, so the join is small.
+    """
+    per_stamp = table.groupBy(F.col(quote(stamp)).alias("_timestamp")).agg(F.count(F.lit(1)).alias("rows"))
+    entries = log if control_marker is None else log.where(F.col("control_path").contains(control_marker))
+    logged = (entries.groupBy(F.col("last_update").alias("__t"))
+              .agg(F.max("last_update_human").alias("last_update_human")))
+    joined = per_stamp.join(logged, F.col("_timestamp") == F.col("__t"), "left")
+    return joined.select("_timestamp", "rows", F.col("__t").isNotNull().alias("logged"), "last_update_human")

@@ -54,3 +54,10 @@ def late_rows_per_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file and earlier pickup month: trips that arrived in a later
     month's file."""
     return quality.late_rows(landing_frames(spark, tables_dir))
+
+
+def silver_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows per load stamp, and whether silver's control log records
+    that load."""
+    return quality.rows_per_load(read_table(spark, tables_dir, "silver_trips"),
+                                 read_table(spark, tables_dir, "load_audit"), "_timestamp", "/silver/")
