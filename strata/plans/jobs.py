@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.contract import (
     DRIFT_ALIASES,
@@ -255,4 +256,8 @@ def monthly_backfill(lake: Lake, listing: DataFrame, landed: Sequence[DataFrame]
         build_bronze(lake, batch, stamp, input_path)
         with_lineage = attach_listing_lineage(batch, modified, file_column).drop(file_column)
         build_silver(lake, with_lineage, stamp, input_path)
-    return lake.silver.read() if lake.silver.exists() else None
+    if lake.silver.exists():
+        return lake.silver.read()
+    empty = T.StructType([T.StructField(f.name.upper(), f.dataType) for f in TRIP_SCHEMA.fields]
+                         + [T.StructField(STAMP, T.LongType())])
+    return lake.spark.createDataFrame([], empty)

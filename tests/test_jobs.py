@@ -149,3 +149,11 @@ def test_refresh_from_a_landing_folder_of_two_formats(spark, tmp_dir):
     lake = _lake(spark, os.path.join(tmp_dir, "lake"))
     fact = jobs.refresh_from_folder(lake, folder, 1000)
     assert fact.count() == _distinct_keys(jobs.conform_landing(trips.landed(spark)), TRIP_KEY)
+
+
+def test_backfill_without_data_files_gives_an_empty_silver(spark, tmp_dir):
+    lake = _lake(spark, tmp_dir)
+    listing = trips.listing(spark).where(F.col("period").isNull())
+    out = jobs.monthly_backfill(lake, listing, trips.landed(spark), "/lake/landing/yellow_taxi_files/", 1)
+    assert out.count() == 0
+    assert out.columns == [c.upper() for c in jobs.CONTRACT_NAMES] + [STAMP]
