@@ -213,7 +213,7 @@ def incremental_silver_load(lake: Lake, bronze_rows: DataFrame, now_ms: int,
     new = extract_incremental(bronze_rows, since)
     probe = new.agg(F.count(F.lit(1)).alias("n"), F.max(STAMP).alias("hi")).first()
     if probe["n"] == 0:
-        return table.read()
+        return _silver_or_empty(lake)
     high = probe["hi"] if probe["hi"] is not None else now_ms
     return build_silver(lake, new, now_ms, input_path or lake.landing, input_name,
                         audit_instant=int(high))
@@ -256,6 +256,11 @@ def monthly_backfill(lake: Lake, listing: DataFrame, landed: Sequence[DataFrame]
         build_bronze(lake, batch, stamp, input_path)
         with_lineage = attach_listing_lineage(batch, modified, file_column).drop(file_column)
         build_silver(lake, with_lineage, stamp, input_path)
+    return _silver_or_empty(lake)
+
+
+def _silver_or_empty(lake: Lake) -> DataFrame:
+    """Silver's rows, or no rows in silver's shape when it was never loaded."""
     if lake.silver.exists():
         return lake.silver.read()
     empty = T.StructType([T.StructField(f.name.upper(), f.dataType) for f in TRIP_SCHEMA.fields]
