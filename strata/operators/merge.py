@@ -47,8 +47,10 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Iterable[str],
     NULL part never matches, so such source rows are inserted every time.
     With ``check_unique``, several source rows matching one target row fail
     the job (several unmatched source rows of one key are all inserted). The
-    check rides along in the plan as a ``raise_error`` in the projection, so
-    it needs no extra action.
+    check rides along in the plan (a count over a key window and a
+    ``raise_error`` in the projection), so it needs no extra action; it does
+    shuffle the source by key, which callers whose source is unique by
+    construction (a deduplicated batch) skip with ``check_unique=False``.
 
     The plan is a left outer join of the target with the source plus a left
     anti join of the source with the distinct target keys, not a full outer
