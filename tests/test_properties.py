@@ -7,6 +7,7 @@ must agree, whatever the input partitioning.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from hypothesis import HealthCheck, given, settings
@@ -142,3 +143,24 @@ def test_text_to_double_reads_padded_numbers_only(spark, numbers, junks):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(lenient_cast(df["s"], T.StringType(), T.DoubleType())).collect()]
     assert got == want
+
+
+@SETTINGS
+@given(times=st.lists(st.datetimes(min_value=dt.datetime(1990, 1, 1), max_value=dt.datetime(2030, 12, 31)),
+                      max_size=8),
+       zone=st.sampled_from(["UTC", "America/New_York", "Europe/Berlin", "Australia/Lord_Howe"]))
+def test_time_buckets_are_wall_clock_truncations(spark, times, zone):
+    from strata.functions.time import time_bucket
+
+    df = spark.createDataFrame([(t,) for t in times], "ts timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        got = [tuple(r) for r in df.select(time_bucket("ts", "month"), time_bucket("ts", "day"),
+                                           time_bucket("ts", "hour")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = [(t.replace(day=1, hour=0, minute=0, second=0, microsecond=0),
+             t.replace(hour=0, minute=0, second=0, microsecond=0),
+             t.replace(minute=0, second=0, microsecond=0)) for t in times]
+    assert got == want
