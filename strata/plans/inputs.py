@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.session import workspace
 from strata.sinks.tables import Lake, now_ms
 
+# The landing folder the listing table describes; plans that filter by it take
+# it as an argument with this default.
 LANDING_FOLDER = "/lake/landing/yellow_taxi_files/"
 
 

@@ -95,9 +95,10 @@ def incremental_silver_load(spark: SparkSession, tables_dir: str, now_ms: int |
     return jobs.incremental_silver_load(lake, read_table(spark, tables_dir, "bronze_trips"), now)
 
 
-def monthly_backfill(spark: SparkSession, tables_dir: str, now_ms: int | None = None) -> DataFrame:
+def monthly_backfill(spark: SparkSession, tables_dir: str, now_ms: int | None = None,
+                     landing_folder: str = LANDING_FOLDER) -> DataFrame:
     """Silver after backfilling an empty lake one landing period at a time."""
     now = load_instant() if now_ms is None else now_ms
     lake = fresh_lake(spark, "backfill")
     return jobs.monthly_backfill(lake, read_table(spark, tables_dir, "landing_files"),
-                                 landing_frames(spark, tables_dir), LANDING_FOLDER, now)
+                                 landing_frames(spark, tables_dir), landing_folder, now)

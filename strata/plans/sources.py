@@ -9,9 +9,9 @@ from strata.sinks import audit
 from strata.sources import files
 
 
-def file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def file_manifest(spark: SparkSession, tables_dir: str, landing_folder: str = LANDING_FOLDER) -> DataFrame:
     """Files lying directly in the landing folder, from its listing."""
-    return files.manifest_from_listing(read_table(spark, tables_dir, "landing_files"), LANDING_FOLDER)
+    return files.manifest_from_listing(read_table(spark, tables_dir, "landing_files"), landing_folder)
 
 
 def with_file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
