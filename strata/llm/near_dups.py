@@ -15,7 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
@@ -140,8 +140,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     # Equal sets are one class; its smallest document stands for it from here on.
     classes = stored(able.groupBy("print_a", "print_b").agg(
         F.min("doc_id").alias("doc_id"), F.min_by("bands", "doc_id").alias("bands")), "near-classes")
-    links = stored(_links(texts, classes, shingle_words, percent), "near-links")
-    found = components(links, "a", "b")
+    found = _grouped(texts, classes, shingle_words, percent)
     grouped = stored(
         classes.drop("bands").join(found, classes.doc_id == found.vertex, "left")
         .select("print_a", "print_b", F.coalesce("component", "doc_id").alias("group")), "near-groups")
@@ -151,20 +150,46 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     F.coalesce(F.expr("doc_id = component_id"), F.lit(True)).alias("kept")))
 
 
-def _links(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
-    """Confirmed pairs (a, b) of class documents."""
-    banded = classes.select("doc_id", F.explode("bands").alias("band"))
-    rank = F.xxhash64("doc_id")
-    centres = stored(banded.groupBy("band").agg(
-        F.count("*").alias("n"), F.min_by("doc_id", rank).alias("low"), F.max_by("doc_id", rank).alias("high"))
-        .where("n > 1").drop("n"), "near-centres")
-    pairs = stored(
-        banded.join(centres, "band").select("doc_id", F.explode(F.array("low", "high")).alias("centre"))
-        .where("doc_id != centre")
-        .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct(),
-        "near-pairs")
+def _grouped(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Components of the class documents, as ``vertex`` and ``component``.
+
+    The first round pairs every bucket with two centres that are the same in
+    all its bands. A document that is close to a member but not to a centre is
+    found by the next rounds: they draw new centres, band by band, in buckets
+    that still hold several components, until a round links nothing more.
+    """
+    banded = stored(classes.select("doc_id", F.explode("bands").alias("band")), "near-bands")
+    pairs = stored(_pairs(banded.withColumn("component", F.col("doc_id")), [F.xxhash64("doc_id")]), "near-pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(texts.join(involved, "doc_id", "left_semi").mapInArrow(
         _full_sets(size), "doc_id bigint, shingles binary").dropDuplicates(["doc_id"]), "near-sets")
+    found, turn = components(_linked(pairs, sets, percent), "a", "b"), 0
+    while True:
+        turn += 1
+        inside = banded.join(found, banded.doc_id == found.vertex, "left").select(
+            "doc_id", "band", F.coalesce("component", "doc_id").alias("component"))
+        ranks = [F.xxhash64("doc_id", "band", F.lit(turn), F.lit(i)) for i in range(3)]
+        links = stored(_linked(_pairs(inside, ranks), sets, percent), "near-links")
+        if links.isEmpty():
+            return found
+        found = components(links.unionByName(found.toDF("a", "b")), "a", "b")
+
+
+def _pairs(banded: DataFrame, ranks: list[Column]) -> DataFrame:
+    """Each document with the first and the last by each rank of every bucket
+    it shares, where these are of another component, as pairs ``a`` < ``b``."""
+    centre = F.struct("doc_id", "component")
+    centres = stored(banded.groupBy("band").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"),
+        F.array(*[pick(centre, rank) for rank in ranks for pick in (F.min_by, F.max_by)]).alias("centres"))
+        .where("least != most").select("band", F.array_distinct("centres").alias("centres")), "near-centres")
+    return (banded.join(centres, "band").select("doc_id", "component", F.explode("centres").alias("centre"))
+            .where("component != centre.component")
+            .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"))
+            .distinct())
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets overlap enough."""
     return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
             .select("a", "b", "set_a", "set_b").mapInArrow(_confirmed(percent), "a bigint, b bigint"))

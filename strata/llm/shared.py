@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.session import workspace
 
@@ -36,6 +42,19 @@ def in_order(df: DataFrame, *order: str) -> DataFrame:
             .withColumn("_pos", row_in_partition()))
 
 
+def with_running_sum(ordered: DataFrame, amount: str) -> DataFrame:
+    """Add ``_before``: the sum of ``amount`` over the earlier rows of the partition."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            own = batch.column(amount).to_numpy(zero_copy_only=False).astype(np.int64)
+            upto = total + np.cumsum(own)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(upto - own)], [*batch.schema.names, "_before"])
+            total = int(upto[-1]) if len(own) else total
+
+    return ordered.mapInArrow(run, T.StructType([*ordered.schema.fields, T.StructField("_before", T.LongType())]))
+
+
 def run_starts(runs: DataFrame, amount: Column) -> dict[int, int]:
     """Total ``amount`` of all earlier runs, for each ``_run``.
 
@@ -49,9 +68,15 @@ def run_starts(runs: DataFrame, amount: Column) -> dict[int, int]:
 
 
 def looked_up(starts: dict[int, int], key: Column) -> Column:
-    """The value that ``starts`` has for ``key``."""
-    keys = sorted(starts)
-    values = F.array(*[F.lit(starts[k]).cast("long") for k in keys]) if keys else F.array(F.lit(0).cast("long"))
-    if keys == list(range(len(keys))):
-        return F.get(values, key.cast("int"))
-    return F.get(values, (F.array_position(F.array(*[F.lit(k) for k in keys] or [F.lit(0)]), key) - 1).cast("int"))
+    """The value that ``starts`` has for ``key``, a partition number."""
+    values = [F.lit(starts.get(i, 0)).cast("long") for i in range(max(starts, default=0) + 1)]
+    return F.get(F.array(*values), key.cast("int"))
+
+
+def storage(uri: str) -> tuple[pafs.FileSystem, str]:
+    """Arrow's file system and path for a folder in Spark's notation."""
+    if uri.startswith("file:") and not uri.startswith("file://"):
+        uri = "file://" + uri.removeprefix("file:")
+    if "://" not in uri:
+        return pafs.LocalFileSystem(), uri
+    return pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
