@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import archive, mixing, near_dups, packing, repetition, shards, training_order
+from strata.llm import archive, lattice, licenses, mixing, near_dups, packing, repetition, shards, training_order
 from strata.session import workspace
 
 
@@ -29,6 +29,16 @@ def curve_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shards.shard_digest(shards.write_shards(docs, workspace(spark, "shards"), ["lang", "source", "n_chars"]))
 
 
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licenses.license_scan(_documents(spark, tables_dir)).drop("notices")
+
+
+def language_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of every document under a word and a subword lattice model."""
+    return lattice.lattice_scores(_documents(spark, tables_dir))
+
+
 def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is kept."""
     return repetition.with_verdict(repetition.repetition_measures(_documents(spark, tables_dir)))

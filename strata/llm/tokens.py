@@ -35,6 +35,7 @@ class Encoder(dict):
         super().__init__()
         with open(os.path.join(folder, RANKS), "rb") as lines:
             ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+        self._ranks = ranks
         self._encoding = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, part: str) -> bytes:
@@ -45,6 +46,10 @@ class Encoder(dict):
             self[part] = ids
         return ids
 
+    def pieces(self) -> list[bytes]:
+        """The bytes of every id, in order."""
+        return sorted(self._ranks, key=self._ranks.get)
+
     def document(self, text: str | None) -> np.ndarray:
         """The ids of a text, NULL as empty, and the closing id."""
         text = text or ""
