@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import archive, lattice, licenses, mixing, near_dups, packing, repetition, shards, training_order
+from strata.llm import archive, lattice, licenses, mixing, near_dups, neighbours, packing, repetition, shards, training_order
+from strata.llm.shared import stored
 from strata.session import workspace
 
 
@@ -29,6 +30,12 @@ def curve_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shards.shard_digest(shards.write_shards(docs, workspace(spark, "shards"), ["lang", "source", "n_chars"]))
 
 
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings of every twentieth one."""
+    vectors = stored(neighbours.usable_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet")), "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return licenses.license_scan(_documents(spark, tables_dir)).drop("notices")
