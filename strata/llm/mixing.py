@@ -101,7 +101,7 @@ def schedule(spark: SparkSession, needs: list[int], shares: list[float]) -> Data
 
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", text: str = "text",
                 weights: Sequence[float] = WEIGHTS, share: float = MIX_SHARE, most: int = MOST_REPEATS,
-                block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
+                block_words: int = BLOCK_WORDS, row: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The mix of all ``docs``, and the documents with their sources' targets.
 
     Sources are taken in the order of their names' code points, NULL last, and
@@ -109,11 +109,12 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source",
     piece: ``slot``, ``row`` (the document's), ``pass`` (from 0), ``first_word``
     and ``words``. The documents have ``row``, ``doc_id``, ``size`` (words; NULL
     text: 0), ``source_size`` and ``target``. Documents without words give no
-    piece. Repeated rows are documents of their own.
+    piece. Repeated rows are documents of their own. ``row`` may name a column
+    that already numbers the rows.
     """
     spark = docs.sparkSession
     sized = stored(docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{source}`").alias("source"),
+        (F.col(f"`{row}`") if row else F.monotonically_increasing_id()).alias("row"), F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{source}`").alias("source"),
         F.coalesce(F.regexp_count(F.col(f"`{text}`"), F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mix-sizes")
     # One row per source, whose weights must be known one by one.
     sizes = [tuple(r) for r in sized.groupBy("source").agg(F.sum("size")).orderBy(F.col("source").asc_nulls_last()).collect()]
@@ -158,3 +159,23 @@ def words_taken(mix: DataFrame, documents: DataFrame) -> DataFrame:
     taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
     return (documents.join(taken, "row", "left")
             .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+
+
+def mixed_documents(docs: DataFrame, text: str = "text", **options) -> DataFrame:
+    """The mix as documents: the columns of ``docs``, one row for each pass that
+    takes a document, with the words that the pass takes. Only where a source
+    reaches its target is a text cut; ``n_chars`` then follows it, if there is one.
+    """
+    # The number stands first, so that columns of any name can follow it.
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("_mix_row"), *[F.col(f"`{c}`") for c in docs.columns]),
+                      "mix-input")
+    mix, known = mix_sources(numbered, text=text, row="_mix_row", **options)
+    taken = (mix.groupBy("row", "pass").agg(F.min("first_word").alias("_mix_first"), F.sum("words").alias("_mix_words"))
+             .join(known.select("row", F.col("size").alias("_mix_size")), "row").drop("pass").withColumnRenamed("row", "_mix_row"))
+    parts = F.regexp_extract_all(F.col(f"`{text}`"), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    part = F.array_join(F.slice(parts, (F.col("_mix_first") + 1).cast("int"), F.col("_mix_words").cast("int")), "")
+    whole = F.col("_mix_words") == F.col("_mix_size")
+    rows = numbered.join(taken, "_mix_row").withColumn(text, F.when(whole, F.col(f"`{text}`")).otherwise(part))
+    if "n_chars" in docs.columns:
+        rows = rows.withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(F.length(f"`{text}`")).cast(docs.schema["n_chars"].dataType))
+    return rows.select(*[F.col(f"`{c}`") for c in docs.columns])
