@@ -146,22 +146,21 @@ def _partial_scores(common: Lookup):
     """Per text, the sums over its common words; and a row for every other word."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in scan(batch.column(1), lower=True):
+            for words in scan(batch.column("text"), lower=True):
                 texts, at = len(words.count), common.find(words.hash)
                 hit, rest = np.flatnonzero(at >= 0), np.flatnonzero(at < 0)
                 n, log_p = common.values
                 known, base, score = (np.bincount(words.text_of[hit], w[at[hit]], texts)
                                       for w in (n > 0, np.log10(n + 0.5), log_p))
-                rows = batch.column(0).slice(words.first, texts)
+                rows, ids = (batch.column(c).slice(words.first, texts) for c in ("row", "doc_id"))
                 # The sums carry a hash of their own too, so that the join spreads them.
                 own = mix(np.asarray(rows).astype(np.uint64) + np.uint64(1 << 62))
                 yield pa.RecordBatch.from_arrays(
                     [pa.concat_arrays([rows, rows.take(pa.array(words.text_of[rest]))]),
                      pa.array(np.concatenate([own, words.hash[rest]]).view(np.int64)),
-                     *[pa.concat_arrays([pa.array(own), pa.nulls(len(rest), kind)]) for own, kind in (
-                         (words.count.astype(np.int64), pa.int64()), (known.astype(np.int64), pa.int64()),
-                         (base, pa.float64()), (score, pa.float64()))]],
-                    ["row", "hash", "n_words", "own_known", "own_base", "own_score"])
+                     *[pa.concat_arrays([own, pa.nulls(len(rest), own.type)]) for own in (
+                         ids, pa.array(words.count.astype(np.int64)), pa.array(known.astype(np.int64)), pa.array(base), pa.array(score))]],
+                    ["row", "hash", "doc_id", "n_words", "own_known", "own_base", "own_score"])
     return run
 
 
@@ -169,14 +168,14 @@ def lattice_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    tokenizers: str | None = None) -> DataFrame:
     """Score every whole text by both models, learned from the texts that are not ``held_out``.
 
-    Words are lower-cased (A-Z); an end follows each text and counts as a token.
+    ``held_out`` is a SQL condition on ``doc_id``. Words are lower-cased (A-Z); an end follows each text and counts as a token.
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens that occur
     in training texts), ``train_tokens``, ``base_score`` (smoothed word
     frequencies) and ``score`` (subword lattice), both log10 probabilities. A NULL
     text counts as empty: its end alone. Repeated rows are scored each.
     """
     folder = tokenizer_dir(tokenizers)
-    texts = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text")).withColumn("held_out", F.expr(held_out))
+    texts = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text")).withColumn("held_out", F.expr(held_out))
     words = stored(texts.select("text", "held_out").mapInArrow(_word_counts, "hash bigint, word binary, n bigint, n_all bigint")
                    .groupBy("hash", "word").agg(F.sum("n").alias("n"), F.sum("n_all").alias("n_all")), "lattice-words")
     ends = texts.where("NOT held_out").count()
@@ -197,21 +196,21 @@ def lattice_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     least = _least_common(scored)
     top = scored.where(F.col("n_all") >= least).select("hash", "n", "log_p").toPandas()
     common = Lookup(top["hash"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64), top["log_p"].to_numpy(float))
-    numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    parts = numbered.select("row", "text").mapInArrow(
-        _partial_scores(common), "row bigint, hash bigint, n_words bigint, own_known bigint, own_base double, own_score double")
+    parts = texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+        _partial_scores(common),
+        "row bigint, hash bigint, doc_id bigint, n_words bigint, own_known bigint, own_base double, own_score double")
     rare = scored.where(F.col("n_all") < least).select("hash", "n", "log_p")
     sums = (parts.join(rare, "hash", "left").groupBy("row").agg(
-        F.sum("n_words").alias("n_words"),
+        F.max("doc_id").alias("doc_id"), F.sum("n_words").alias("n_words"),
         F.sum(F.coalesce("own_known", F.expr("CAST(n > 0 AS BIGINT)"))).alias("known"),
         F.sum(F.coalesce("own_base", F.log10(F.col("n") + 0.5))).alias("base"),
         F.sum(F.coalesce("own_score", "log_p")).alias("score")))
     per_token = float(np.log10(total + 0.5 * (different + 1)))
-    return (numbered.select("row", "doc_id", "held_out").join(sums, "row").select(
-        "doc_id", "held_out", (F.col("n_words") + 1).alias("n_tokens"), (F.col("known") + int(ends > 0)).alias("n_known"),
+    return sums.select(
+        "doc_id", F.expr(held_out).alias("held_out"), (F.col("n_words") + 1).alias("n_tokens"), (F.col("known") + int(ends > 0)).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") + float(np.log10(ends + 0.5)) - (F.col("n_words") + 1) * per_token).alias("base_score"),
-        (F.col("score") + end_score).alias("score")))
+        (F.col("score") + end_score).alias("score"))
 
 
 def _least_common(scored: DataFrame) -> int:
