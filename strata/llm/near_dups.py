@@ -25,6 +25,7 @@ from strata.llm.words import Texts, mix, scan
 BIN_BITS = 7
 BAND_ROWS = 5
 BANDS = (1 << BIN_BITS) // BAND_ROWS
+CENTRES = 8  # that a bucket draws in each round after the first
 KEY_BITS = 52  # of a shingle; the other bits number the texts of a slice
 _EMPTY = np.uint64((1 << 64) - 1)
 
@@ -158,7 +159,9 @@ def _grouped(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> D
     found by the next rounds: they draw new centres, band by band, in buckets
     that still hold several components, until a round links nothing more.
     """
-    banded = stored(classes.select("doc_id", F.explode("bands").alias("band")), "near-bands")
+    banded = classes.select("doc_id", F.explode("bands").alias("band"))
+    shared = stored(banded.groupBy("band").count().where("count > 1").select("band"), "near-buckets")
+    banded = stored(banded.join(shared, "band", "left_semi"), "near-bands")
     pairs = stored(_pairs(banded.withColumn("component", F.col("doc_id")), [F.xxhash64("doc_id")]), "near-pairs")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(texts.join(involved, "doc_id", "left_semi").mapInArrow(
@@ -168,7 +171,7 @@ def _grouped(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> D
         turn += 1
         inside = banded.join(found, banded.doc_id == found.vertex, "left").select(
             "doc_id", "band", F.coalesce("component", "doc_id").alias("component"))
-        ranks = [F.xxhash64("doc_id", "band", F.lit(turn), F.lit(i)) for i in range(3)]
+        ranks = [F.xxhash64("doc_id", "band", F.lit(turn), F.lit(i)) for i in range(CENTRES // 2)]
         links = stored(_linked(_pairs(inside, ranks), sets, percent), "near-links")
         if links.isEmpty():
             return found
@@ -178,10 +181,12 @@ def _grouped(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> D
 def _pairs(banded: DataFrame, ranks: list[Column]) -> DataFrame:
     """Each document with the first and the last by each rank of every bucket
     it shares, where these are of another component, as pairs ``a`` < ``b``."""
-    centre = F.struct("doc_id", "component")
+    def centre(pick, rank: Column) -> Column:
+        return F.struct(pick("doc_id", rank).alias("doc_id"), pick("component", rank).alias("component"))
+
     centres = stored(banded.groupBy("band").agg(
         F.min("component").alias("least"), F.max("component").alias("most"),
-        F.array(*[pick(centre, rank) for rank in ranks for pick in (F.min_by, F.max_by)]).alias("centres"))
+        F.array(*[centre(pick, rank) for rank in ranks for pick in (F.min_by, F.max_by)]).alias("centres"))
         .where("least != most").select("band", F.array_distinct("centres").alias("centres")), "near-centres")
     return (banded.join(centres, "band").select("doc_id", "component", F.explode("centres").alias("centre"))
             .where("component != centre.component")
