@@ -21,9 +21,14 @@ _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _FRACTIONAL = (T.FloatType, T.DoubleType)
 
 
-def _trimmed(c: Column) -> Column:
-    """Text without leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _number_text(c: Column) -> Column:
+    """Text without surrounding white space if it is a number, else NULL. A plain
+    cast would also take Java's suffixes, as in ``12d``."""
+    text = F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.when(text.rlike(_NUMBER), text)
 
 
 def _nan_to_null(c: Column) -> Column:
@@ -34,7 +39,7 @@ def lenient_cast(c: Column, source: T.DataType, target: T.DataType) -> Column:
     """Cast ``c`` (of type ``source``) to ``target`` without ever raising."""
     if isinstance(target, _FRACTIONAL):
         if isinstance(source, T.StringType):
-            as_double = _trimmed(c).try_cast("double")
+            as_double = _number_text(c).try_cast("double")
         elif isinstance(source, _FRACTIONAL):
             as_double = c.cast("double")
         else:
@@ -45,7 +50,7 @@ def lenient_cast(c: Column, source: T.DataType, target: T.DataType) -> Column:
         if isinstance(source, _INTEGRAL):
             return c if source == target else c.try_cast(target)
         if isinstance(source, T.StringType):
-            text = _trimmed(c)
+            text = _number_text(c)
             whole = text.try_cast(target)
             via_double = _nan_to_null(text.try_cast("double")).try_cast(target)
             return F.coalesce(whole, via_double)

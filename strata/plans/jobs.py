@@ -223,9 +223,9 @@ _PERIOD_IN_PATH = re.compile(r"yellow_tripdata_(\d{4}-\d{2})\*$")
 
 
 def _period_files(listing: DataFrame, folder: str) -> dict[str, list[str]]:
-    """Data files directly in ``folder`` by period (one entry per file)."""
+    """Finished Parquet files directly in ``folder`` by period (one entry per file)."""
     rows = (manifest_from_listing(listing, folder, columns=("path", "period"))
-            .where(F.col("period").isNotNull())
+            .where(F.col("period").isNotNull() & F.col("path").endswith(".parquet"))
             .groupBy("period").agg(F.sort_array(F.collect_list("path")).alias("paths"))
             .collect())
     return {r["period"]: list(r["paths"]) for r in rows}

@@ -86,12 +86,15 @@ def register_table(spark: SparkSession, identifier: str, location: str, fmt: str
         spark.sql(f"ALTER TABLE {_ident(identifier)} SET LOCATION {_sql_str(location)}")
         spark.catalog.refreshTable(identifier)
         return
-    spark.sql(f"DROP TABLE IF EXISTS {_ident(identifier)}")
+    # The new entry is complete before the old one goes, so a failure keeps the table.
+    fresh = f"{identifier}__{uuid.uuid4().hex[:8]}"
     cols = f" ({_columns_ddl(schema)})" if partition_column else ""
     parts = f" PARTITIONED BY (`{partition_column}`)" if partition_column else ""
-    spark.sql(f"CREATE TABLE {_ident(identifier)}{cols} USING {fmt}{parts} LOCATION {_sql_str(location)}")
+    spark.sql(f"CREATE TABLE {_ident(fresh)}{cols} USING {fmt}{parts} LOCATION {_sql_str(location)}")
     if partition_column:
-        spark.sql(f"ALTER TABLE {_ident(identifier)} RECOVER PARTITIONS")
+        spark.sql(f"ALTER TABLE {_ident(fresh)} RECOVER PARTITIONS")
+    spark.sql(f"DROP TABLE IF EXISTS {_ident(identifier)}")
+    spark.sql(f"ALTER TABLE {_ident(fresh)} RENAME TO {_ident(identifier)}")
 
 
 @dataclass(frozen=True)
@@ -287,11 +290,6 @@ class LakeTable:
         # needed on the driver to prune the read and repoint the catalog.
         touched = sorted(r[0] for r in df.select(p.value(df).alias("v")).distinct().collect())
         existing = {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {ident}").collect()}
-        replaced = [v for v in touched if v in existing]
-        if 2 * len(replaced) > len(existing):
-            # A bulk load touching most partitions is cheaper as one new
-            # version registered once than as one repoint per partition.
-            return self.overwrite(combine(self.read(), df, keys, **combine_args))
         current = self.spark.table(self.identifier).where(F.col(p.column).isin(touched))
         target = current.select(*[c for c in current.columns if c != p.column])
         merged = combine(target, df, keys, **combine_args)

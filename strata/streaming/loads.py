@@ -14,6 +14,7 @@ idempotent:
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,29 +68,30 @@ def stream_landing_to_bronze(spark: SparkSession, sources: Sequence[tuple[str, T
     streams = [conform_schema(file_stream(spark, folder, schema, max_files_per_trigger),
                               TRIP_SCHEMA, DRIFT_ALIASES) for folder, schema in sources]
     source_label = input_path or ",".join(folder for folder, _ in sources)
-    sink = bronze_batch_sink(spark, lake, source_label, clock)
+    sink = bronze_batch_sink(spark, lake, source_label, clock, stream=hashlib.sha1(checkpoint.encode()).hexdigest()[:12])
     return _start(union_by_name(streams), sink, checkpoint, available_now, None)
 
 
 def bronze_batch_sink(spark: SparkSession, lake: Lake, input_path: str,
-                      clock: Callable[[], int] = now_ms) -> Callable[[DataFrame, int], None]:
-    """The micro-batch writer of the landing stream: the batch, stamped, and
+                      clock: Callable[[], int] = now_ms, stream: str = "default") -> Callable[[DataFrame, int], None]:
+    """The micro-batch writer of the landing stream. ``stream`` names the stream's
+    own folder, as every new checkpoint counts its batches from 0. The batch, stamped, and
     its control row each overwrite their own ``epoch_id`` folder, so writing
     one epoch twice leaves it written once."""
     data, control = bronze_stream_path(lake), bronze_stream_control(lake)
 
     def sink(batch: DataFrame, epoch_id: int) -> None:
         stamp = clock()
-        stamp_load_time(batch, stamp).write.mode("overwrite").parquet(f"{data}/epoch_id={epoch_id}")
+        stamp_load_time(batch, stamp).write.mode("overwrite").parquet(f"{data}/stream_id={stream}/epoch_id={epoch_id}")
         (audit_row(spark, input_path, LANDING_INPUT_NAME, stamp, control)
-         .coalesce(1).write.mode("overwrite").parquet(f"{control}/epoch_id={epoch_id}"))
+         .coalesce(1).write.mode("overwrite").parquet(f"{control}/stream_id={stream}/epoch_id={epoch_id}"))
 
     return sink
 
 
 def read_stream_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
     """The bronze rows written by :func:`stream_landing_to_bronze`."""
-    return spark.read.parquet(bronze_stream_path(lake)).drop("epoch_id")
+    return spark.read.parquet(bronze_stream_path(lake)).drop("stream_id", "epoch_id")
 
 
 def read_stream_bronze_control(spark: SparkSession, lake: Lake) -> DataFrame:

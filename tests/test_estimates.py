@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from strata.operators import approx
 from strata.plans import analytics
 from tests.compare import SQL_DIR, duck
 from tests.conftest import data_dir
@@ -59,3 +60,12 @@ def test_sampled_mean_uses_a_sample(spark):
     assert out.sample_fraction == 0.1
     assert 0 < out.sampled_rows < 2000
     assert out.avg_monthly_total > 0
+
+
+def test_sampled_mean_is_near_the_exact_mean(spark):
+    trips = spark.range(60_000).selectExpr("timestamp_ntz'2023-01-01' + make_dt_interval(CAST(id % 120 AS INT)) AS ts", "10.0D AS amount")
+    sparse = spark.sql("SELECT timestamp_ntz'2009-01-01' AS ts, 10.0D AS amount")
+    exact = 600_010 / 5
+    for seed in (1, 2, 3):
+        got = approx.sampled_avg_bucket_total(trips.union(sparse), "ts", "amount", 0.1, seed=seed, name="mean").first().mean
+        assert abs(got - exact) < 0.1 * exact
