@@ -2,7 +2,7 @@
 
 Each round points every vertex at the smallest vertex it can see, first for
 its larger neighbours and then for its smaller ones, until the graph is a set
-of stars. Edges stay distributed; only their count and checksum are read.
+of stars. Edges stay distributed; only whether any stray from a star is read.
 """
 
 from __future__ import annotations
@@ -20,6 +20,13 @@ def _with_least(edges: DataFrame) -> DataFrame:
     return edges.join(least, "u")
 
 
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every vertex either points at one other or is pointed at."""
+    ends = edges.selectExpr("stack(2, u, 1, v, 0) AS (vertex, up)")
+    seen = ends.groupBy("vertex").agg(F.sum("up").alias("ups"), F.min("up").alias("least"))
+    return seen.where("ups > 1 OR ups = 1 AND least = 0").isEmpty()
+
+
 def components(links: DataFrame, left: str, right: str) -> DataFrame:
     """``vertex`` and ``component``, the smallest vertex reachable, for every
     vertex that some link joins to a smaller one. Vertices in no link, and the
@@ -28,12 +35,8 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = (links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v"),
                           (F.col(left) != F.col(right)).alias("differ"))
              .where("differ").select("u", "v").distinct())
-    edges, seen = stored(edges, "components-edges"), None
-    while True:
-        now = tuple(edges.agg(F.count("*"), F.sum(F.hash("u", "v").cast("long"))).first())
-        if now == seen:
-            return edges.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
-        seen = now
+    edges = stored(edges, "components-edges")
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = (_with_least(both).where("v > u")
                  .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct())
@@ -41,3 +44,4 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
         small = _with_least(large)
         edges = stored(small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                        .unionByName(small.select("u", F.col("m").alias("v"))).distinct(), "components-edges")
+    return edges.select(F.col("u").alias("vertex"), F.col("v").alias("component"))

@@ -159,10 +159,10 @@ def _grouped(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> D
     found by the next rounds: they draw new centres, band by band, in buckets
     that still hold several components, until a round links nothing more.
     """
-    banded = classes.select("doc_id", F.explode("bands").alias("band"))
-    shared = stored(banded.groupBy("band").count().where("count > 1").select("band"), "near-buckets")
-    banded = stored(banded.join(shared, "band", "left_semi"), "near-bands")
-    pairs = stored(_pairs(banded.withColumn("component", F.col("doc_id")), [F.xxhash64("doc_id")]), "near-pairs")
+    banded = classes.select("doc_id", F.explode("bands").alias("band"), F.col("doc_id").alias("component"))
+    banded = stored(_with_centres(banded, [F.xxhash64("doc_id")]), "near-bands")
+    pairs = stored(_pairs(banded), "near-pairs")
+    banded = banded.select("doc_id", "band")  # only buckets of several documents are left
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(texts.join(involved, "doc_id", "left_semi").mapInArrow(
         _full_sets(size), "doc_id bigint, shingles binary").dropDuplicates(["doc_id"]), "near-sets")
@@ -172,15 +172,15 @@ def _grouped(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> D
         inside = banded.join(found, banded.doc_id == found.vertex, "left").select(
             "doc_id", "band", F.coalesce("component", "doc_id").alias("component"))
         ranks = [F.xxhash64("doc_id", "band", F.lit(turn), F.lit(i)) for i in range(CENTRES // 2)]
-        links = stored(_linked(_pairs(inside, ranks), sets, percent), "near-links")
+        links = stored(_linked(_pairs(_with_centres(inside, ranks)), sets, percent), "near-links")
         if links.isEmpty():
             return found
         found = components(links.unionByName(found.toDF("a", "b")), "a", "b")
 
 
-def _pairs(banded: DataFrame, ranks: list[Column]) -> DataFrame:
-    """Each document with the first and the last by each rank of every bucket
-    it shares, where these are of another component, as pairs ``a`` < ``b``."""
+def _with_centres(banded: DataFrame, ranks: list[Column]) -> DataFrame:
+    """The members of every bucket that holds several components, each with the
+    bucket's ``centres``: its first and last document by each rank."""
     def centre(pick, rank: Column) -> Column:
         return F.struct(pick("doc_id", rank).alias("doc_id"), pick("component", rank).alias("component"))
 
@@ -188,7 +188,13 @@ def _pairs(banded: DataFrame, ranks: list[Column]) -> DataFrame:
         F.min("component").alias("least"), F.max("component").alias("most"),
         F.array(*[centre(pick, rank) for rank in ranks for pick in (F.min_by, F.max_by)]).alias("centres"))
         .where("least != most").select("band", F.array_distinct("centres").alias("centres")), "near-centres")
-    return (banded.join(centres, "band").select("doc_id", "component", F.explode("centres").alias("centre"))
+    return banded.join(centres, "band")
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    """Each document with the centres of its buckets that are of another
+    component, as distinct pairs ``a`` < ``b``."""
+    return (members.select("doc_id", "component", F.explode("centres").alias("centre"))
             .where("component != centre.component")
             .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"))
             .distinct())
