@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.contract import STAMP
@@ -18,12 +18,6 @@ from strata.operators.dedup import key_partition_columns
 from strata.util import col_of, null_safe_key_match, quote
 
 
-def _count_per_key(source: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Attach the number of source rows sharing each row's key."""
-    w = Window.partitionBy(*key_partition_columns(source, keys))
-    return source.withColumn(name, F.count(F.lit(1)).over(w))
-
-
 def _source_name(df: DataFrame, name: str) -> str:
     for c in df.columns:
         if c.lower() == name.lower():
@@ -31,6 +25,17 @@ def _source_name(df: DataFrame, name: str) -> str:
     raise ValueError(f"key column {name!r} not in the source")
 
 
+def _fail_on_repeats(source: DataFrame, keys: list[str], null_safe: bool) -> DataFrame:
+    """No rows, or an error when the source repeats a key. Unless NULL parts
+    are equal, keys with one are never the same."""
+    if not null_safe:
+        for k in keys:
+            source = source.where(col_of(source, k).isNotNull())
+    counts = source.groupBy(*key_partition_columns(source, keys)).agg(F.count(F.lit(1)).alias("__strata_n"))
+    message = F.concat(F.lit(f"several merge source rows have one key ({', '.join(keys)}): "), F.col("__strata_n"))
+    return counts.where(F.when(F.col("__strata_n") > 1, F.raise_error(message).cast("boolean")).otherwise(False))
+
+
 def merge_upsert(target: DataFrame, source: DataFrame, keys: Iterable[str],
                  preserve: Iterable[str] = (STAMP,), null_safe: bool = True,
                  check_unique: bool = True) -> DataFrame:
@@ -45,12 +50,11 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Iterable[str],
 
     ``null_safe=True`` makes NULL key parts equal; with ``False`` a key with a
     NULL part never matches, so such source rows are inserted every time.
-    With ``check_unique``, several source rows matching one target row fail
-    the job (several unmatched source rows of one key are all inserted). The
-    check rides along in the plan (a count over a key window and a
-    ``raise_error`` in the projection), so it needs no extra action; it does
-    shuffle the source by key, which callers whose source is unique by
-    construction (a deduplicated batch) skip with ``check_unique=False``.
+    With ``check_unique``, several source rows of one key fail the job, whether
+    the target has that key or not. The check rides along in the plan (a count
+    per key, combined before its shuffle, that adds no rows), so it needs no
+    extra action; callers whose source is unique by construction (a
+    deduplicated batch) skip it with ``check_unique=False``.
 
     The plan is a left outer join of the target with the source plus a left
     anti join of the source with the distinct target keys, not a full outer
@@ -63,16 +67,12 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Iterable[str],
     extra = [c for c in source.columns if c.lower() not in by_lower]
     if extra:
         raise ValueError(f"source columns not in the target: {extra}")
-    n = "__strata_src_n"
-    if check_unique:
-        source = _count_per_key(source, [_source_name(source, k) for k in keys], n)
 
     # Source columns are matched to target columns ignoring case and renamed
     # apart, so the join never sees two columns with one name.
-    src_names = {by_lower[c.lower()]: f"__strata_s{i}" for i, c in enumerate(source.columns) if c != n}
+    src_names = {by_lower[c.lower()]: f"__strata_s{i}" for i, c in enumerate(source.columns)}
     s = source.select(*[col_of(source, c).alias(src_names[by_lower[c.lower()]])
-                        for c in source.columns if c != n],
-                      *([F.col(n)] if check_unique else []),
+                        for c in source.columns],
                       F.lit(True).alias("__strata_matched"))
     s_keys = [src_names[by_lower[k.lower()]] for k in keys]
 
@@ -81,10 +81,6 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Iterable[str],
     cond = null_safe_key_match(t, s, t_keys, s_keys, null_safe)
     joined = t.join(s, cond, "left")
     matched = F.col("__strata_matched").isNotNull()
-    if check_unique:
-        ambiguous = F.raise_error(F.lit(
-            f"several merge source rows match one target row on ({', '.join(keys)})"))
-        matched = F.when(matched & (F.col(n) > 1), ambiguous.cast("boolean")).otherwise(matched)
     updated_cols = []
     for c in target.columns:
         tc = col_of(t, c)
@@ -102,7 +98,11 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: Iterable[str],
         (F.col(quote(src_names[c])) if c in src_names
          else F.lit(None).cast(target.schema[c].dataType)).alias(c)
         for c in target.columns])
-    return updated.unionByName(inserted)
+    merged = updated.unionByName(inserted)
+    if not check_unique:
+        return merged
+    return merged.unionByName(_fail_on_repeats(source, [_source_name(source, k) for k in keys], null_safe)
+                              .select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in target.schema]))
 
 
 def replace_key_groups(target: DataFrame, batch: DataFrame, keys: Iterable[str],

@@ -371,8 +371,11 @@ def publish_lake_table(spark: SparkSession, name: str, table: LakeTable,
                        database_root: str | None = None) -> tuple[str, str, str]:
     """Publish a lake table under ``schema.table`` with the same files: an
     unpartitioned table over its location, a partitioned one with each
-    partition at its own location."""
+    partition at its own location. A lake table that already has this name is
+    left as it is."""
     schema, short = name.split(".", 1)
+    if table.identifier.lower() == name.lower():
+        return schema, short, table.location()
     ensure_database(spark, schema, f"{database_root}/{schema}.db" if database_root else None)
     spark.sql(f"DROP TABLE IF EXISTS {_ident(name)}")
     location = table.location()

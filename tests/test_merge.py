@@ -40,11 +40,19 @@ def test_two_source_rows_for_a_matched_key_fail(spark):
         merge_upsert(t, s, ["k"]).collect()
 
 
-def test_two_unmatched_source_rows_are_both_inserted(spark):
+def test_two_source_rows_of_one_new_key_fail(spark):
     t = spark.createDataFrame(TARGET, SCHEMA)
-    s = spark.createDataFrame([(3, "x", 1), (3, "y", 2)], SCHEMA)
-    got = _rows(merge_upsert(t, s, ["k"]))
-    assert (3, "x", 1) in got and (3, "y", 2) in got and len(got) == 5
+    s = spark.createDataFrame([(77, "x", 1), (77, "y", 2)], SCHEMA)
+    with pytest.raises(Exception, match="several merge source rows"):
+        merge_upsert(t, s, ["k"]).collect()
+
+
+def test_null_keys_repeat_freely_when_they_never_match(spark):
+    t = spark.createDataFrame(TARGET, SCHEMA)
+    s = spark.createDataFrame([(None, "x", 1), (None, "y", 2)], SCHEMA)
+    assert merge_upsert(t, s, ["k"], null_safe=False).count() == len(TARGET) + 2
+    with pytest.raises(Exception, match="several merge source rows"):
+        merge_upsert(t, s, ["k"]).collect()
 
 
 def test_empty_source_changes_nothing_and_merge_is_idempotent(spark):
