@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.sinks.audit import append_load_audit, last_load_per_input, load_time_agreement, read_load_audit
 from strata.sinks.landing import land_period_files
-from strata.sinks.tables import Lake, by_month, publish_tables
+from strata.sinks.tables import Lake, by_month, publish_lake_table, publish_tables
 from strata.sources.files import list_folder, manifest_from_listing, with_file_lineage
 from strata.sources.tables import TableNotFoundError, extract_full, extract_incremental
 
@@ -141,3 +141,12 @@ def test_partitioned_merge_rewrites_only_touched_months(spark, tmp_dir):
     assert rows == [(1, "a", 1), (2, "B", 1), (3, "n", 1), (4, "c", 2)]
     assert table.read().columns == ["k", "ts", "v", "_timestamp"]
     assert table.read(lineage=True).columns == ["k", "ts", "v", "_timestamp", "_file_path", "_file_modification_time"]
+
+
+def test_publishing_a_table_under_its_own_name_keeps_it(spark, tmp_dir):
+    table = Lake(spark, tmp_dir, namespace="t_own_").table("silver", "numbers", "numbers")
+    table.overwrite(spark.range(3).toDF("n"))
+    assert publish_lake_table(spark, table.identifier, table)[2] == table.location()
+    assert table.read().count() == 3
+    publish_lake_table(spark, "t_own_published.numbers", table, tmp_dir)
+    assert spark.table("t_own_published.numbers").count() == table.read().count() == 3
