@@ -13,18 +13,10 @@ from pyspark.sql import functions as F
 from strata.llm.shared import stored
 
 
-def _with_least(edges: DataFrame) -> DataFrame:
-    """Each edge (u, v) with the smallest neighbour of u. The minima are stored
-    first, so that the join can split a vertex with very many edges."""
-    least = stored(edges.groupBy("u").agg(F.min("v").alias("m")), "components-least")
-    return edges.join(least, "u")
-
-
-def _all_stars(edges: DataFrame) -> bool:
-    """Whether every vertex either points at one other or is pointed at."""
-    ends = edges.selectExpr("stack(2, u, 1, v, 0) AS (vertex, up)")
-    seen = ends.groupBy("vertex").agg(F.sum("up").alias("ups"), F.min("up").alias("least"))
-    return seen.where("ups > 1 OR ups = 1 AND least = 0").isEmpty()
+def _least(edges: DataFrame) -> DataFrame:
+    """The smallest neighbour ``m`` of every ``u``, and how many it has. They are
+    stored, so that the join with them can split a vertex with very many edges."""
+    return stored(edges.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n")), "components-least")
 
 
 def components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -36,12 +28,14 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
                           (F.col(left) != F.col(right)).alias("differ"))
              .where("differ").select("u", "v").distinct())
     edges = stored(edges, "components-edges")
-    while not _all_stars(edges):
+    while True:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        large = (_with_least(both).where("v > u")
-                 .select(F.col("v").alias("u"), F.least("u", "m").alias("v")).distinct())
-        large = stored(large, "components-large")
-        small = _with_least(large)
+        least = _least(both)
+        # In a star, a vertex with a smaller neighbour has no other one.
+        if least.where("m < u AND n > 1").isEmpty():
+            return edges.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
+        large = stored(both.join(least, "u").where("v > u")
+                       .select(F.col("v").alias("u"), F.least("u", "m").alias("v")), "components-large")
+        small = large.join(_least(large), "u")
         edges = stored(small.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                        .unionByName(small.select("u", F.col("m").alias("v"))).distinct(), "components-edges")
-    return edges.select(F.col("u").alias("vertex"), F.col("v").alias("component"))

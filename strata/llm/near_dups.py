@@ -154,15 +154,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def _grouped(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Components of the class documents, as ``vertex`` and ``component``.
 
-    The first round pairs every bucket with two centres that are the same in
-    all its bands. A document that is close to a member but not to a centre is
-    found by the next rounds: they draw new centres, band by band, in buckets
-    that still hold several components, until a round links nothing more.
+    The first round pairs every bucket with two centres: the member that shares
+    the most buckets with others, which is mostly the text that the others are
+    versions of, and one by chance. A document that is close to a member but not
+    to a centre is found by the next rounds: they draw new centres, band by band,
+    in buckets that still hold several components, until a round links nothing more.
     """
-    banded = classes.select("doc_id", F.explode("bands").alias("band"), F.col("doc_id").alias("component"))
-    banded = stored(_with_centres(banded, [F.xxhash64("doc_id")]), "near-bands")
-    pairs = stored(_pairs(banded), "near-pairs")
-    banded = banded.select("doc_id", "band")  # only buckets of several documents are left
+    banded = classes.select("doc_id", F.explode("bands").alias("band"))
+    shared = stored(banded.groupBy("band").count().where("count > 1"), "near-buckets")
+    members = stored(banded.join(shared, "band").groupBy("doc_id").agg(
+        F.sum("count").alias("meets"), F.collect_list("band").alias("bands")), "near-members")
+    banded = members.select("doc_id", "meets", F.explode("bands").alias("band"), F.col("doc_id").alias("component"))
+    chance = F.xxhash64("doc_id")
+    pairs = stored(_pairs(_with_centres(banded, [F.struct("meets", chance), chance])), "near-pairs")
+    banded = banded.select("doc_id", "band")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(texts.join(involved, "doc_id", "left_semi").mapInArrow(
         _full_sets(size), "doc_id bigint, shingles binary").dropDuplicates(["doc_id"]), "near-sets")
@@ -171,7 +176,7 @@ def _grouped(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> D
         turn += 1
         inside = banded.join(found, banded.doc_id == found.vertex, "left").select(
             "doc_id", "band", F.coalesce("component", "doc_id").alias("component"))
-        ranks = [F.xxhash64("doc_id", "band", F.lit(turn), F.lit(i)) for i in range(CENTRES // 2)]
+        ranks = [F.xxhash64("doc_id", "band", F.lit(turn), F.lit(i)) for i in range(CENTRES)]
         links = stored(_linked(_pairs(_with_centres(inside, ranks)), sets, percent), "near-links")
         if links.isEmpty():
             return found
@@ -180,13 +185,11 @@ def _grouped(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> D
 
 def _with_centres(banded: DataFrame, ranks: list[Column]) -> DataFrame:
     """The members of every bucket that holds several components, each with the
-    bucket's ``centres``: its first and last document by each rank."""
-    def centre(pick, rank: Column) -> Column:
-        return F.struct(pick("doc_id", rank).alias("doc_id"), pick("component", rank).alias("component"))
-
+    bucket's ``centres``: its last document by each rank."""
+    document = F.struct("doc_id", "component")
     centres = stored(banded.groupBy("band").agg(
         F.min("component").alias("least"), F.max("component").alias("most"),
-        F.array(*[centre(pick, rank) for rank in ranks for pick in (F.min_by, F.max_by)]).alias("centres"))
+        F.array(*[F.max_by(document, rank) for rank in ranks]).alias("centres"))
         .where("least != most").select("band", F.array_distinct("centres").alias("centres")), "near-centres")
     return banded.join(centres, "band")
 
