@@ -140,10 +140,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     # Equal sets are one class; its smallest document stands for it from here on.
     classes = stored(able.groupBy("print_a", "print_b").agg(
-        F.min("doc_id").alias("doc_id"), F.min_by("bands", "doc_id").alias("bands")), "near-classes")
+        F.min("doc_id").alias("doc_id"), F.min_by("bands", "doc_id").alias("bands"),
+        F.max("n_shingles").alias("size")), "near-classes")
     found = _grouped(texts, classes, shingle_words, percent)
     grouped = stored(
-        classes.drop("bands").join(found, classes.doc_id == found.vertex, "left")
+        classes.drop("bands", "size").join(found, classes.doc_id == found.vertex, "left")
         .select("print_a", "print_b", F.coalesce("component", "doc_id").alias("group")), "near-groups")
     return (sketches.drop("bands").join(grouped, ["print_a", "print_b"], "left")
             .withColumn("component_id", F.expr("IF(n_shingles > 0 AND doc_id IS NOT NULL, group, doc_id)"))
@@ -160,14 +161,14 @@ def _grouped(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> D
     to a centre is found by the next rounds: they draw new centres, band by band,
     in buckets that still hold several components, until a round links nothing more.
     """
-    banded = classes.select("doc_id", F.explode("bands").alias("band"))
+    banded = classes.select("doc_id", "size", F.explode("bands").alias("band"))
     shared = stored(banded.groupBy("band").count().where("count > 1"), "near-buckets")
     members = stored(banded.join(shared, "band").groupBy("doc_id").agg(
-        F.sum("count").alias("meets"), F.collect_list("band").alias("bands")), "near-members")
-    banded = members.select("doc_id", "meets", F.explode("bands").alias("band"), F.col("doc_id").alias("component"))
+        F.max("size").alias("size"), F.sum("count").alias("meets"), F.collect_list("band").alias("bands")), "near-members")
+    banded = members.select("doc_id", "size", "meets", F.explode("bands").alias("band"), F.col("doc_id").alias("component"))
     chance = F.xxhash64("doc_id")
-    pairs = stored(_pairs(_with_centres(banded, [F.struct("meets", chance), chance])), "near-pairs")
-    banded = banded.select("doc_id", "band")
+    pairs = stored(_pairs(_with_centres(banded, [F.struct("meets", chance), chance]), percent), "near-pairs")
+    banded = banded.select("doc_id", "size", "band")
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(texts.join(involved, "doc_id", "left_semi").mapInArrow(
         _full_sets(size), "doc_id bigint, shingles binary").dropDuplicates(["doc_id"]), "near-sets")
@@ -175,9 +176,9 @@ def _grouped(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> D
     while True:
         turn += 1
         inside = banded.join(found, banded.doc_id == found.vertex, "left").select(
-            "doc_id", "band", F.coalesce("component", "doc_id").alias("component"))
+            "doc_id", "size", "band", F.coalesce("component", "doc_id").alias("component"))
         ranks = [F.xxhash64("doc_id", "band", F.lit(turn), F.lit(i)) for i in range(CENTRES)]
-        links = stored(_linked(_pairs(_with_centres(inside, ranks)), sets, percent), "near-links")
+        links = stored(_linked(_pairs(_with_centres(inside, ranks), percent), sets, percent), "near-links")
         if links.isEmpty():
             return found
         found = components(links.unionByName(found.toDF("a", "b")), "a", "b")
@@ -186,7 +187,7 @@ def _grouped(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> D
 def _with_centres(banded: DataFrame, ranks: list[Column]) -> DataFrame:
     """The members of every bucket that holds several components, each with the
     bucket's ``centres``: its last document by each rank."""
-    document = F.struct("doc_id", "component")
+    document = F.struct("doc_id", "component", "size")
     centres = stored(banded.groupBy("band").agg(
         F.min("component").alias("least"), F.max("component").alias("most"),
         F.array(*[F.max_by(document, rank) for rank in ranks]).alias("centres"))
@@ -194,11 +195,13 @@ def _with_centres(banded: DataFrame, ranks: list[Column]) -> DataFrame:
     return banded.join(centres, "band")
 
 
-def _pairs(members: DataFrame) -> DataFrame:
+def _pairs(members: DataFrame, percent: int) -> DataFrame:
     """Each document with the centres of its buckets that are of another
-    component, as distinct pairs ``a`` < ``b``."""
-    return (members.select("doc_id", "component", F.explode("centres").alias("centre"))
+    component, as distinct pairs ``a`` < ``b``. Sets whose sizes are too far
+    apart can't overlap enough and are left out."""
+    return (members.select("doc_id", "component", "size", F.explode("centres").alias("centre"))
             .where("component != centre.component")
+            .where(100 * F.least("size", "centre.size") >= percent * F.greatest("size", "centre.size"))
             .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"))
             .distinct())
 
