@@ -19,6 +19,10 @@ from strata.plans.inputs import read_table
 from strata.plans.jobs import conform_landing
 from strata.plans.inputs import landing_frames
 
+# Parts of a trip's total.
+CHARGES = ["FARE_AMOUNT", "EXTRA", "MTA_TAX", "TIP_AMOUNT", "TOLLS_AMOUNT", "IMPROVEMENT_SURCHARGE",
+           "CONGESTION_SURCHARGE", "AIRPORT_FEE"]
+
 
 def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "silver_trips")
@@ -129,3 +133,26 @@ def zone_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips"),
                  F.sum(PASSENGERS).cast("long").alias("passengers"),
                  F.sum(AMOUNT).alias("total_amount")))
+
+
+def zone_pair_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue per pickup zone, drop-off zone and pickup month: the
+    demand matrix of a fleet plan. A NULL zone is a group of its own."""
+    month = time_bucket(PICKUP, "month")
+    return (_fact(spark, tables_dir)
+            .groupBy("PULOCATIONID", "DOLOCATIONID", month.alias("pickup_month"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.sum(AMOUNT).alias("total_amount")))
+
+
+def refund_trips_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds and their total per pickup month, to tell revenue without refunds.
+
+    A refund has a total below zero and no charge above zero. Charges that are
+    NULL don't matter; one that is NaN compares as above zero.
+    """
+    month = time_bucket(PICKUP, "month")
+    largest = F.coalesce(F.greatest(*CHARGES), F.lit(0.0))
+    return (_fact(spark, tables_dir)
+            .where((F.col(AMOUNT) < 0) & (largest <= 0))
+            .groupBy(month.alias("pickup_month"))
+            .agg(F.count(F.lit(1)).alias("refund_trips"), F.sum(AMOUNT).alias("refund_amount")))
