@@ -3,9 +3,10 @@
 One hash of every word shingle deals the shingles of a text into bins; the
 smallest of each bin is the signature, and empty bins borrow from full ones by
 a fixed random probe (optimal densification). Texts that agree on a whole band
-of bins meet in a bucket, where each is paired with the bucket's centres only,
-so the candidates grow with the bucket and not with its square. Every pair is
-confirmed on the full shingle sets before it links two documents.
+of bins meet in a bucket. There each is first paired with two centres, which
+joins most versions of a text; members that are then still in different
+components are all compared with each other, block by block. Every link is
+decided on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
@@ -25,7 +26,8 @@ from strata.llm.words import Texts, mix, scan
 BIN_BITS = 7
 BAND_ROWS = 5
 BANDS = (1 << BIN_BITS) // BAND_ROWS
-CENTRES = 8  # that a bucket draws in each round after the first
+BLOCK_SHINGLES = 1 << 18  # of the documents in one block of a bucket, about
+COLUMNS = 4096  # shingles that are counted at a time when blocks are compared
 KEY_BITS = 52  # of a shingle; the other bits number the texts of a slice
 _EMPTY = np.uint64((1 << 64) - 1)
 
@@ -121,6 +123,54 @@ def _confirmed(percent: int):
     return run
 
 
+def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``left`` shares with each set of ``right``."""
+    a, b = np.concatenate(left), np.concatenate(right)
+    if left is right:
+        values, counts = np.unique(a, return_counts=True)
+        both = values[counts > 1]
+    else:
+        both = np.intersect1d(a, b)
+    out = np.zeros((len(left), len(right)), np.float32)
+    if not len(both):
+        return out
+
+    def places(sets: list[np.ndarray], shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(both, shingles), len(both) - 1)
+        known = both[at] == shingles
+        return np.repeat(np.arange(len(sets)), [len(s) for s in sets])[known], at[known]
+
+    sides = [(len(left), *places(left, a)), (len(right), *places(right, b))]
+    for start in range(0, len(both), COLUMNS):
+        holds = []
+        for n, row, at in sides:
+            now = (at >= start) & (at < start + COLUMNS)
+            holds.append(np.zeros((n, min(COLUMNS, len(both) - start)), np.float32))
+            holds[-1][row[now], at[now] - start] = 1
+        out += holds[0] @ holds[1].T
+    return out
+
+
+def _linked_components(percent: int):
+    """The components that some pair of documents from two blocks links."""
+    def run(pair: pa.Table) -> pa.Table:
+        block, first, second = (pair.column(c).to_numpy() for c in ("block", "first", "second"))
+        component = pair.column("component").to_numpy()
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in pair.column("shingles")]
+        size = np.array([len(s) for s in sets])
+        rows, cols = np.flatnonzero(block == first), np.flatnonzero(block == second)
+        found = np.zeros((0, 2), np.int64)
+        if len(rows) and len(cols):
+            left = [sets[i] for i in rows]
+            common = overlaps(left, left if first[0] == second[0] else [sets[i] for i in cols])
+            union = size[rows][:, None] + size[cols][None, :] - common
+            a, b = np.nonzero((100 * common >= percent * union) & (component[rows][:, None] != component[cols][None, :]))
+            ends = np.stack([component[rows[a]], component[cols[b]]], axis=1)
+            found = np.unique(np.sort(ends, axis=1), axis=0)
+        return pa.table({"a": found[:, 0], "b": found[:, 1]})
+    return run
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group the documents whose shingle sets overlap by ``percent`` or more of
@@ -155,57 +205,60 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 def _grouped(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Components of the class documents, as ``vertex`` and ``component``.
 
-    The first round pairs every bucket with two centres: the member that shares
-    the most buckets with others, which is mostly the text that the others are
-    versions of, and one by chance. A document that is close to a member but not
-    to a centre is found by the next rounds: they draw new centres, band by band,
-    in buckets that still hold several components, until a round links nothing more.
+    First every bucket is paired with two centres: the member that shares the
+    most buckets with others, which is mostly the text that the others are
+    versions of, and one by chance. In buckets that then still hold several
+    components, all members of different ones are compared.
     """
     banded = classes.select("doc_id", "size", F.explode("bands").alias("band"))
     shared = stored(banded.groupBy("band").count().where("count > 1"), "near-buckets")
     members = stored(banded.join(shared, "band").groupBy("doc_id").agg(
         F.max("size").alias("size"), F.sum("count").alias("meets"), F.collect_list("band").alias("bands")), "near-members")
-    banded = members.select("doc_id", "size", "meets", F.explode("bands").alias("band"), F.col("doc_id").alias("component"))
-    chance = F.xxhash64("doc_id")
-    pairs = stored(_pairs(_with_centres(banded, [F.struct("meets", chance), chance]), percent), "near-pairs")
-    banded = banded.select("doc_id", "size", "band")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(texts.join(involved, "doc_id", "left_semi").mapInArrow(
+    sets = stored(texts.join(members.select("doc_id"), "doc_id", "left_semi").mapInArrow(
         _full_sets(size), "doc_id bigint, shingles binary").dropDuplicates(["doc_id"]), "near-sets")
-    found, turn = components(_linked(pairs, sets, percent), "a", "b"), 0
-    while True:
-        turn += 1
-        inside = banded.join(found, banded.doc_id == found.vertex, "left").select(
-            "doc_id", "size", "band", F.coalesce("component", "doc_id").alias("component"))
-        ranks = [F.xxhash64("doc_id", "band", F.lit(turn), F.lit(i)) for i in range(CENTRES)]
-        links = stored(_linked(_pairs(_with_centres(inside, ranks), percent), sets, percent), "near-links")
-        if links.isEmpty():
-            return found
-        found = components(links.unionByName(found.toDF("a", "b")), "a", "b")
-
-
-def _with_centres(banded: DataFrame, ranks: list[Column]) -> DataFrame:
-    """The members of every bucket that holds several components, each with the
-    bucket's ``centres``: its last document by each rank."""
-    document = F.struct("doc_id", "component", "size")
-    centres = stored(banded.groupBy("band").agg(
-        F.min("component").alias("least"), F.max("component").alias("most"),
-        F.array(*[F.max_by(document, rank) for rank in ranks]).alias("centres"))
-        .where("least != most").select("band", F.array_distinct("centres").alias("centres")), "near-centres")
+    banded = members.select("doc_id", "size", "meets", F.explode("bands").alias("band"))
+    found = components(_linked(stored(_pairs(_with_centres(banded), percent), "near-pairs"), sets, percent), "a", "b")
+    inside = banded.join(found, banded.doc_id == found.vertex, "left").select(
+        "doc_id", "size", "band", F.coalesce("component", "doc_id").alias("component"))
+    links = stored(_block_pairs(inside, sets).groupBy("band", "first", "second").applyInArrow(
+        _linked_components(percent), "a bigint, b bigint"), "near-links")
+    return components(links.unionByName(found.toDF("a", "b")), "a", "b")
+
+
+def _with_centres(banded: DataFrame) -> DataFrame:
+    """The members of every bucket, each with the bucket's ``centres``."""
+    document, chance = F.struct("doc_id", "size"), F.xxhash64("doc_id")
+    centres = stored(banded.groupBy("band").agg(F.array_distinct(F.array(
+        F.max_by(document, F.struct("meets", chance)), F.max_by(document, chance))).alias("centres")), "near-centres")
     return banded.join(centres, "band")
 
 
 def _pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Each document with the centres of its buckets that are of another
-    component, as distinct pairs ``a`` < ``b``. Sets whose sizes are too far
-    apart can't overlap enough and are left out."""
-    return (members.select("doc_id", "component", "size", F.explode("centres").alias("centre"))
-            .where("component != centre.component")
+    """Each document with the centres of its buckets, as distinct pairs ``a`` <
+    ``b``. Sets whose sizes are too far apart can't overlap enough and are left out."""
+    return (members.select("doc_id", "size", F.explode("centres").alias("centre"))
+            .where("doc_id != centre.doc_id")
             .where(100 * F.least("size", "centre.size") >= percent * F.greatest("size", "centre.size"))
             .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b"))
             .distinct())
 
 
+def _block_pairs(inside: DataFrame, sets: DataFrame) -> DataFrame:
+    """The members of every bucket that holds several components, dealt into
+    blocks of bounded size, once for each pair of blocks (``first``, ``second``)
+    that their own ``block`` is part of. Buckets of two are settled by their centre."""
+    open_buckets = stored(inside.groupBy("band").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"),
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+        .where("least != most AND n > 2").select("band", "blocks"), "near-open")
+    return (inside.join(open_buckets, "band")
+            .withColumn("block", F.expr("CAST(pmod(xxhash64(doc_id), blocks) AS INT)"))
+            .join(sets, "doc_id")
+            .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .select("band", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+                    "block", "component", "shingles"))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets overlap enough."""
     return (pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")

@@ -13,7 +13,7 @@ import pytest
 
 from strata.llm.lattice import Lookup, lattice_scores, log_marginals, piece_table
 from strata.llm.licenses import license_scan
-from strata.llm.near_dups import near_duplicates
+from strata.llm.near_dups import _grouped, near_duplicates
 from strata.llm.repetition import repetition_measures, with_verdict
 from strata.llm.words import scan
 
@@ -90,6 +90,21 @@ def test_rows_without_an_id_are_not_linked(spark):
     assert rows == [(2, 2, True), (4, 2, False), (None, None, True), (None, None, True)]
 
 
+def one_bucket(spark, texts: list[str]) -> set[tuple[int, int]]:
+    """Links among made-up texts that all meet in the same single bucket."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    classes = spark.createDataFrame([(i, [7], len(t.split())) for i, t in enumerate(texts)], "doc_id long, bands array<long>, size long")
+    return {tuple(r) for r in _grouped(docs, classes, 1, 80).collect()}
+
+
+def test_close_texts_are_linked_in_a_bucket_of_thousands(spark, monkeypatch):
+    monkeypatch.setattr("strata.llm.near_dups.BLOCK_SHINGLES", 4000, raising=False)
+    texts = [" ".join(f"w{i}x{k}" for k in range(10)) for i in range(2000)]
+    texts[1234] = texts[321] + " more"
+    texts[1500] = texts[1501] + " more"
+    assert one_bucket(spark, texts) == {(1234, 321), (1501, 1500)}
+
+
 def test_license_phrases_and_notices(odd_documents, spark):
     """Made-up texts with licence phrases in odd spellings."""
     phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
