@@ -1,11 +1,10 @@
-"""Find licence notices: fixed phrases, and lines that contain most of a known notice.
-
-The second part is an exact set-similarity join. The tokens of all notices are
-ordered by how many documents hold them, rarest first. A line can contain a
-notice to the threshold only if it has one of the notice's first few tokens
-(prefix filter), enough tokens (length filter), and enough tokens left behind
-the first common one on both sides (positional filter); what passes is counted
-in full. Everything runs as DataFrame operations.
+"""Find licence notices: fixed phrases, and passages that contain most of a known notice.
+
+A passage is a window of words, whatever lines they stand on. The tokens of all
+notices are ordered by how many documents hold them, rarest first. A passage can
+contain a notice to the threshold only if it has one of the notice's first few
+tokens, or the rarest of those it must have (prefix filter), so only the
+windows around these are counted. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -24,22 +23,25 @@ WORD = f"[^{_OTHER}]+"
 # Phrases that name a licence wherever their words stand consecutively.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Usual one-line notices of public licences, with the label each one gives.
+# Usual notices of public licences, with the label each one gives. Words with a
+# capital or a digit, but for the first, tell the licence from others and must be
+# there; of the other words some may differ.
 NOTICES = [
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("apache-2.0", "Licensed under the Apache license, version 2.0"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
     ("creative-commons", "This work is licensed under a Creative Commons license"),
-    ("gpl-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3"),
+    ("gpl-2.0", "This work is licensed under the GNU General Public license, version 2"),
+    ("gpl-3.0", "This work is licensed under the GNU General Public license, version 3"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
-    ("mit", "Released under the MIT License"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+    ("mit", "Released under the MIT license"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public license"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 ]
-CONTAINMENT = 0.95
+CONTAINMENT = 0.83  # lets a notice of 12 words differ in two, and one of 5 in none
+SPREAD = 2  # words of a passage for each word of the notice
 
 
 def _words(text: Column) -> Column:
@@ -73,15 +75,21 @@ def _follows(words: Column, k: int, word: str):
     return lambda i: F.coalesce(F.get(words, i + k) == word, F.lit(False))
 
 
-def _ordered_notices(docs: DataFrame, notices: list[tuple[str, str]], threshold: float) -> tuple[list[tuple], list[str]]:
-    """Label, tokens (rarest first) and needed overlap of every notice; all tokens in that order."""
-    tokens = [list(dict.fromkeys(re.findall(r"[a-z0-9]+", notice.lower()))) for _, notice in notices]
-    every = sorted({t for own in tokens for t in own})
+def _known_notices(docs: DataFrame, notices: list[tuple[str, str]], threshold: float) -> list[tuple]:
+    """Label, tokens, needed overlap, tokens that must be there, width of a passage
+    and tokens to look for, of every notice."""
+    words = [re.findall(r"[A-Za-z0-9]+", notice) for _, notice in notices]
+    every = sorted({w.lower() for own in words for w in own})
     held = F.array_intersect(_words(F.lower("text")), F.array(*map(F.lit, every)))
     counts = docs.select(F.explode(held).alias("token")).groupBy("token").count()
     frequency = dict.fromkeys(every, 0) | {r.token: r["count"] for r in counts.collect()}
-    return [(label, sorted(own, key=lambda t: (frequency[t], t)), math.ceil(threshold * len(own) - 1e-9))
-            for (label, _), own in zip(notices, tokens, strict=True)], sorted(every, key=lambda t: (frequency[t], t))
+    known = []
+    for (label, _), own in zip(notices, words, strict=True):
+        rarest = lambda some: sorted({w.lower() for w in some}, key=lambda t: (frequency[t], t))
+        tokens, must = rarest(own), rarest(w for w in own[1:] if w != w.lower() or w.isdigit())
+        need = math.ceil(threshold * len(tokens) - 1e-9)
+        known.append((label, tokens, need, must, SPREAD * len(own), must[:1] or tokens[:len(tokens) - need + 1]))
+    return known
 
 
 def license_scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", phrases: dict[str, str] | None = None,
@@ -92,23 +100,23 @@ def license_scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ph
     ``first_word`` and ``last_word`` (their smallest and largest start, from 0),
     ``base_labels`` and ``labels`` (with those of the notices; distinct, sorted,
     comma-joined), ``score`` (1 with a phrase, else the largest share of a notice
-    that a line contains, 0 below ``threshold``) and ``notices`` (the lines found).
+    that a passage contains, 0 below ``threshold``) and ``notices`` (the passages found).
     A NULL text counts as empty. Repeated rows are scanned each.
     """
     phrases = phrases or PHRASES
     texts = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
-    known, order = _ordered_notices(texts, notices or NOTICES, threshold)
-    firsts = sorted({t for _, own, need in known for t in own[:len(own) - need + 1]})
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike("(?i)" + "|".join(firsts)))
+    known = _known_notices(texts, notices or NOTICES, threshold)
+    firsts = sorted({t for *_, sought in known for t in sought})
+    reach = max(width for *_, width, _ in known) - 1
     starts = _phrase_starts(F.col("text"), phrases)
     rows = stored(texts.select(
         F.monotonically_increasing_id().alias("row"), "doc_id", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"),
         starts.alias("starts"),
-        F.when(F.col("text").rlike("(?i)" + "|".join(firsts)), lines).alias("lines")), "license-rows")
+        _surroundings(F.col("text"), firsts, reach).alias("places")), "license-rows")
 
-    matches = _contained(rows.select("row", F.explode("lines").alias("line")), known, order)
+    matches = _contained(rows.select("row", F.inline("places")), known)
     found = matches.groupBy("row").agg(F.collect_set("label").alias("more"), F.max("share").alias("share"),
-                                       F.collect_set("line").alias("notices"))
+                                       F.collect_set("passage").alias("notices"))
     places = F.flatten("starts")
     base = F.filter(F.array(*[F.when(F.size(F.get("starts", F.lit(i))) > 0, label) for i, label in enumerate(phrases.values())]),
                     lambda label: label.isNotNull())
@@ -122,20 +130,36 @@ def license_scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ph
         F.coalesce("notices", none).alias("notices"))
 
 
-def _contained(lines: DataFrame, known: list[tuple], order: list[str]) -> DataFrame:
-    """Lines with each notice they contain to the threshold, and the share of it."""
-    spark = lines.sparkSession
-    place = {t: i for i, t in enumerate(order)}
-    index = spark.createDataFrame(
-        [(place[t], i, n, label, [place[x] for x in own], need) for n, (label, own, need) in enumerate(known)
-         for i, t in enumerate(own[:len(own) - need + 1])],
-        "token int, at int, notice int, label string, tokens array<int>, need int")
-    # A token is its place in the global order; tokens of no notice can't match and are left out.
-    places = F.transform(_words(_lowered(F.col("line"))), lambda w: F.array_position(F.array(*map(F.lit, order)), w).cast("int") - 1)
-    own = lines.withColumn("own", F.array_sort(F.array_distinct(F.filter(places, lambda p: p >= 0))))
-    return (own.select("row", "line", "own", F.posexplode("own").alias("own_at", "token"))
-            .join(F.broadcast(index), "token")
-            .where("size(own) >= need AND least(size(tokens) - at, size(own) - own_at) >= need")
-            .dropDuplicates(["row", "line", "notice"])
-            .withColumn("common", F.size(F.array_intersect("own", "tokens"))).where("common >= need")
-            .select("row", "line", "label", (F.col("common") / F.size("tokens")).alias("share")))
+def _surroundings(text: Column, tokens: list[str], reach: int) -> Column:
+    """Every place of one of ``tokens``, with up to ``reach`` words on both sides as
+    they are written (``around``, each with what follows it) and its own number there (``at``)."""
+    sought = F.array(*map(F.lit, tokens))
+
+    def places(both: Column) -> Column:
+        hits = F.filter(F.transform(both.words, lambda w, i: F.when(F.array_contains(sought, w), i)), lambda i: i.isNotNull())
+        return F.transform(hits, lambda i: F.struct(
+            F.get(both.words, i).alias("token"), (F.least(i, F.lit(reach)) + 1).alias("at"),
+            F.slice(both.written, F.greatest(i - reach, F.lit(0)) + 1, F.least(i, F.lit(reach)) + 1 + reach).alias("around")))
+
+    written = F.regexp_extract_all(text, F.lit(f"{WORD}[{_OTHER}]*"), F.lit(0))
+    both = F.array(F.struct(_words(_lowered(text)).alias("words"), written.alias("written")))
+    some = f"(?i)(?<![^{_OTHER}])(?:{'|'.join(tokens)})(?![^{_OTHER}])"
+    return F.when(text.rlike(some), F.get(F.transform(both, places), F.lit(0)))
+
+
+def _contained(places: DataFrame, known: list[tuple]) -> DataFrame:
+    """The passage around each place that has most of a notice, if it has enough,
+    with the notice's label and the share of it."""
+    index = places.sparkSession.createDataFrame(
+        [(t, label, tokens, need, must, width) for label, tokens, need, must, width, sought in known for t in sought],
+        "token string, label string, tokens array<string>, need int, must array<string>, width int")
+    enough = "size(array_intersect(tokens, {0})) >= need AND size(array_except(must, {0})) = 0"
+    plain = F.transform("around", lambda w: _lowered(F.regexp_extract(w, WORD, 0)))
+    # Among the windows that hold the place: most tokens first, then the latest start.
+    windows = """transform(sequence(greatest(at - width + 1, 1), at), s -> struct(
+        IF(size(array_except(must, slice(words, s, width))) = 0, size(array_intersect(tokens, slice(words, s, width))), 0) AS common, s AS start))"""
+    shortest = "filter(sequence(1, width), n -> size(array_intersect(tokens, slice(words, best.start, n))) = best.common)[0]"
+    return (places.withColumn("words", plain).join(F.broadcast(index), "token").where(enough.format("words"))
+            .withColumn("best", F.expr(f"array_max({windows})")).where("best.common >= need")
+            .select("row", "label", (F.col("best.common") / F.size("tokens")).alias("share"),
+                    F.regexp_replace(F.array_join(F.expr(f"slice(around, best.start, {shortest})"), ""), f"[{_OTHER}]+$", "").alias("passage")))

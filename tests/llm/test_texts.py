@@ -125,6 +125,23 @@ def test_license_phrases_and_notices(odd_documents, spark):
     assert [found[1007 + i].labels for i in range(4)] == ["mit", "", "apache-2.0", "apache-2.0"]
 
 
+def test_notices_may_be_wrapped_and_differ_in_a_word(spark):
+    """Made-up files with notices as they stand in comments."""
+    cases = {
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided": "bsd",
+        "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee": "isc",
+        " * This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.": "mpl-2.0",
+        "Licensed under the Apache License 2.0": "apache-2.0",
+        "Licensed under the Other License, Version 2.0": "",
+        "Licensed under CC BY-SA 4.0": "cc-by",
+        "This work is licensed under the GNU General Public License, version 3": "gpl,gpl-3.0",
+        "Permission to " + "wait " * 40 + "use, copy, modify, and distribute this software": "",
+    }
+    found = by_id(license_scan(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")))
+    assert [found[i].labels for i in range(len(cases))] == list(cases.values())
+    assert found[0].notices == ["Redistribution and use in source and binary forms, with or without\n# modification, are permitted"]
+
+
 def test_word_model_scores(odd_documents):
     texts = texts_of(odd_documents)
     tokens = {i: [*re.findall(WORD, t.translate(LOWER)), None] for i, t in texts.items()}
