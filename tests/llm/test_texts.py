@@ -105,6 +105,14 @@ def test_close_texts_are_linked_in_a_bucket_of_thousands(spark, monkeypatch):
     assert one_bucket(spark, texts) == {(1234, 321), (1501, 1500)}
 
 
+def test_close_texts_are_linked_if_the_centre_has_another_size(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(10)) for i in range(12)]
+    for i, words in ((0, 40), (2, 100)):
+        texts[i] = " ".join(f"long{i}x{k}" for k in range(words))
+        texts[i + 1] = texts[i] + " more"
+    assert one_bucket(spark, texts) == {(1, 0), (3, 2)}
+
+
 def test_license_phrases_and_notices(odd_documents, spark):
     """Made-up texts with licence phrases in odd spellings."""
     phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
