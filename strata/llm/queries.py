@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import archive, lattice, licenses, mixing, near_dups, neighbours, packing, repetition, shards, training_order
+from strata.llm import archive, lattice, licenses, mixing, near_dups, neighbours, packing, repetition, shards, simhash, training_order
 from strata.llm.shared import stored
 from strata.session import workspace
 
@@ -72,3 +72,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of all sources by weight takes from every document."""
     return mixing.words_taken(*mixing.mix_sources(_documents(spark, tables_dir)))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose fingerprints differ in at most two bits."""
+    return simhash.similar_fingerprints(_documents(spark, tables_dir))
