@@ -51,10 +51,13 @@ TRIP_KEY: list[str] = [
 # Known drifted spellings of contract columns.
 DRIFT_ALIASES: dict[str, str] = {"airport_fee": "Airport_fee"}
 
-# Load stamp (epoch milliseconds) and the file lineage columns added on read.
+# Load stamp (epoch milliseconds) and lineage: the file that brought a row.
 STAMP = "_timestamp"
 LINEAGE_COLUMNS: list[str] = ["_file_path", "_file_modification_time"]
 
+# Stamp of the load that replaced a stored row; NULL for current rows.
+REPLACED = "_replaced_at"
+
 # Columns of the gold trip fact, projected from silver.
 FACT_COLUMNS: list[str] = [
     "VENDORID",

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.contract import STAMP
+from strata.contract import LINEAGE_COLUMNS, REPLACED, STAMP
 from strata.operators.dedup import key_partition_columns
 from strata.util import col_of, null_safe_key_match, quote
 
@@ -119,3 +119,26 @@ def replace_key_groups(target: DataFrame, batch: DataFrame, keys: Iterable[str],
     cond = null_safe_key_match(target, bk, keys, list(bk.columns), null_safe)
     kept = target.join(bk, cond, "left_anti")
     return kept.unionByName(batch.select(*[col_of(batch, c) for c in target.columns]))
+
+
+def supersede_key_groups(target: DataFrame, batch: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """``replace_key_groups`` that can be undone: target rows whose key appears in
+    ``batch`` stay, marked with the batch's stamp in ``_replaced_at``.
+
+    Rows that a file of the batch had brought before are dropped, as the batch
+    holds that file again. Both sides name the file of each row in
+    ``_file_path``; a target without lineage counts as one unknown file.
+    """
+    keys = list(keys)
+    path = LINEAGE_COLUMNS[0]
+    for f in batch.schema.fields:
+        if f.name not in target.columns:
+            target = target.withColumn(f.name, F.lit(None).cast(f.dataType))
+    named = F.coalesce(F.col(path), F.lit(""))
+    by_key = (batch.groupBy(*key_partition_columns(batch, keys))
+              .agg(F.collect_set(named).alias("__strata_files"), F.max(STAMP).alias("__strata_stamp")))
+    by_key = by_key.toDF(*[f"__strata_b{i}" for i in range(len(keys))], "__strata_files", "__strata_stamp")
+    joined = target.join(by_key, null_safe_key_match(target, by_key, keys, by_key.columns[:len(keys)]), "left")
+    again = F.coalesce(F.array_contains("__strata_files", named), F.lit(False))
+    kept = joined.where(~again).withColumn(REPLACED, F.coalesce(REPLACED, "__strata_stamp"))
+    return kept.select(*target.columns).unionByName(batch.select(*target.columns))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import workspace
 from strata.sinks.tables import Lake, now_ms
+from strata.sources.files import attach_listing_lineage
 
 # The landing folder the listing table describes; plans that filter by it take
 # it as an argument with this default.
@@ -41,6 +42,12 @@ def landing_frames(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
             read_table(spark, tables_dir, "landing_trips_drift")]
 
 
+def landing_frames_with_lineage(spark: SparkSession, tables_dir: str) -> list[DataFrame]:
+    """The two landing formats, each row with its file and the file's listed time."""
+    listing = read_table(spark, tables_dir, "landing_files")
+    return [attach_listing_lineage(frame, listing).drop("source_file") for frame in landing_frames(spark, tables_dir)]
+
+
 def fresh_lake(spark: SparkSession, label: str) -> Lake:
     """An empty lake in a fresh folder of the shared work area, with its own
     catalog namespace."""

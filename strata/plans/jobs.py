@@ -21,6 +21,7 @@ from strata.contract import (
     FACT_COLUMNS,
     LANDING_INPUT_NAME,
     LINEAGE_COLUMNS,
+    REPLACED,
     STAMP,
     TRIP_KEY,
     TRIP_SCHEMA,
@@ -29,19 +30,32 @@ from strata.contract import (
 from strata.operators.calendar import date_spine, hourly_calendar
 from strata.operators.clean import blank_to_null, drop_lineage_columns, stamp_load_time, uppercase_columns
 from strata.operators.conform import conform_schema, union_by_name
-from strata.operators.dedup import dedup_latest
-from strata.operators.merge import merge_upsert, replace_key_groups
+from strata.operators.dedup import dedup_latest, key_partition_columns
+from strata.operators.merge import merge_upsert, supersede_key_groups
+from strata.session import checkpoint_root
 from strata.sinks.audit import append_load_audit, read_load_audit
+from strata.sinks.deliveries import LOADED, WITHDRAWN, new_files, record_deliveries, without_withdrawn
 from strata.sinks.tables import Lake, publish_lake_table
-from strata.sources.files import attach_listing_lineage, group_files_by_schema, list_folder, manifest_from_listing
+from strata.sources.files import (
+    attach_listing_lineage,
+    group_files_by_schema,
+    list_folder,
+    manifest_from_listing,
+    with_file_lineage,
+)
 from strata.sources.tables import extract_incremental
+from strata.util import null_safe_key_match
 
 CONTRACT_NAMES = [f.name for f in TRIP_SCHEMA.fields]
 
 
-def conform_landing(frames: Iterable[DataFrame], keep: Sequence[str] = ()) -> DataFrame:
+def conform_landing(frames: Iterable[DataFrame], keep: Sequence[str] | None = None) -> DataFrame:
     """Conform every landed frame (each with its own physical schema) to the
-    trip contract and union them by name; ``keep`` columns follow unchanged."""
+    trip contract and union them by name; ``keep`` columns follow unchanged, by
+    default the lineage if all frames have it."""
+    frames = list(frames)
+    if keep is None:
+        keep = LINEAGE_COLUMNS if all(set(LINEAGE_COLUMNS) <= set(f.columns) for f in frames) else ()
     return union_by_name(conform_schema(f, TRIP_SCHEMA, DRIFT_ALIASES, keep=keep) for f in frames)
 
 
@@ -68,12 +82,17 @@ def build_bronze(lake: Lake, batch: DataFrame, now_ms: int, input_path: str,
     """Load a conformed batch into bronze by replacing key groups, then log it.
 
     Rows of the existing table whose trip key occurs in the batch are replaced
-    by every batch row of that key; raw duplicates are kept. Returns bronze
+    by every batch row of that key; raw duplicates are kept. Bronze keeps the
+    file that brought each row, if the batch has lineage, and the replaced rows
+    out of sight, so that ``withdraw_files`` can undo the load. Returns bronze
     after the load.
     """
-    stamped = stamp_load_time(batch.select(*CONTRACT_NAMES), now_ms)
+    lineage = [F.col(c) if c in batch.columns else F.lit(None).cast(t).alias(c)
+               for c, t in zip(LINEAGE_COLUMNS, ("string", "timestamp_ntz"), strict=True)]
+    stamped = (stamp_load_time(batch.select(*CONTRACT_NAMES, *lineage), now_ms)
+               .withColumn(REPLACED, F.lit(None).cast("long")))
     table = lake.bronze
-    table.create_or_merge(stamped, keys, combine=replace_key_groups, materialize=False)
+    table.create_or_merge(stamped, keys, combine=supersede_key_groups, materialize=False)
     append_load_audit(lake.spark, table.control, input_path, input_name, now_ms)
     return table.read()
 
@@ -152,12 +171,15 @@ def refresh_lakehouse(lake: Lake, landed: Iterable[DataFrame], now_ms: int,
 
     ``landed`` are the landed files, one frame per physical schema; ``land`` is
     the optional step that copies new deliveries first. Silver takes, per
-    key, the row of the latest bronze load (then the latest bronze file).
-    Each layer only reads and rewrites the pickup months of the batch.
+    key, the row of the latest bronze load and in it that of the latest file.
+    Each layer only reads and rewrites the pickup months of the batch. Rows of
+    withdrawn files are left out.
     """
     if land is not None:
         land()
-    batch = conform_landing(list(landed))
+    batch = conform_landing(landed)
+    if set(LINEAGE_COLUMNS) <= set(batch.columns):
+        batch = without_withdrawn(lake, batch)
     # The pickup months of the batch: the only months bronze, silver and the
     # fact can change in, since the trip key contains the pickup time.
     p = lake.bronze.partitioning
@@ -173,24 +195,84 @@ def refresh_lakehouse(lake: Lake, landed: Iterable[DataFrame], now_ms: int,
     else:
         fact = build_fact(lake, silver, now_ms)
     publish_lake(lake)
+    if set(LINEAGE_COLUMNS) <= set(batch.columns):
+        record_deliveries(lake, batch, LOADED, now_ms)
     return fact
 
 
-def landed_frames(spark, folder: str) -> list[DataFrame]:
-    """The files lying directly in a landing folder, one frame per physical
-    schema, each read with its own schema."""
-    groups = group_files_by_schema(spark, list_folder(spark, folder))
-    return [spark.read.schema(schema).parquet(*paths) for paths, schema in groups]
+def landed_frames(lake: Lake, folder: str) -> list[DataFrame]:
+    """The files lying directly in a landing folder that the lake has not loaded
+    yet, with their lineage, one frame per physical schema."""
+    files = list_folder(lake.spark, folder).toDF("path", "size_bytes", "modified_at")
+    fresh = new_files(lake, files.select(*[F.col(c).alias(n) for c, n in zip(("path", "modified_at"), LINEAGE_COLUMNS, strict=True)]))
+    groups = group_files_by_schema(lake.spark, fresh, LINEAGE_COLUMNS[0])
+    return [with_file_lineage(lake.spark.read.schema(schema).parquet(*paths)) for paths, schema in groups]
 
 
 def refresh_from_folder(lake: Lake, folder: str, now_ms: int,
                         land: Callable[[], object] | None = None) -> DataFrame:
-    """The daily refresh over the files of a landing folder: lists the folder
-    (after the optional landing step), groups its files by schema and runs
-    :func:`refresh_lakehouse`."""
+    """The daily refresh over a landing folder: copies new deliveries into it
+    with ``land``, if given, and runs :func:`refresh_lakehouse` on the files that
+    no earlier refresh has loaded. Without any, the fact stays as it is."""
     if land is not None:
         land()
-    return refresh_lakehouse(lake, landed_frames(lake.spark, folder), now_ms)
+    frames = landed_frames(lake, folder)
+    if not frames and lake.fact.exists():
+        return lake.fact.read()
+    return refresh_lakehouse(lake, frames, now_ms)
+
+
+def withdraw_files(lake: Lake, files: DataFrame, now_ms: int, keys: Sequence[str] = TRIP_KEY) -> DataFrame:
+    """Take back landing files: all layers become those of a lake that never
+    loaded them. Returns bronze.
+
+    ``files`` names them in ``_file_path``. Their rows leave bronze, and rows that
+    only they had replaced are current again. Silver loses the trips that
+    nothing else brought and takes the others' values from the remaining files;
+    the fact follows. Only the months that hold rows of the files are rewritten.
+    Later refreshes skip the files. Withdrawing them again changes nothing, and
+    completes a withdrawal that was stopped.
+    """
+    path, month = LINEAGE_COLUMNS[0], lake.bronze.partitioning
+    files = files.where(F.col(path).isNotNull()).select(path).distinct()
+    taken = lake.bronze.read_stored().join(files, path, "left_semi")
+    record_deliveries(lake, files.join(taken.select(*LINEAGE_COLUMNS), path, "left"), WITHDRAWN, now_ms)
+    checkpoint_root(lake.spark)
+    trips = taken.select(*key_partition_columns(taken, keys)).distinct().checkpoint()
+    months = [r[0] for r in trips.select(month.value(trips)).distinct().collect()]
+    if months:
+        rest = _with_latest_current(lake.bronze.read_stored(months).join(files, path, "left_anti"), trips, keys)
+        # Bronze comes last: a withdrawal that stops before it finds the files again.
+        _follow_bronze(lake, rest.where(F.col(REPLACED).isNull()).drop(REPLACED), trips, months, now_ms, keys)
+        lake.bronze.replace_partitions(rest, months)
+    return lake.bronze.read()
+
+
+def _with_latest_current(rows: DataFrame, trips: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Make the rows of each trip's latest remaining load the current ones."""
+    named = trips.toDF(*[f"__strata_t{i}" for i in range(len(keys))])
+    touched = rows.join(named, null_safe_key_match(rows, named, list(keys), named.columns), "left_semi")
+    latest = touched.groupBy(*key_partition_columns(touched, keys)).agg(F.max(STAMP).alias("__strata_latest"), F.lit(True).alias("__strata_touched"))
+    latest = latest.toDF(*[f"__strata_l{i}" for i in range(len(keys))], "__strata_latest", "__strata_touched")
+    joined = rows.join(latest, null_safe_key_match(rows, latest, list(keys), latest.columns[:len(keys)]), "left")
+    current = F.col("__strata_touched") & F.col(STAMP).eqNullSafe(F.col("__strata_latest"))
+    return joined.withColumn(REPLACED, F.when(~F.coalesce(current, F.lit(False)), F.col(REPLACED))).select(*rows.columns)
+
+
+def _follow_bronze(lake: Lake, bronze: DataFrame, trips: DataFrame, months: Sequence[str], now_ms: int, keys: Sequence[str]) -> None:
+    """Bring silver and the fact in line with what ``bronze`` holds of ``trips``."""
+    if not lake.silver.exists():
+        return
+    keys, upper = list(keys), upper_key(list(keys))
+    remaining = bronze.join(trips, null_safe_key_match(bronze, trips, keys), "left_semi")
+    source = stamp_load_time(sanitize_trips(remaining, keys, (STAMP, LINEAGE_COLUMNS[1])), now_ms).checkpoint()
+    gone = trips.join(source, null_safe_key_match(trips, source, keys, upper), "left_anti")
+    silver = lake.silver.read(partitions=months)
+    rest = silver.join(gone, null_safe_key_match(silver, gone, upper, keys), "left_anti")
+    lake.silver.replace_partitions(merge_upsert(rest, source, upper, check_unique=False), months)
+    if lake.fact.exists():
+        fact = project_fact(lake.silver.read(partitions=months))
+        lake.fact.replace_partitions(stamp_load_time(fact, now_ms), months)
 
 
 def incremental_silver_load(lake: Lake, bronze_rows: DataFrame, now_ms: int,

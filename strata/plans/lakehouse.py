@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.contract import LANDING_INPUT_NAME, TRIP_KEY
+from strata.contract import LANDING_INPUT_NAME, LINEAGE_COLUMNS, TRIP_KEY
 from strata.operators import clean, merge
 from strata.plans import jobs
 from strata.plans.inputs import (
     LANDING_FOLDER,
     fresh_lake,
     landing_frames,
+    landing_frames_with_lineage,
     load_instant,
     read_table,
     table_path,
@@ -68,7 +69,18 @@ def refresh_lakehouse(spark: SparkSession, tables_dir: str, now_ms: int | None =
     """The daily refresh from the landed files to the published gold tables,
     starting from an empty lake; returns the gold fact."""
     now = load_instant() if now_ms is None else now_ms
-    return jobs.refresh_lakehouse(fresh_lake(spark, "refresh"), landing_frames(spark, tables_dir), now)
+    return jobs.refresh_lakehouse(fresh_lake(spark, "refresh"), landing_frames_with_lineage(spark, tables_dir), now)
+
+
+def withdraw_landing_files(spark: SparkSession, tables_dir: str, now_ms: int | None = None) -> DataFrame:
+    """Bronze after loading every landing file and then taking back the files of
+    April 2023 and all first re-issues."""
+    now = load_instant() if now_ms is None else now_ms
+    lake = fresh_lake(spark, "withdraw")
+    jobs.refresh_lakehouse(lake, landing_frames_with_lineage(spark, tables_dir), now)
+    listing = read_table(spark, tables_dir, "landing_files")
+    bad = listing.where((F.col("period") == "2023-04") | F.col("file_name").endswith("_r1.parquet"))
+    return jobs.withdraw_files(lake, bad.select(F.col("path").alias(LINEAGE_COLUMNS[0])), now + 1).select(*jobs.CONTRACT_NAMES)
 
 
 def publish_tables(spark: SparkSession, tables_dir: str, now_ms: int | None = None) -> DataFrame:

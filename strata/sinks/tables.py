@@ -20,9 +20,12 @@ With daily deliveries a load then costs the size of the months it touches, not
 the size of the table. An unpartitioned table is rewritten whole
 (``ALTER TABLE ... SET LOCATION``).
 
-With a persistent metastore the pointers survive the application; with
-Spark's in-memory catalog they live as long as the session. Old versions are
-not deleted here: clean them up with the storage's retention tooling.
+**Reopening.** A table whose catalog entry is missing is found by its folder. A
+``v...`` folder holds a complete version, a ``p...`` folder only the partitions
+that one load rewrote; the newest finished folder of each partition is current.
+
+Versions that other applications wrote are not deleted here: clean them up with
+the storage's retention tooling.
 """
 
 from __future__ import annotations
@@ -32,13 +35,20 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strata.contract import LINEAGE_COLUMNS, REPLACED
 from strata.operators.merge import merge_upsert
 from strata.session import checkpoint_root
-from strata.util import col_of
+from strata.sources.files import with_file_lineage
+from strata.util import col_of, file_system
+
+# Version folders that this application wrote, the only ones it may remove.
+_WRITTEN_HERE: set[str] = set()
+_BEHIND = "strata.table"  # property of a published table: the lake table behind it
 
 
 def now_ms() -> int:
@@ -97,6 +107,16 @@ def register_table(spark: SparkSession, identifier: str, location: str, fmt: str
     spark.sql(f"ALTER TABLE {_ident(fresh)} RENAME TO {_ident(identifier)}")
 
 
+def _create_partitioned(spark: SparkSession, identifier: str, schema: StructType, fmt: str, column: str,
+                        location: str, parts: Mapping[str, str], properties: str = "") -> None:
+    """Create a catalog table whose partitions (``parts``) each have their own location."""
+    spark.sql(f"CREATE TABLE {_ident(identifier)} ({_columns_ddl(schema)}) USING {fmt} "
+              f"PARTITIONED BY (`{column}`) LOCATION {_sql_str(location)}{properties}")
+    if parts:
+        spark.sql(f"ALTER TABLE {_ident(identifier)} ADD IF NOT EXISTS " + " ".join(
+            f"PARTITION (`{column}` = {_sql_str(v)}) LOCATION {_sql_str(path)}" for v, path in parts.items()))
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """A partition column derived from each row by ``value``; the value must be
@@ -131,9 +151,38 @@ class LakeTable:
     options: Mapping[str, str] = field(default_factory=dict)
     database_root: str | None = None
     partitioning: Partitioning | None = None
+    published: str | None = None
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.identifier)
+        """Whether the table is in the catalog, or its folder holds a finished version to open."""
+        return self.spark.catalog.tableExists(self.identifier) or self._reopen()
+
+    def _reopen(self) -> bool:
+        """Enter the files that are current in the table's folder into the catalog."""
+        files, root = file_system(self.root)
+        names = [f.base_name for f in files.get_file_info(pafs.FileSelector(root, allow_not_found=True))
+                 if f.type == pafs.FileType.Directory]
+        done = sorted((n for n in names if n[:1] in "vp" and files.get_file_info(f"{root}/{n}/_SUCCESS").type == pafs.FileType.File),
+                      key=lambda n: n[1:], reverse=True)
+        whole = next((i for i, n in enumerate(done) if n.startswith("v")), None)
+        if whole is None:
+            return False
+        parts: dict[str, str] = {}
+        if self.partitioning is not None:
+            marker = f"{self.partitioning.column}="
+            for name in done[:whole + 1]:
+                for f in files.get_file_info(pafs.FileSelector(f"{root}/{name}")):
+                    if f.base_name.startswith(marker):
+                        parts.setdefault(f.base_name.removeprefix(marker), f"{self.root}/{name}/{f.base_name}")
+        self._ensure_db()
+        location = f"{self.root}/{done[whole]}"
+        if parts:
+            column = self.partitioning.column
+            schema = self.spark.read.format(self.fmt).load(next(iter(parts.values()))).schema
+            _create_partitioned(self.spark, self.identifier, schema.add(column, "string"), self.fmt, column, location, parts)
+        else:
+            register_table(self.spark, self.identifier, location, self.fmt)
+        return True
 
     def location(self) -> str | None:
         return table_location(self.spark, self.identifier)
@@ -146,23 +195,43 @@ class LakeTable:
 
     def read(self, lineage: bool = False, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows (without the partition column). With ``lineage``
-        each row carries the path and modification time of its data file.
+        each row carries the path and modification time of the file that brought
+        it: the stored ones if the table has them, else those of its data file.
         ``partitions`` limits a partitioned table to those partition values;
         the filter is on the partition column, so only their files are
         listed and read."""
+        scan = self._scan(partitions)
+        if REPLACED in scan.columns:
+            scan = scan.where(F.col(REPLACED).isNull())
+        hidden = {self.partitioning.column if self.partitioning else None, REPLACED, *LINEAGE_COLUMNS}
+        cols = [c for c in scan.columns if c not in hidden]
+        if not lineage:
+            return scan.select(*[col_of(scan, c) for c in cols])
+        if not set(LINEAGE_COLUMNS) <= set(scan.columns):
+            scan = with_file_lineage(scan)
+        return scan.select(*[col_of(scan, c) for c in [*cols, *LINEAGE_COLUMNS]])
+
+    def _scan(self, partitions: Iterable[str] | None = None) -> DataFrame:
         if not self.exists():
             raise LookupError(f"table {self.identifier} does not exist")
-        if self._is_partitioned():
-            scan = self.spark.table(self.identifier)
-            if partitions is not None:
-                scan = scan.where(F.col(self.partitioning.column).isin(list(partitions)))
-        else:
-            scan = self.spark.read.format(self.fmt).options(**dict(self.options)).load(self.location())
-        cols = [c for c in scan.columns if self.partitioning is None or c != self.partitioning.column]
-        if lineage:
-            from strata.sources.files import with_file_lineage
-            return with_file_lineage(scan).drop(*[c for c in scan.columns if c not in cols])
-        return scan.select(*[col_of(scan, c) for c in cols])
+        if not self._is_partitioned():
+            return self.spark.read.format(self.fmt).options(**dict(self.options)).load(self.location())
+        scan = self.spark.table(self.identifier)
+        return scan if partitions is None else scan.where(F.col(self.partitioning.column).isin(list(partitions)))
+
+    def read_stored(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """All stored rows and columns, replaced rows and lineage included."""
+        scan = self._scan(partitions)
+        return scan.drop(self.partitioning.column) if self.partitioning else scan
+
+    def partition_locations(self) -> dict[str, str]:
+        """The folder of every partition."""
+        found, column, ident = {}, self.partitioning.column, _ident(self.identifier)
+        for row in self.spark.sql(f"SHOW PARTITIONS {ident}").collect():
+            value = row[0].split("=", 1)[1]
+            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {ident} PARTITION (`{column}` = {_sql_str(value)})").collect()
+            found[value] = next(r[1] for r in described if r[0] == "Location")
+        return found
 
     def attach(self, location: str) -> LakeTable:
         """Make an existing (unpartitioned) location the current version,
@@ -176,8 +245,10 @@ class LakeTable:
         db = self.identifier.rsplit(".", 1)[0]
         ensure_database(self.spark, db, f"{self.database_root}/{db}.db" if self.database_root else None)
 
-    def new_version_path(self) -> str:
-        return f"{self.root}/v{now_ms():013d}-{uuid.uuid4().hex[:8]}"
+    def new_version_path(self, whole: bool = True) -> str:
+        path = f"{self.root}/{'v' if whole else 'p'}{now_ms():013d}-{uuid.uuid4().hex[:8]}"
+        _WRITTEN_HERE.add(path)
+        return path
 
     def _writer(self, df: DataFrame):
         return df.write.format(self.fmt).options(**dict(self.options)).mode("errorifexists")
@@ -209,12 +280,21 @@ class LakeTable:
             rows = self._write_partitioned(df, path)
             register_table(self.spark, self.identifier, path, self.fmt, True, p.column, rows.schema)
         else:
-            old_schema = self.read().schema if self.exists() else None
+            old_schema = self.read_stored().schema if self.exists() else None
             self._writer(df).save(path)
             register_table(self.spark, self.identifier, path, self.fmt,
                            old_schema is None or old_schema != df.schema)
+        self._republish()
         return path
 
+    def _republish(self) -> None:
+        """Point the table's published name, if this table stands behind it, at the current files."""
+        name = self.published
+        if name and name.lower() != self.identifier.lower() and self.spark.catalog.tableExists(name):
+            rows = self.spark.sql(f"SHOW TBLPROPERTIES {_ident(name)}").collect()
+            if (_BEHIND, self.identifier) in {(r[0], r[1]) for r in rows}:
+                publish_lake_table(self.spark, name, self, self.database_root)
+
     def create_or_merge(self, df: DataFrame | None, keys: Iterable[str],
                         combine: Callable[..., DataFrame] | None = None, materialize: bool = True,
                         **combine_args) -> str | None:
@@ -241,11 +321,12 @@ class LakeTable:
             df = df.checkpoint(eager=True)
         if self._is_partitioned():
             return self._merge_partitions(df, keys, combine, combine_args)
-        return self.overwrite(combine(self.read(), df, keys, **combine_args))
+        return self.overwrite(combine(self.read_stored(), df, keys, **combine_args))
 
-    def replace_partitions(self, df: DataFrame) -> str:
-        """Replace whole partitions: every partition ``df`` has rows for is
-        rewritten with exactly those rows, every other partition is kept.
+    def replace_partitions(self, df: DataFrame, partitions: Iterable[str] = ()) -> str:
+        """Replace whole partitions: every partition ``df`` has rows for, and
+        every one of ``partitions``, is rewritten with exactly those rows of
+        ``df``, even if there are none. All others are kept.
 
         For a table derived partition by partition from another (the fact from
         silver), this rebuilds only the months that changed.
@@ -254,11 +335,14 @@ class LakeTable:
             return self.overwrite(df)
         p = self.partitioning
         ident = _ident(self.identifier)
-        touched = sorted(r[0] for r in df.select(p.value(df).alias("v")).distinct().collect())
+        filled = {r[0] for r in df.select(p.value(df).alias("v")).distinct().collect()}
         existing = {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {ident}").collect()}
-        path = self.new_version_path()
+        path = self.new_version_path(whole=False)
         self._write_partitioned(df, path)
-        self._repoint(path, touched, existing)
+        emptied = existing & set(partitions) - filled
+        for value in sorted(emptied):
+            self._writer(self.spark.createDataFrame([], df.schema)).save(f"{path}/{p.column}={value}")
+        self._repoint(path, sorted(filled | emptied), existing)
         return path
 
     def _repoint(self, path: str, touched: list[str], existing: set[str]) -> None:
@@ -281,6 +365,7 @@ class LakeTable:
             self.spark.sql(f"ALTER TABLE {ident} ADD IF NOT EXISTS "
                            + " ".join(f"{spec(v)} LOCATION {loc(v)}" for v in added))
         self.spark.catalog.refreshTable(self.identifier)
+        self._republish()
 
     def _merge_partitions(self, df: DataFrame, keys: list[str], combine: Callable[..., DataFrame],
                           combine_args: Mapping) -> str:
@@ -290,12 +375,11 @@ class LakeTable:
         # needed on the driver to prune the read and repoint the catalog.
         touched = sorted(r[0] for r in df.select(p.value(df).alias("v")).distinct().collect())
         existing = {r[0].split("=", 1)[1] for r in self.spark.sql(f"SHOW PARTITIONS {ident}").collect()}
-        current = self.spark.table(self.identifier).where(F.col(p.column).isin(touched))
-        target = current.select(*[c for c in current.columns if c != p.column])
+        target = self.read_stored(touched)
         merged = combine(target, df, keys, **combine_args)
         if [(f.name, f.dataType) for f in merged.schema.fields] != [(f.name, f.dataType) for f in target.schema.fields]:
-            return self.overwrite(combine(self.read(), df, keys, **combine_args))
-        path = self.new_version_path()
+            return self.overwrite(combine(self.read_stored(), df, keys, **combine_args))
+        path = self.new_version_path(whole=False)
         self._write_partitioned(merged, path)
         self._repoint(path, touched, existing)
         return path
@@ -317,13 +401,14 @@ class Lake:
     fmt: str = "parquet"
 
     def table(self, layer: str, folder: str, name: str, catalog_name: str | None = None,
-              partitioning: Partitioning | None = None) -> LakeTable:
+              partitioning: Partitioning | None = None, published: str | None = None) -> LakeTable:
         if layer not in ("landing", "bronze", "silver", "gold"):
             raise ValueError(f"unknown layer {layer!r}")
         base = f"{self.root.rstrip('/')}/{layer}/{folder}"
         return LakeTable(self.spark, f"{self.namespace}{layer}.{catalog_name or folder}",
                          f"{base}/{name}", f"{base}/_control_table", self.fmt,
-                         database_root=f"{self.root.rstrip('/')}/_catalog", partitioning=partitioning)
+                         database_root=f"{self.root.rstrip('/')}/_catalog", partitioning=partitioning,
+                         published=published)
 
     @property
     def landing(self) -> str:
@@ -332,21 +417,21 @@ class Lake:
     @property
     def bronze(self) -> LakeTable:
         return self.table("bronze", "yellow_taxi", "bronze_yellow_taxi", "yellow_taxi",
-                          by_month("tpep_pickup_datetime"))
+                          by_month("tpep_pickup_datetime"), "bronze.yellow_taxi")
 
     @property
     def silver(self) -> LakeTable:
         return self.table("silver", "yellow_taxi", "silver_yellow_taxi", "yellow_taxi",
-                          by_month("TPEP_PICKUP_DATETIME"))
+                          by_month("TPEP_PICKUP_DATETIME"), "silver.yellow_taxi")
 
     @property
     def fact(self) -> LakeTable:
         return self.table("gold", "f_yellow_taxi", "f_yellow_taxi",
-                          partitioning=by_month("TPEP_PICKUP_DATETIME"))
+                          partitioning=by_month("TPEP_PICKUP_DATETIME"), published="gold.f_yellow_taxi")
 
     @property
     def calendar(self) -> LakeTable:
-        return self.table("gold", "d_calendar", "d_calendar")
+        return self.table("gold", "d_calendar", "d_calendar", published="gold.d_calendar")
 
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, str], fmt: str = "parquet",
@@ -371,28 +456,18 @@ def publish_lake_table(spark: SparkSession, name: str, table: LakeTable,
                        database_root: str | None = None) -> tuple[str, str, str]:
     """Publish a lake table under ``schema.table`` with the same files: an
     unpartitioned table over its location, a partitioned one with each
-    partition at its own location. A lake table that already has this name is
-    left as it is."""
+    partition at its own location. Later loads of the lake table show under the
+    name at once. A lake table that already has this name is left as it is."""
     schema, short = name.split(".", 1)
     if table.identifier.lower() == name.lower():
         return schema, short, table.location()
     ensure_database(spark, schema, f"{database_root}/{schema}.db" if database_root else None)
     spark.sql(f"DROP TABLE IF EXISTS {_ident(name)}")
     location = table.location()
+    behind = f" TBLPROPERTIES ({_sql_str(_BEHIND)} = {_sql_str(table.identifier)})"
     if table._is_partitioned():
-        col = table.partitioning.column
-        columns = spark.table(table.identifier).schema
-        spark.sql(f"CREATE TABLE {_ident(name)} ({_columns_ddl(columns)}) USING {table.fmt} "
-                  f"PARTITIONED BY (`{col}`) LOCATION {_sql_str(location)}")
-        specs = []
-        for r in spark.sql(f"SHOW PARTITIONS {_ident(table.identifier)}").collect():
-            v = r[0].split("=", 1)[1]
-            spec = f"PARTITION (`{col}` = {_sql_str(v)})"
-            loc = [x[1] for x in spark.sql(f"DESCRIBE TABLE EXTENDED {_ident(table.identifier)} {spec}").collect()
-                   if x[0] == "Location"][0]
-            specs.append(f"{spec} LOCATION {_sql_str(loc)}")
-        if specs:
-            spark.sql(f"ALTER TABLE {_ident(name)} ADD IF NOT EXISTS " + " ".join(specs))
+        _create_partitioned(spark, name, spark.table(table.identifier).schema, table.fmt, table.partitioning.column,
+                            location, table.partition_locations(), behind)
     else:
-        spark.sql(f"CREATE TABLE {_ident(name)} USING {table.fmt} LOCATION {_sql_str(location)}")
+        spark.sql(f"CREATE TABLE {_ident(name)} USING {table.fmt} LOCATION {_sql_str(location)}{behind}")
     return schema, short, location

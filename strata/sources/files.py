@@ -60,14 +60,14 @@ def with_file_lineage(df: DataFrame) -> DataFrame:
 def attach_listing_lineage(rows: DataFrame, listing: DataFrame, file_column: str = "source_file",
                            path: str = "path", modified: str = "modified_at") -> DataFrame:
     """Lineage for rows that already name their source file: ``_file_path`` is
-    the file and ``_file_modification_time`` the listing's time for it (NULL
-    when the file is not listed).
+    the file and ``_file_modification_time`` the listing's earliest time for it
+    (NULL when the file is not listed).
 
     The listing has one row per file. The planner broadcasts it when its
     measured size allows; otherwise the rows shuffle by file and adaptive
     execution splits a file that holds a large share of the rows.
     """
-    lst = listing.select(F.col(quote(path)).alias("__lp"), F.col(quote(modified)).alias("__lm"))
+    lst = listing.groupBy(F.col(quote(path)).alias("__lp")).agg(F.min(quote(modified)).alias("__lm"))
     joined = rows.join(lst, col_of(rows, file_column) == F.col("__lp"), "left")
     return joined.select(*[col_of(rows, c) for c in rows.columns],
                          col_of(rows, file_column).alias(LINEAGE_COLUMNS[0]),
