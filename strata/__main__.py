@@ -1,12 +1,14 @@
 """Command line for the lake's jobs and the three business questions.
 
-    spark-submit -m strata refresh --landing <folder> --lake <root>
+    spark-submit -m strata refresh --landing <folder> --lake <root> [--fetch <address> --year 2023 --months 1 2 3]
     spark-submit -m strata backfill --tables <dir> --lake <root>
     spark-submit -m strata incremental --tables <dir> --lake <root>
     spark-submit -m strata questions --tables <dir>
 
 ``--tables`` is a folder with one Parquet table per input (see
-``strata.plans.inputs``); ``--lake`` is where the lake's tables are written.
+``strata.plans.inputs``); ``--lake`` is where the lake's tables are written, and
+found again by the next call. ``--fetch`` is a pattern of addresses, such as
+``https://host/trips_{year}-{month:02d}.parquet``, that are landed first.
 The session comes from ``spark-submit`` (or a local one when run with
 ``python -m strata``).
 """
@@ -20,6 +22,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 from strata.plans import analytics, inputs, jobs
+from strata.session import workspace
+from strata.sinks.landing import land_by_address
 from strata.sinks.tables import Lake, now_ms
 
 
@@ -29,6 +33,9 @@ def main(argv: list[str] | None = None) -> int:
     refresh = sub.add_parser("refresh", help="land-to-gold refresh over a landing folder")
     refresh.add_argument("--landing", required=True)
     refresh.add_argument("--lake", required=True)
+    refresh.add_argument("--fetch")
+    refresh.add_argument("--year", type=int)
+    refresh.add_argument("--months", type=int, nargs="+", default=list(range(1, 13)))
     for name, text in (("backfill", "load the landing periods one at a time"),
                        ("incremental", "load bronze rows newer than silver's last load")):
         p = sub.add_parser(name, help=text)
@@ -49,7 +56,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     lake = Lake(spark, args.lake, namespace=args.namespace or f"s{uuid.uuid4().hex[:8]}_")
     if args.command == "refresh":
-        out = jobs.refresh_from_folder(lake, args.landing, now)
+        def land() -> None:
+            status = land_by_address(spark, args.fetch, args.landing, args.year, args.months, workspace(spark, "landed"))
+            status.orderBy("period").show(truncate=False)
+
+        if args.fetch and args.year is None:
+            parser.error("--fetch needs --year")
+        out = jobs.refresh_from_folder(lake, args.landing, now, land if args.fetch else None)
     elif args.command == "backfill":
         out = jobs.monthly_backfill(lake, inputs.read_table(spark, args.tables, "landing_files"),
                                     inputs.landing_frames(spark, args.tables), inputs.LANDING_FOLDER, now)

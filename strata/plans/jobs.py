@@ -27,6 +27,7 @@ from strata.contract import (
     TRIP_SCHEMA,
     upper_key,
 )
+from strata.functions.time import time_bucket
 from strata.operators.calendar import date_spine, hourly_calendar
 from strata.operators.clean import blank_to_null, drop_lineage_columns, stamp_load_time, uppercase_columns
 from strata.operators.conform import conform_schema, union_by_name
@@ -248,6 +249,17 @@ def withdraw_files(lake: Lake, files: DataFrame, now_ms: int, keys: Sequence[str
     return lake.bronze.read()
 
 
+def compact_bronze(lake: Lake, target_bytes: int = 256 << 20) -> DataFrame:
+    """Pack bronze's data files into fewer larger ones and report, per pickup
+    month, its stored ``rows``, the files they first came in (``files_before``)
+    and the data files that hold them now (``files_after``)."""
+    lake.bronze.compact(target_bytes)
+    rows = lake.bronze.with_data_files()
+    return rows.groupBy(time_bucket("tpep_pickup_datetime", "month").alias("pickup_month")).agg(
+        F.count("*").alias("rows"), F.count_distinct(LINEAGE_COLUMNS[0]).alias("files_before"),
+        F.count_distinct("data_file").alias("files_after"))
+
+
 def _with_latest_current(rows: DataFrame, trips: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Make the rows of each trip's latest remaining load the current ones."""
     named = trips.toDF(*[f"__strata_t{i}" for i in range(len(keys))])

@@ -30,13 +30,14 @@ the storage's retention tooling.
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 import pyarrow.fs as pafs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -117,6 +118,12 @@ def _create_partitioned(spark: SparkSession, identifier: str, schema: StructType
             f"PARTITION (`{column}` = {_sql_str(v)}) LOCATION {_sql_str(path)}" for v, path in parts.items()))
 
 
+def _content(rows: DataFrame, by: str, columns: list[str]) -> dict[str, tuple]:
+    """Number and hash sum of the rows per value of ``by``, whatever their order."""
+    each = F.xxhash64(*[col_of(rows, c) for c in columns]).cast("decimal(20,0)")
+    return {r[0]: (r[1], r[2]) for r in rows.groupBy(by).agg(F.count("*"), F.sum(each)).collect()}
+
+
 @dataclass(frozen=True)
 class Partitioning:
     """A partition column derived from each row by ``value``; the value must be
@@ -367,6 +374,64 @@ class LakeTable:
         self.spark.catalog.refreshTable(self.identifier)
         self._republish()
 
+    def with_data_files(self) -> DataFrame:
+        """All stored rows, replaced ones too, each with its lineage and the
+        ``data_file`` that holds it now."""
+        scan = self._scan()
+        if not set(LINEAGE_COLUMNS) <= set(scan.columns):
+            scan = with_file_lineage(scan)
+        rows = scan.withColumn("data_file", F.col("_metadata.file_path")).withColumn("data_bytes", F.col("_metadata.file_size"))
+        return rows.drop(self.partitioning.column) if self.partitioning else rows
+
+    def compact(self, target_bytes: int = 256 << 20) -> None:
+        """Rewrite partitions that have more data files than their size asks for.
+
+        The rows stay the same, and so does the file that each first came in, as
+        their lineage is stored with them. The new files are checked against
+        the old ones before they become current, so a failed run leaves the table
+        as it was. Replaced files are removed if this application wrote them;
+        others are left to the storage's retention tooling.
+        """
+        p = self.partitioning
+        rows = self.with_data_files()
+        rows = rows.withColumn(p.column, p.value(rows))
+        held = rows.groupBy(p.column, "data_file", "data_bytes").agg(F.count("*").alias("n"))
+        share = F.col("data_bytes") * F.col("n") / F.sum("n").over(Window.partitionBy("data_file"))
+        sizes = held.withColumn("share", share).groupBy(p.column).agg(F.count("*").alias("files"), F.sum("share").alias("bytes")).collect()
+        laid_out = self._is_partitioned()
+        wanted = {r[p.column]: min(r.files, max(1, math.ceil(r.bytes / target_bytes))) for r in sizes}
+        wanted = {r[p.column]: wanted[r[p.column]] for r in sizes if not laid_out or wanted[r[p.column]] < r.files}
+        if not wanted:
+            return
+        # Every new file is one task's: partition values are few, and each has a range of tasks.
+        starts, tasks = [], 0
+        for value, files in sorted(wanted.items()):
+            starts.append((value, tasks, files))
+            tasks += files
+        plan = self.spark.createDataFrame(starts, f"`{p.column}` string, first_task int, files int")
+        old = rows.where(F.col(p.column).isin(list(wanted))).drop("data_file", "data_bytes")
+        columns = [c for c in old.columns if c != p.column]
+        task = F.col("first_task") + F.pmod(F.xxhash64(*[col_of(old, c) for c in columns]), F.col("files")).cast("int")
+        path = self.new_version_path(whole=len(wanted) == len(sizes))
+        (self._writer(old.join(F.broadcast(plan), p.column).withColumn("task", task).repartitionById(tasks, "task").select(*columns, p.column))
+         .partitionBy(p.column).save(path))
+        written = self.spark.read.schema(old.select(*columns, p.column).schema).format(self.fmt).load(path)
+        if _content(old, p.column, columns) != _content(written, p.column, columns):
+            files, folder = file_system(path)
+            files.delete_dir(folder)
+            raise RuntimeError(f"compacting {self.identifier} changed its rows; the table is left as it was")
+        if laid_out:
+            replaced = [place for value, place in self.partition_locations().items() if value in wanted]
+            self._repoint(path, sorted(wanted), set(wanted))
+        else:
+            replaced = [self.location()]
+            register_table(self.spark, self.identifier, path, self.fmt, True, p.column, written.schema)
+            self._republish()
+        for place in replaced:
+            files, folder = file_system(place)
+            if any(folder == own or folder.startswith(f"{own}/") for own in (file_system(w)[1] for w in _WRITTEN_HERE)):
+                files.delete_dir(folder)
+
     def _merge_partitions(self, df: DataFrame, keys: list[str], combine: Callable[..., DataFrame],
                           combine_args: Mapping) -> str:
         p = self.partitioning

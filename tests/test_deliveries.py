@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import glob
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.contract import LINEAGE_COLUMNS, STAMP
 from strata.plans import jobs, lakehouse
+from strata.sinks import tables
 from strata.sinks.tables import Lake
 from strata.sources.files import attach_listing_lineage
 from tests import trips
@@ -90,3 +93,28 @@ def test_backfill_goes_on_in_another_application(spark, tmp_dir):
     assert_same_rows(resumed.drop(STAMP).collect(), whole.drop(STAMP).collect())
     third = jobs.monthly_backfill(_lake(spark, f"{tmp_dir}/a"), listing, frames, folder, 3000)
     assert third.count() == whole.count()
+
+
+def test_compaction_keeps_rows_and_their_first_files(spark, tmp_dir):
+    lake = _lake(spark, tmp_dir)
+    jobs.refresh_lakehouse(lake, _landed(spark, lambda p: p != trips.JAN_LATE), 1000)
+    rows = lake.bronze.read_stored()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps the rows of a month in several files
+    spread = lake.bronze.overwrite(rows.repartition(5))
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    jobs.refresh_lakehouse(lake, _landed(spark, lambda p: p == trips.JAN_LATE), 2000)
+    before = [sorted(map(repr, lake.bronze.read_stored().collect())), _layers(lake)]
+    with pytest.raises(RuntimeError), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tables, "_content", lambda *_: object())
+        lake.bronze.compact()
+    assert sorted(map(repr, lake.bronze.read_stored().collect())) == before[0]
+    report = jobs.compact_bronze(lake).collect()
+    assert [sorted(map(repr, lake.bronze.read_stored().collect())), _layers(lake)] == before
+    assert {r.files_after for r in report} == {1}
+    assert not [f for month in glob.glob(f"{spread}/pickup_month=2023-0[23]") for f in glob.glob(f"{month}/*.parquet")][1:]
+    places = lake.bronze.partition_locations()
+    lake.bronze.compact()
+    assert lake.bronze.partition_locations() == places
+    jobs.withdraw_files(lake, _named(spark, trips.JAN_LATE), 3000)
+    assert lake.bronze.read().count() == len(trips.ROWS1) + 2
+    assert _layers(_lake(spark, tmp_dir)) == _layers(lake)

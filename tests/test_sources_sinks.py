@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from strata.sinks.audit import append_load_audit, last_load_per_input, load_time_agreement, read_load_audit
-from strata.sinks.landing import land_period_files
+from strata.sinks.landing import land_by_address, land_period_files
 from strata.sinks.tables import Lake, by_month, publish_lake_table, publish_tables
 from strata.sources.files import list_folder, manifest_from_listing, with_file_lineage
 from strata.sources.tables import TableNotFoundError, extract_full, extract_incremental
@@ -150,3 +152,35 @@ def test_publishing_a_table_under_its_own_name_keeps_it(spark, tmp_dir):
     assert table.read().count() == 3
     publish_lake_table(spark, "t_own_published.numbers", table, tmp_dir)
     assert spark.table("t_own_published.numbers").count() == table.read().count() == 3
+
+
+def test_landing_by_address_copies_what_is_there(spark, tmp_dir):
+    """Made-up source files: two months with rows, one that is no Parquet file, and one missing."""
+    source, landing = os.path.join(tmp_dir, "source"), os.path.join(tmp_dir, "landing")
+    os.makedirs(source)
+
+    def put(month, rows):
+        pq.write_table(pa.table({"n": list(range(rows))}), f"{source}/trips_2023-{month:02d}.parquet")
+
+    put(1, 3)
+    put(2, 5)
+    put(4, 9)
+    with open(f"{source}/trips_2023-05.parquet", "w") as fh:
+        fh.write("<html>not found</html>")
+    runs = iter(range(9))
+
+    def land():
+        found = land_by_address(spark, source + "/trips_{year}-{month:02d}.parquet", landing, 2023, [1, 2, 3, 5], f"{tmp_dir}/status{next(runs)}")
+        return {r.period: (r.file_name, r.status, r.rows) for r in found.collect()}
+
+    expected = {"2023-01": ("trips_2023-01.parquet", "landed", 3), "2023-02": ("trips_2023-02.parquet", "landed", 5),
+                "2023-03": ("trips_2023-03.parquet", "failed", None), "2023-05": ("trips_2023-05.parquet", "failed", None)}
+    assert land() == expected
+    assert sorted(os.listdir(landing)) == ["trips_2023-01.parquet", "trips_2023-02.parquet"]
+    first = {name: os.stat(f"{landing}/{name}") for name in os.listdir(landing)}
+    put(2, 6)
+    assert land() == expected | {"2023-02": ("trips_2023-02.parquet", "landed", 6)}
+    again = {name: os.stat(f"{landing}/{name}") for name in os.listdir(landing)}
+    assert first["trips_2023-01.parquet"].st_mtime_ns == again["trips_2023-01.parquet"].st_mtime_ns
+    for name in again:
+        assert open(f"{landing}/{name}", "rb").read() == open(f"{source}/{name}", "rb").read()
