@@ -28,10 +28,12 @@ from strata.contract import (
     upper_key,
 )
 from strata.functions.time import time_bucket
+from strata.operators.approx import file_sketches, repeats_of_earlier_files
 from strata.operators.calendar import date_spine, hourly_calendar
 from strata.operators.clean import blank_to_null, drop_lineage_columns, stamp_load_time, uppercase_columns
 from strata.operators.conform import conform_schema, union_by_name
 from strata.operators.dedup import dedup_latest, key_partition_columns
+from strata.operators.history import add_versions, row_versions
 from strata.operators.merge import merge_upsert, supersede_key_groups
 from strata.session import checkpoint_root
 from strata.sinks.audit import append_load_audit, read_load_audit
@@ -249,6 +251,34 @@ def withdraw_files(lake: Lake, files: DataFrame, now_ms: int, keys: Sequence[str
     return lake.bronze.read()
 
 
+def record_history(lake: Lake, landed: Iterable[DataFrame], keys: Sequence[str] = TRIP_KEY) -> DataFrame:
+    """Add the versions of trips that ``landed`` frames (with lineage) bring to
+    silver's history, each valid from its file's modification time.
+
+    Only the months and trips of the delivery are rewritten. Returns the history;
+    :func:`~strata.operators.history.versions_as_of` looks trips up in it.
+    """
+    arrived = LINEAGE_COLUMNS[1]
+    rows = blank_to_null(conform_landing(landed).drop(LINEAGE_COLUMNS[0]))
+    rows = rows.toDF(*[c if c == arrived else c.upper() for c in rows.columns])
+    upper = upper_key(list(keys))
+    lake.history.create_or_merge(row_versions(rows, upper, arrived), upper, combine=add_versions)
+    return lake.history.read()
+
+
+def summarize_deliveries(lake: Lake, landed: Iterable[DataFrame], keys: Sequence[str] = TRIP_KEY) -> DataFrame:
+    """Store a sketch of the trips of each file of ``landed`` (with lineage) that has
+    none yet, and estimate from the sketches how much of each file earlier files had brought."""
+    file, delivered = LINEAGE_COLUMNS
+    rows = conform_landing(landed)
+    rows = rows.where(F.col(delivered).isNotNull())
+    table = lake.file_summaries
+    if table.exists():
+        rows = rows.join(table.read_stored().select(file), file, "left_anti")
+    table.create_or_merge(file_sketches(rows, keys, file, delivered), [file])
+    return repeats_of_earlier_files(table.read_stored(), delivered, "trips_est", "resent_est")
+
+
 def compact_bronze(lake: Lake, target_bytes: int = 256 << 20) -> DataFrame:
     """Pack bronze's data files into fewer larger ones and report, per pickup
     month, its stored ``rows``, the files they first came in (``files_before``)

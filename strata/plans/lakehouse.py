@@ -83,6 +83,17 @@ def withdraw_landing_files(spark: SparkSession, tables_dir: str, now_ms: int | N
     return jobs.withdraw_files(lake, bad.select(F.col("path").alias(LINEAGE_COLUMNS[0])), now + 1).select(*jobs.CONTRACT_NAMES)
 
 
+def silver_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each trip, with the time in which silver showed it."""
+    return jobs.record_history(fresh_lake(spark, "history"), landing_frames_with_lineage(spark, tables_dir))
+
+
+def resent_trips_between_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated trips of each listed file, and how many of them earlier files had brought."""
+    found = jobs.summarize_deliveries(fresh_lake(spark, "summaries"), landing_frames_with_lineage(spark, tables_dir))
+    return found.toDF("source_file", "delivered_at", "trips_est", "resent_est")
+
+
 def publish_tables(spark: SparkSession, tables_dir: str, now_ms: int | None = None) -> DataFrame:
     """Register bronze, silver, the gold fact and the calendar by name over
     their locations."""

@@ -484,6 +484,17 @@ class Lake:
         return self.table("bronze", "yellow_taxi", "bronze_yellow_taxi", "yellow_taxi",
                           by_month("tpep_pickup_datetime"), "bronze.yellow_taxi")
 
+    @property
+    def history(self) -> LakeTable:
+        """Every version of silver's trips."""
+        return self.table("silver", "yellow_taxi_history", "silver_yellow_taxi_history",
+                          partitioning=by_month("TPEP_PICKUP_DATETIME"))
+
+    @property
+    def file_summaries(self) -> LakeTable:
+        """A sketch of the trips of each landed file."""
+        return self.table("landing", "file_summaries", "file_summaries")
+
     @property
     def silver(self) -> LakeTable:
         return self.table("silver", "yellow_taxi", "silver_yellow_taxi", "yellow_taxi",
