@@ -246,11 +246,15 @@ def _pairs(members: DataFrame, percent: int) -> DataFrame:
 def _block_pairs(inside: DataFrame, sets: DataFrame) -> DataFrame:
     """The members of every bucket that holds several components, dealt into
     blocks of bounded size, once for each pair of blocks (``first``, ``second``)
-    that their own ``block`` is part of. Buckets of two are settled by their centre."""
+    that their own ``block`` is part of. Buckets of two are settled by their
+    centre, and of several buckets with the same members one is enough."""
+    member = F.xxhash64("doc_id")
     open_buckets = stored(inside.groupBy("band").agg(
         F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n"),
+        F.bit_xor(member).alias("members"), F.bit_xor(F.xxhash64(member)).alias("again"),
         F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-        .where("least != most AND n > 2").select("band", "blocks"), "near-open")
+        .where("least != most AND n > 2").groupBy("members", "again", "n").agg(F.min("band").alias("band"), F.max("blocks").alias("blocks"))
+        .select("band", "blocks"), "near-open")
     return (inside.join(open_buckets, "band")
             .withColumn("block", F.expr("CAST(pmod(xxhash64(doc_id), blocks) AS INT)"))
             .join(sets, "doc_id")

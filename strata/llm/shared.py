@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 
 from strata.session import workspace
 
+_STORED: list[str] = []  # folders that this application wrote
+
 ROW_BITS = 33  # monotonically_increasing_id keeps the row number of a partition in its low 33 bits
 
 
@@ -23,10 +25,26 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     executor costs a re-read instead of a recomputation.
     """
     path = workspace(df.sparkSession, label)
-    df.write.parquet(path)
+    _STORED.append(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def stored_so_far() -> int:
+    """A mark for ``remove_stored``: how many tables were stored until now."""
+    return len(_STORED)
+
+
+def remove_stored(first: int, last: int, unless_read_by: DataFrame) -> None:
+    """Remove the tables that were stored between two marks, once what was made of
+    them is complete on disk. Those that a table still reads stay."""
+    read = unless_read_by.inputFiles()
+    for at in range(first, last):
+        files, folder = storage(_STORED[at])
+        if not any(folder in file for file in read) and files.get_file_info(folder).type == pafs.FileType.Directory:
+            files.delete_dir(folder)
+
+
 def row_in_partition() -> Column:
     """Position of a row in its partition, from 0."""
     return F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_BITS) - 1))
