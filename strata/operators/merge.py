@@ -121,6 +121,18 @@ def replace_key_groups(target: DataFrame, batch: DataFrame, keys: Iterable[str],
     return kept.unionByName(batch.select(*[col_of(batch, c) for c in target.columns]))
 
 
+def replace_files(target: DataFrame, batch: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Append ``batch``, dropping target rows that its files (``keys``, such as
+    ``_file_path``) had brought before, so that a batch written twice counts once."""
+    keys = list(keys)
+    for f in batch.schema.fields:
+        if f.name not in target.columns:
+            target = target.withColumn(f.name, F.lit(None).cast(f.dataType))
+    files = batch.select(*[col_of(batch, k) for k in keys]).distinct().toDF(*[f"__strata_f{i}" for i in range(len(keys))])
+    kept = target.join(files, null_safe_key_match(target, files, keys, files.columns), "left_anti")
+    return kept.unionByName(batch.select(*[col_of(batch, c) for c in target.columns]))
+
+
 def supersede_key_groups(target: DataFrame, batch: DataFrame, keys: Iterable[str]) -> DataFrame:
     """``replace_key_groups`` that can be undone: target rows whose key appears in
     ``batch`` stay, marked with the batch's stamp in ``_replaced_at``.

@@ -52,6 +52,9 @@ def test_landing_stream_survives_a_restart(spark, tmp_dir):
     assert bronze.count() == f1.count() + f2.count()
     batches = loads.read_stream_bronze_control(spark, lake).count()
     assert bronze.select("_timestamp").distinct().count() == batches
+    silver = jobs.incremental_silver_load(lake, lake.bronze.read(lineage=True), 3000)
+    keys = [F.col(k) + F.lit(0.0) if dict(bronze.dtypes)[k] == "double" else F.col(k) for k in TRIP_KEY]
+    assert silver.count() == bronze.select(*keys).distinct().count()
 
 
 def test_bronze_to_silver_stream_gives_one_row_per_key(spark, tmp_dir):
