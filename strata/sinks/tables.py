@@ -35,6 +35,7 @@ import time
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -232,12 +233,16 @@ class LakeTable:
         return scan.drop(self.partitioning.column) if self.partitioning else scan
 
     def partition_locations(self) -> dict[str, str]:
-        """The folder of every partition."""
-        found, column, ident = {}, self.partitioning.column, _ident(self.identifier)
+        """The folder of every partition, mostly known from its data files."""
+        marker, ident = f"{self.partitioning.column}=", _ident(self.identifier)
+        folders = {unquote(file.rsplit("/", 1)[0]) for file in self.spark.table(self.identifier).inputFiles()}
+        found = {folder.rsplit(marker, 1)[1]: folder for folder in folders if folder.rsplit("/", 1)[-1].startswith(marker)}
         for row in self.spark.sql(f"SHOW PARTITIONS {ident}").collect():
-            value = row[0].split("=", 1)[1]
-            described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {ident} PARTITION (`{column}` = {_sql_str(value)})").collect()
-            found[value] = next(r[1] for r in described if r[0] == "Location")
+            value = row[0].removeprefix(marker)
+            if value not in found:
+                spec = f"PARTITION (`{self.partitioning.column}` = {_sql_str(value)})"
+                described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {ident} {spec}").collect()
+                found[value] = next(r[1] for r in described if r[0] == "Location")
         return found
 
     def attach(self, location: str) -> LakeTable:
