@@ -65,17 +65,19 @@ def write_shards(docs: DataFrame, path: str, columns: list[str], shards: int = 1
     dropped, repeated rows included.
     """
     docs = docs.drop("shard", "slot")
-    keyed = (docs.withColumn("_curve", hilbert_key(_steps(docs, columns, bits), bits))
-             .withColumn("_print", F.xxhash64(F.col(f"`{text}`"))).withColumn("_id", F.col(f"`{doc_id}`")))
+    # The whole row travels as one value, whatever its columns are called.
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"),
+                        hilbert_key(_steps(docs, columns, bits), bits).alias("curve"),
+                        F.xxhash64(F.col(f"`{text}`")).alias("print"), F.col(f"`{doc_id}`").alias("id"))
     spark, sorted_path = docs.sparkSession, f"{path}/sorted"
-    in_order(keyed, "_curve", "_print", "_id").drop("_curve", "_print", "_id").write.parquet(sorted_path)
+    in_order(keyed, "curve", "print", "id").drop("curve", "print", "id").write.parquet(sorted_path)
     rows = spark.read.parquet(sorted_path)
     starts = run_starts(rows, F.lit(1))
     total = rows.count()
     placed = (rows.withColumn("_rank", looked_up(starts, F.col("_run")) + F.col("_pos"))
               .withColumn("shard", F.expr(f"CAST(_rank * {shards} DIV {max(total, 1)} AS INT)"))
               .withColumn("slot", F.expr(f"_rank - (shard * {total}L + {shards - 1}) DIV {shards}")))
-    (placed.drop("_run", "_pos", "_rank").sortWithinPartitions("shard", "slot")
+    (placed.sortWithinPartitions("shard", "slot").select("document.*", "slot", "shard")
      .write.partitionBy("shard").parquet(f"{path}/shards"))
     schema = T.StructType([*docs.schema.fields, T.StructField("slot", T.LongType()), T.StructField("shard", T.IntegerType())])
     return spark.read.schema(schema).parquet(f"{path}/shards")

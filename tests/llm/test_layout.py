@@ -13,6 +13,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strata.llm import archive, graph, mixing, training_order
@@ -185,3 +186,11 @@ def test_no_documents(no_documents, spark, tmp_dir):
     assert archive.read_archives(archive.write_archives(pages, f"{tmp_dir}/a"), f"{tmp_dir}/a").count() == 0
     table = usable_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))
     assert nearest_neighbours(table, table).count() == 0
+
+
+def test_shards_keep_columns_of_any_name(odd_documents, tmp_dir):
+    names = ["_id", "_pos", "_run", "_curve", "_rank", "curve", "document"]
+    docs = odd_documents.select("*", *[F.col("doc_id").alias(n) for n in names])
+    rows = write_shards(docs, tmp_dir, ["lang"])
+    assert rows.columns == [*docs.columns, "slot", "shard"]
+    assert sorted(map(repr, rows.drop("slot", "shard").collect())) == sorted(map(repr, docs.collect()))
