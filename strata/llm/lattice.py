@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from strata.llm.shared import stored
 from strata.llm.tokens import Encoder, tokenizer_dir
-from strata.llm.words import mix, scan
+from strata.llm.words import Texts, mix, scan
 
 MOST_COMMON = 500_000  # words in the broadcast table, 24 bytes each
-LONGEST_PIECE = 16  # bytes; longer pieces are left out of the lattice
+SLICE_BYTES = 1 << 18  # of words in one recursion; only a single longer word makes a larger one
+BLOCK_ENDS = 1 << 18  # places in words whose pieces are looked up at once
 VOCABULARY = 50_256
 HELD_OUT = "crc32(CAST(coalesce(CAST(doc_id AS STRING), '') AS BINARY)) % 5 = 1"
-_STEP = np.uint64(0x100000001B3)
 
 
 class Lookup:
@@ -101,39 +101,75 @@ def _piece_counts(folder: str):
     return run
 
 
-def piece_table(pieces: list[bytes], logs: np.ndarray) -> Lookup:
-    """Natural log probabilities of pieces, by the hash that the lattice forms."""
-    keep = [i for i, piece in enumerate(pieces) if len(piece) <= LONGEST_PIECE]
-    keys = np.zeros(len(keep), np.uint64)
-    for row, i in enumerate(keep):
-        key = 0
-        for byte in pieces[i]:
-            key = (key * int(_STEP) + byte + 1) & (1 << 64) - 1
-        keys[row] = key
-    return Lookup(keys, logs[keep])
-
-
-def log_marginals(words: list[bytes], table: Lookup) -> np.ndarray:
+class Pieces:
+    """Natural log probabilities of the pieces of a vocabulary, found by hash."""
+
+    def __init__(self, pieces: list[bytes], logs: np.ndarray):
+        bounds = np.cumsum([0, *map(len, pieces)])
+        keys = Texts(0, np.frombuffer(b"".join(pieces), np.uint8), bounds).hash_of(bounds[:-1], bounds[1:])
+        self.table, self.lengths = Lookup(keys, logs), np.unique(np.diff(bounds))
+
+    def ending(self, text: Texts, first: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every piece that ends at one of ``ends`` and starts at its ``first`` or
+        later: which of the ends, the start, and the log probability."""
+        found = []
+        for length in self.lengths:
+            at = np.flatnonzero(ends - first >= length)
+            if not len(at):
+                break
+            hit = self.table.find(text.hash_of(ends[at] - length, ends[at]))
+            is_piece = hit >= 0
+            found.append((at[is_piece], ends[at[is_piece]] - length, self.table.values[0][hit[is_piece]]))
+        if not found:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        which, start, logs = map(np.concatenate, zip(*found, strict=True))
+        order = np.argsort(which, kind="stable")
+        return which[order], start[order], logs[order]
+
+
+def log_marginals(words: list[bytes], pieces: Pieces) -> np.ndarray:
     """Natural log of each word's probability, summed over all ways to write it
-    with pieces. Words of equal length run through the recursion together."""
-    out, length = np.zeros(len(words)), np.array([len(w) for w in words], np.int64)
-    for n in np.unique(length):
-        rows = np.flatnonzero(length == n)
-        text = np.frombuffer(b"".join(words[i] for i in rows), np.uint8).reshape(len(rows), n).T.astype(np.uint64) + np.uint64(1)
-        forward = np.full((n + 1, len(rows)), -np.inf)
-        forward[0] = 0
-        for start in range(n):
-            key = np.zeros(len(rows), np.uint64)
-            for end in range(start + 1, min(n, start + LONGEST_PIECE) + 1):
-                key = key * _STEP + text[end - 1]
-                at = table.find(key)
-                hit = np.flatnonzero(at >= 0)
-                forward[end, hit] = np.logaddexp(forward[end, hit], forward[start, hit] + table.values[0][at[hit]])
-        out[rows] = forward[n]
+    with pieces, in time proportional to the bytes whatever the words' lengths."""
+    out, sizes = np.zeros(len(words)), np.array([len(w) for w in words], np.int64)
+    slices = np.cumsum(sizes) // SLICE_BYTES
+    for part in np.unique(slices):
+        rows = np.flatnonzero(slices == part)
+        out[rows] = _forward([words[i] for i in rows], sizes[rows], pieces)
     return out
 
 
-def _scored_words(table: Lookup):
+def _forward(words: list[bytes], sizes: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """The forward recursion over words that advance together, a byte at a time.
+    A byte after each word makes room for the probability of the whole word."""
+    bounds = np.concatenate([[0], np.cumsum(sizes + 1)])
+    text = Texts(0, np.frombuffer(b"\0".join([*words, b""]), np.uint8), bounds)
+    first = bounds[:-1]
+    forward = np.full(bounds[-1], -np.inf)
+    forward[first] = 0
+    longest_first = np.argsort(-sizes, kind="stable")
+    running = np.searchsorted(-sizes[longest_first], -np.arange(1, sizes.max(initial=0) + 1), "right")
+    step = 0
+    while step < len(running):
+        # As many steps at once as keep the pieces found within memory.
+        until = step + max(1, int(np.searchsorted(np.cumsum(running[step:step + BLOCK_ENDS]), BLOCK_ENDS, "right")))
+        counts = running[step:until]
+        borders = np.concatenate([[0], np.cumsum(counts)])
+        starts = first[longest_first[np.arange(borders[-1]) - np.repeat(borders[:-1], counts)]]
+        ends = starts + np.repeat(np.arange(step, step + len(counts)) + 1, counts)
+        which, start, logs = pieces.ending(text, starts, ends)
+        groups = np.flatnonzero(np.diff(which, prepend=-1))  # one for each end that some piece reaches
+        reached = ends[which[groups]]
+        cuts, edges = (np.searchsorted(x, borders) for x in (which[groups], which))
+        for k in range(len(counts)):
+            lo, hi = edges[k], edges[k + 1]
+            if hi > lo:
+                own = slice(cuts[k], cuts[k + 1])
+                forward[reached[own]] = np.logaddexp.reduceat(forward[start[lo:hi]] + logs[lo:hi], groups[own] - lo)
+        step += len(counts)
+    return forward[first + sizes]
+
+
+def _scored_words(table: Pieces):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             logs = log_marginals([b" " + word for word in batch.column("word").to_pylist()], table) / np.log(10)
@@ -189,7 +225,7 @@ def lattice_scores(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         counts[piece] = n
     counts[VOCABULARY] = ends
     logs = np.log((counts + 0.5) / (counts + 0.5).sum())
-    table = piece_table(Encoder(folder).pieces(), logs[:VOCABULARY])
+    table = Pieces(Encoder(folder).pieces(), logs[:VOCABULARY])
     end_score = float(logs[VOCABULARY] / np.log(10))
     scored = stored(words.mapInArrow(_scored_words(table), "hash bigint, n bigint, n_all bigint, log_p double"), "lattice-scores")
 

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from strata.llm.words import Texts, later, mix, repeated, scan
 
-# Largest share of a text's word characters that may stand in n-grams, or in
-# lines, that occurred before in the text. A short text that closes with its
-# own heading line repeats up to a quarter of itself and is still sound.
-MAX_NGRAM_COVER = {n: 0.30 for n in range(5, 11)}
+# Largest share of a text's word characters that may stand in lines, or outside
+# of these in n-grams, that occurred before in the text. A short text that closes
+# with its own heading line repeats up to a quarter of itself and is still sound.
+# The longer an n-gram, the less often sound texts repeat it.
+MAX_NGRAM_COVER = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 MAX_LINE_COVER = 0.30
 
 SYMBOLS = np.zeros(256, bool)
@@ -41,6 +42,14 @@ def _covered(words: Texts, n: int, which) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
+def _within(words: Texts, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Words that stand between one of the ``start`` and its ``end``, which don't overlap."""
+    steps = np.zeros(len(words.hash) + 1, np.int64)
+    np.add.at(steps, np.searchsorted(words.start, start), 1)
+    np.add.at(steps, np.searchsorted(words.start, end), -1)
+    return np.cumsum(steps[:-1]) > 0
+
+
 def measure(words: Texts, max_ngram_cover: Mapping[int, float], max_line_cover: float) -> dict[str, np.ndarray]:
     """The counts and covers of one slice of texts."""
     character = (words.data & 0xC0) != 0x80
@@ -59,19 +68,20 @@ def measure(words: Texts, max_ngram_cover: Mapping[int, float], max_line_cover:
     begin, stop = begin[has_word], stop[has_word]
     line_of = np.searchsorted(words.bounds, begin, "right") - 1
     again = later(words.hash_of(begin, stop) + mix(line_of.astype(np.uint64)))
-    line_chars = _per_text(words, line_of[again], (upto[stop] - upto[begin])[again])
+    in_line = _within(words, begin[again], stop[again])
+    line_chars = _per_text(words, words.text_of, length * in_line)
 
     out = {
         "n_words": words.count, "word_chars": chars, "n_symbols": words.sums(SYMBOLS[words.data]),
         "n_dup_lines": _per_text(words, line_of[again]),
         "n_repeat_words": _per_text(words, words.text_of, _covered(words, 3, repeated)),
     }
-    share = np.maximum(chars, 1)
+    share, own_length = np.maximum(chars, 1), length * ~in_line
     worst, passed = np.zeros(len(chars)), line_chars <= max_line_cover * share
     for n, most in max_ngram_cover.items():
-        cover = _per_text(words, words.text_of, length * _covered(words, n, later)) / share
+        cover = _per_text(words, words.text_of, own_length * _covered(words, n, later)) / share
         worst, passed = np.maximum(worst, cover), passed & (cover <= most)
-    return out | {"line_cover": np.minimum(line_chars / share, 1), "ngram_cover": worst, "passed": passed}
+    return out | {"line_cover": line_chars / share, "ngram_cover": worst, "passed": passed}
 
 
 def repetition_measures(docs: DataFrame, text: str = "text", carry: tuple[str, ...] = ("doc_id",),
@@ -84,8 +94,8 @@ def repetition_measures(docs: DataFrame, text: str = "text", carry: tuple[str, .
     * ``n_words``, ``word_chars`` (code points in words), ``n_symbols``;
     * ``n_dup_lines``: lines with a word that equal an earlier line;
     * ``n_repeat_words``: words in 3-word windows that occur twice or more;
-    * ``line_cover``, ``ngram_cover``: share of the characters in repeated
-      lines, and the largest share in repeated n-grams of one length;
+    * ``line_cover``, ``ngram_cover``: share of the characters in repeated lines,
+      and the largest share in repeated n-grams of one length outside such lines;
     * ``passed``: whether all covers are within their limits.
 
     A NULL text counts as empty: zeros, and it passes. Repeated rows are

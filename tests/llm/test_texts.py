@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -11,10 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from strata.llm.lattice import Lookup, lattice_scores, log_marginals, piece_table
+from strata.llm.lattice import Lookup, Pieces, lattice_scores, log_marginals
 from strata.llm.licenses import license_scan
 from strata.llm.near_dups import _grouped, near_duplicates
 from strata.llm.repetition import repetition_measures, with_verdict
+from strata.llm.tokens import Encoder, tokenizer_dir
 from strata.llm.words import scan
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -64,6 +66,19 @@ def test_repeated_passages_fail_and_one_repeated_heading_passes(spark):
     assert {i: r.passed for i, r in by_id(repetition_measures(docs)).items()} == {1: True, 2: True, 3: False}
 
 
+def test_long_repeats_have_lower_limits_and_repeated_lines_their_own(spark):
+    """Made-up texts of 100 words: 12 of them again, in one run, in two runs, and as a line of their own;
+    and a closing heading line of 25 words."""
+    words = [f"w{i:02}" for i in range(100)]
+    texts = [words[:88] + words[:12], words[:88] + words[:6] + ["other"] + words[20:26],
+             [*words[:12], "\n", *words[12:88], "\n", *words[:12]], [*words[:25], "\n", *words[25:75], "\n", *words[:25]]]
+    found = by_id(repetition_measures(spark.createDataFrame([(i, " ".join(t).replace(" \n ", "\n")) for i, t in enumerate(texts)],
+                                                            "doc_id long, text string")))
+    assert [found[i].passed for i in range(4)] == [False, True, True, True]
+    assert [round(found[i].ngram_cover, 2) for i in range(4)] == [0.12, 0.12, 0.0, 0.0]
+    assert [round(found[i].line_cover, 2) for i in range(4)] == [0.0, 0.0, 0.12, 0.25]
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
 def test_near_duplicates_are_the_exact_components(odd_documents, size, percent):
     texts = texts_of(odd_documents)
@@ -166,7 +181,7 @@ def test_word_model_scores(odd_documents):
 
 def test_lattice_sums_all_segmentations():
     chance = {b"a": 0.3, b"b": 0.2, b"ab": 0.25, b"ba": 0.05, b"aba": 0.1}
-    table = piece_table(list(chance), np.log(list(chance.values())))
+    table = Pieces(list(chance), np.log(list(chance.values())))
 
     def total(word: bytes) -> float:
         return 1.0 if not word else sum(p * total(word[len(piece):]) for piece, p in chance.items() if word.startswith(piece))
@@ -176,6 +191,32 @@ def test_lattice_sums_all_segmentations():
     assert log_marginals([b"ac"], table)[0] == -np.inf
 
 
+def test_lattice_uses_the_longest_pieces_and_scores_long_words(monkeypatch):
+    """Made-up probabilities for a whole public vocabulary, against a plain recursion."""
+    vocabulary = Encoder(tokenizer_dir()).pieces()
+    logs = np.log(np.random.default_rng(4).dirichlet(np.ones(len(vocabulary))))
+    chance, longest = dict(zip(vocabulary, logs, strict=True)), max(map(len, vocabulary))
+
+    def plain(word: bytes) -> float:
+        upto = [0.0]
+        for end in range(1, len(word) + 1):
+            upto.append(np.logaddexp.reduce([upto[start] + chance[word[start:end]] for start in range(max(0, end - longest), end)
+                                             if word[start:end] in chance]))
+        return upto[-1]
+
+    words = [b" responsibilities", b" telecommunications", b"=" * 200, " 東京都の人口".encode(), b" a", b"", b" internationalisation" * 30]
+    table = Pieces(vocabulary, logs)
+    expected = [plain(w) for w in words]
+    assert log_marginals(words, table) == pytest.approx(expected)
+    monkeypatch.setattr("strata.llm.lattice.BLOCK_ENDS", 7)
+    monkeypatch.setattr("strata.llm.lattice.SLICE_BYTES", 40)
+    assert log_marginals(words, table) == pytest.approx(expected)
+    monkeypatch.undo()
+    began = time.process_time()
+    assert np.isfinite(log_marginals([b" abcdefghi" * 10_000], table)).all()
+    assert time.process_time() - began < 20
+
+
 def test_lookup_finds_every_key_and_nothing_else():
     keys = np.random.default_rng(3).integers(0, 1 << 63, 20_000, dtype=np.uint64)
     table = Lookup(keys[:10_000])
