@@ -8,45 +8,42 @@ space, and its Parquet statistics exclude it from most filters.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.hilbert import hilbert_key
-from strata.llm.shared import in_order, looked_up, run_starts
+from strata.llm.shared import in_order, looked_up, run_starts, stored, with_running_sum
 
 GRID_BITS = 5
 
 
-def _ordinals(rows: DataFrame, columns: list[str]) -> list[Column]:
-    """Each column as a number in the same order: strings by the six bytes after
-    what all values have in common."""
-    names = [c for c in columns if isinstance(rows.schema[c].dataType, T.StringType)]
-    ends = rows.agg(*[f(F.col(f"`{c}`")) for c in names for f in (F.min, F.max)]).first() if names else ()
-    shared = {c: len(os.path.commonprefix([ends[2 * i] or "", ends[2 * i + 1] or ""])) for i, c in enumerate(names)}
-    out = []
-    for c in columns:
-        col = F.col(f"`{c}`")
-        if c in shared:
-            tail = F.rpad(F.hex(F.substring(F.encode(F.substring(col, shared[c] + 1, 6), "UTF-8"), 1, 6)), 12, "0")
-            col = F.conv(tail, 16, 10)
-        elif isinstance(rows.schema[c].dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-            col = F.unix_micros(col.cast("timestamp"))
-        out.append(col.cast("double"))
-    return out
-
-
 def _steps(rows: DataFrame, columns: list[str], bits: int) -> list[Column]:
     """Each column's step from 0 to under 2**bits, NULL as 0."""
-    ordinals = _ordinals(rows, columns)
+    texts = [c for c in columns if isinstance(rows.schema[c].dataType, T.StringType)]
+    numbers = {c: F.unix_micros(F.col(f"`{c}`").cast("timestamp")).cast("double")
+               if isinstance(rows.schema[c].dataType, (T.DateType, T.TimestampType, T.TimestampNTZType))
+               else F.col(f"`{c}`").cast("double") for c in columns if c not in texts}
     parts = [i / (1 << bits) for i in range(1, 1 << bits)]
-    bounds = rows.agg(*[F.percentile_approx(o, parts, 10_000) for o in ordinals]).first()
-    return [_step(o, found) for o, found in zip(ordinals, bounds, strict=True)]
+    found = rows.agg(*[F.percentile_approx(n, parts, 10_000) for n in numbers.values()]).first() if numbers else ()
+    bounds = dict(zip(numbers, found, strict=True)) | {c: _text_bounds(rows, c, 1 << bits) for c in texts}
+    return [_step(numbers.get(c, F.col(f"`{c}`")), bounds[c]) for c in columns]
+
+
+def _text_bounds(rows: DataFrame, column: str, steps: int) -> list[str]:
+    """The values that part a text column into ``steps`` equally filled steps, by
+    the order of whole values. A value that fills several steps is repeated."""
+    counts = rows.groupBy(F.col(f"`{column}`").alias("value")).count().where("value IS NOT NULL")
+    ordered = stored(with_running_sum(in_order(counts, "value"), "count"), "text-steps")
+    starts = run_starts(ordered, F.col("count"))
+    total = ordered.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
+    before = looked_up(starts, F.col("_run")) + F.col("_before")
+    filled = lambda upto: F.least(F.floor(upto * steps / max(total, 1)), F.lit(steps - 1)).cast("int")
+    ends = ordered.select("value", (filled(before + F.col("count")) - filled(before)).alias("times")).where("times > 0")
+    return [r.value for r in ends.orderBy("value").collect() for _ in range(r.times)]  # fewer than ``steps``
 
 
-def _step(ordinal: Column, bounds: list[float] | None) -> Column:
+def _step(ordinal: Column, bounds: list[float] | list[str] | None) -> Column:
     """How many of the bounds lie below a value."""
     if not bounds:  # no value at all
         return F.lit(0)

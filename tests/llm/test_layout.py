@@ -72,6 +72,17 @@ def test_permutation(total):
     assert total < 10 or orders[0] != orders[1]
 
 
+def test_files_can_be_skipped_by_values_that_begin_alike(spark, tmp_dir):
+    """Made-up sources whose names differ only at their ends, or not at their beginnings."""
+    names = ["common_crawl_2023", "common_crawl_2024", "common_crawl_2025", "wiki"]
+    docs = spark.createDataFrame([(i, f"text {i}", names[i % 4], i * 37 % 400) for i in range(400)],
+                                 "doc_id long, text string, source string, n_chars int")
+    rows = write_shards(docs, tmp_dir, ["source", "n_chars"]).collect()
+    for column, value in [("source", n) for n in names]:
+        assert len({r.shard for r in rows if r[column] == value}) <= 6
+    assert len({r.shard for r in rows if r.n_chars < 100}) <= 8
+
+
 def test_shards_are_even_and_gapless(odd_documents, tmp_dir):
     docs = odd_documents.union(odd_documents.where("doc_id < 20"))  # repeated rows
     rows = shard_digest(write_shards(docs, tmp_dir, ["lang", "source", "n_chars"])).collect()
