@@ -166,6 +166,25 @@ def publish_lake(lake: Lake) -> DataFrame:
     return lake.spark.createDataFrame(rows, "schema_name string, table_name string, location string")
 
 
+def reopen_lake(lake: Lake, now_ms: int) -> DataFrame:
+    """Go on with a lake of which only the folder is known: find its bronze and
+    silver, publish them, and bring silver up to date from bronze.
+
+    Returns per table ``rows_found`` when it was reopened and ``rows_now``, read
+    through the published name after the load. Fails if a table isn't there.
+    """
+    spark, tables = lake.spark, {table.published: table for table in (lake.bronze, lake.silver)}
+    found = {name: table.read().count() for name, table in tables.items()}
+    for name, table in tables.items():
+        publish_lake_table(spark, name, table, f"{lake.root.rstrip('/')}/_catalog")
+    build_silver(lake, lake.bronze.read(lineage=True), now_ms, lake.landing, order_by=(STAMP, LINEAGE_COLUMNS[1]))
+    rows = []
+    for name, before in found.items():
+        now = spark.table(name)
+        rows.append((*name.split("."), before, (now.where(F.col(REPLACED).isNull()) if REPLACED in now.columns else now).count()))
+    return spark.createDataFrame(rows, "schema_name string, table_name string, rows_found bigint, rows_now bigint")
+
+
 def refresh_lakehouse(lake: Lake, landed: Iterable[DataFrame], now_ms: int,
                       land: Callable[[], object] | None = None,
                       calendar_span: tuple[str, str] = ("2023-01-01", "2023-12-31")) -> DataFrame:

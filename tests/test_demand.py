@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +66,28 @@ def test_peaks_and_needs_equal_counting(spark):
         gives = [b for _, b, _, q in known if q == r.zone_id and b.date() == r.day]
         lacking = [sum(t <= at for t in takes) - sum(g <= at for g in gives) for at in takes]
         assert (r.trips_started, r.trips_ended, r.taxis_needed) == (len(takes), len(gives), max([0, *lacking]))
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd", "sf0.1"])
+def test_durations_are_told_better_than_by_their_mean(spark, tables):
+    found = demand.estimate_trip_duration(spark, data_dir(tables)).toPandas()
+    assert (found.predicted_seconds > 0).all()
+    trips = demand.read_table(spark, data_dir(tables), "silver_trips").where("TPEP_PICKUP_DATETIME < '2023-02-01'")
+    seconds = F.expr("timestampdiff(SECOND, TPEP_PICKUP_DATETIME, TPEP_DROPOFF_DATETIME)")
+    mean = trips.where((seconds > 0) & (seconds <= 86400)).agg(F.avg(F.log(seconds))).first()[0]
+    actual = np.log(found.actual_seconds)
+    assert ((np.log(found.predicted_seconds) - actual) ** 2).mean() <= 0.5 * ((mean - actual) ** 2).mean()
+
+
+def test_a_stored_duration_model_reads_only_what_is_known_at_pickup(spark, tmp_dir):
+    """Made-up trips: two minutes a mile, and odd ones to estimate."""
+    start = dt.datetime(2023, 1, 2, 8)
+    known = [(start + dt.timedelta(hours=i), 1, 2, float(1 + i % 8), 120.0 * (1 + i % 8)) for i in range(400)]
+    columns = "TPEP_PICKUP_DATETIME timestamp_ntz, PULOCATIONID int, DOLOCATIONID int, TRIP_DISTANCE double"
+    demand.learn_trip_durations(spark.createDataFrame(known, f"{columns}, seconds double"), f"{tmp_dir}/model")
+    new = [(start, 1, 2, 4.0), (start, None, 9, 4.0), (None, None, None, None), (start, 1, 2, 0.0), (start, 1, 2, -1e9), (start, 1, 2, 1e300)]
+    found = demand.predict_trip_durations(spark.createDataFrame(new, columns), f"{tmp_dir}/model").collect()
+    assert len(found) == 6 and all(r.predicted_seconds > 0 for r in found)
+    assert [r.predicted_seconds for r in found if r.TRIP_DISTANCE == 4] == pytest.approx([480, 480], rel=0.2)
+    demand.learn_trip_durations(spark.createDataFrame([], f"{columns}, seconds double"), f"{tmp_dir}/none")
+    assert demand.predict_trip_durations(spark.createDataFrame(new, columns), f"{tmp_dir}/none").where("predicted_seconds > 0").count() == 6

@@ -3,6 +3,7 @@ file twice and skip none, and the final state equals the batch result."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -12,7 +13,8 @@ from strata.contract import TRIP_KEY
 from strata.operators.aggregate import bucket_totals
 from strata.plans import jobs
 from strata.sinks.tables import Lake
-from strata.streaming import aggregates, loads
+from strata.streaming import aggregates, loads, repeats
+from strata.streaming.loads import file_stream
 from tests import trips
 
 
@@ -116,3 +118,21 @@ def test_replayed_micro_batches_change_nothing(spark, tmp_dir):
     first = sorted(map(repr, lake.silver.read().collect()))
     silver_sink(bronze, 0)
     assert sorted(map(repr, lake.silver.read().collect())) == first
+
+
+def test_resent_trips_survive_restarts_in_any_order(spark, tmp_dir):
+    """Made-up trips 1 to 4 in four files, one of them unlisted; the stream restarts after every file."""
+    held = {"b": [1, 2, 2, None], "d": [1, 3], "a": [1, 2, 3, None], "c": [4, 4], "x": [1, 4]}
+    day = dt.datetime(2023, 1, 1)
+    listing = spark.createDataFrame([("a", day), ("b", day), ("c", day), ("d", day - dt.timedelta(1)), ("a", day + dt.timedelta(3))],
+                                    "path string, modified_at timestamp_ntz")
+    expected = {(1, "a", "d"), (1, "b", "d"), (2, "b", "a"), (3, "a", "d"), (None, "b", "a")}
+    for run, order in enumerate(["bdacx", "xcadb"]):
+        work = f"{tmp_dir}/{run}"
+        for name in order:
+            rows = spark.createDataFrame([(trip, name) for trip in held[name]], "trip int, source_file string")
+            rows.coalesce(1).write.mode("append").parquet(f"{work}/arriving")
+            files = repeats.files_of_trips(file_stream(spark, f"{work}/arriving", rows.schema), listing, ["trip"])
+            repeats.report_resent_trips(files, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+        found = repeats.read_resent_trips(spark, f"{work}/out", ["trip"]).collect()
+        assert len(found) == len(expected) and set(map(tuple, found)) == expected
