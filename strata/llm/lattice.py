@@ -69,24 +69,15 @@ def _take(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> pa.Array:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Different words of each batch, with their counts in training and all texts."""
+    """Different words of each slice of texts, with their counts in training and all texts."""
     for batch in batches:
-        held_out = np.asarray(batch.column(1).to_numpy(zero_copy_only=False), bool)
-        data, hashes, starts, lengths, training, size = [], [], [], [], [], 0
+        training = ~np.asarray(batch.column(1).to_numpy(zero_copy_only=False), bool)
         for words in scan(batch.column(0), lower=True):
-            data.append(words.data)
-            hashes.append(words.hash)
-            starts.append(words.start + size)
-            lengths.append(words.end - words.start)
-            training.append(~held_out[words.first + words.text_of])
-            size += len(words.data)
-        if not hashes:
-            continue
-        key, first, inverse, count = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True, return_counts=True)
-        own = np.bincount(inverse, np.concatenate(training), len(key)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(key.view(np.int64)), _take(np.concatenate(data), np.concatenate(starts)[first], np.concatenate(lengths)[first]),
-             pa.array(own), pa.array(count)], ["hash", "word", "n", "n_all"])
+            key, first, inverse, count = np.unique(words.hash, return_index=True, return_inverse=True, return_counts=True)
+            own = np.bincount(inverse, training[words.first + words.text_of], len(key)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key.view(np.int64)), _take(words.data, words.start[first], (words.end - words.start)[first]),
+                 pa.array(own), pa.array(count)], ["hash", "word", "n", "n_all"])
 
 
 def _piece_counts(folder: str):
