@@ -3,8 +3,7 @@
 A passage is a window of words, whatever lines they stand on. The tokens of all
 notices are ordered by how many documents hold them, rarest first. A passage can
 contain a notice to the threshold only if it has one of the notice's first few
-tokens, or the rarest of those it must have (prefix filter), so only the
-windows around these are counted. Everything runs as DataFrame operations.
+tokens (prefix filter), so only the windows around these are counted. Everything runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -24,8 +23,8 @@ WORD = f"[^{_OTHER}]+"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 # Usual notices of public licences, with the label each one gives. Words with a
-# capital or a digit, but for the first, tell the licence from others and must be
-# there; of the other words some may differ.
+# capital or a digit, but for the first, tell the licence from others: a passage
+# without them is found, but gets no label. Of the other words some may differ.
 NOTICES = [
     ("apache-2.0", "Licensed under the Apache license, version 2.0"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
@@ -76,7 +75,7 @@ def _follows(words: Column, k: int, word: str):
 
 
 def _known_notices(docs: DataFrame, notices: list[tuple[str, str]], threshold: float) -> list[tuple]:
-    """Label, tokens, needed overlap, tokens that must be there, width of a passage
+    """Label, tokens, needed overlap, tokens that the label needs, width of a passage
     and tokens to look for, of every notice."""
     words = [re.findall(r"[A-Za-z0-9]+", notice) for _, notice in notices]
     every = sorted({w.lower() for own in words for w in own})
@@ -88,7 +87,7 @@ def _known_notices(docs: DataFrame, notices: list[tuple[str, str]], threshold: f
         rarest = lambda some: sorted({w.lower() for w in some}, key=lambda t: (frequency[t], t))
         tokens, must = rarest(own), rarest(w for w in own[1:] if w != w.lower() or w.isdigit())
         need = math.ceil(threshold * len(tokens) - 1e-9)
-        known.append((label, tokens, need, must, SPREAD * len(own), must[:1] or tokens[:len(tokens) - need + 1]))
+        known.append((label, tokens, need, must, SPREAD * len(own), tokens[:len(tokens) - need + 1]))
     return known
 
 
@@ -98,8 +97,8 @@ def license_scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ph
 
     Returns per row: ``doc_id``, ``n_words``, ``n_base`` (places of phrases),
     ``first_word`` and ``last_word`` (their smallest and largest start, from 0),
-    ``base_labels`` and ``labels`` (with those of the notices; distinct, sorted,
-    comma-joined), ``score`` (1 with a phrase, else the largest share of a notice
+    ``base_labels`` and ``labels`` (with those of notices whose telling words are
+    there; distinct, sorted, comma-joined), ``score`` (1 with a phrase, else the largest share of a notice
     that a passage contains, 0 below ``threshold``) and ``notices`` (the passages found).
     A NULL text counts as empty. Repeated rows are scanned each.
     """
@@ -153,13 +152,15 @@ def _contained(places: DataFrame, known: list[tuple]) -> DataFrame:
     index = places.sparkSession.createDataFrame(
         [(t, label, tokens, need, must, width) for label, tokens, need, must, width, sought in known for t in sought],
         "token string, label string, tokens array<string>, need int, must array<string>, width int")
-    enough = "size(array_intersect(tokens, {0})) >= need AND size(array_except(must, {0})) = 0"
     plain = F.transform("around", lambda w: _lowered(F.regexp_extract(w, WORD, 0)))
-    # Among the windows that hold the place: most tokens first, then the latest start.
-    windows = """transform(sequence(greatest(at - width + 1, 1), at), s -> struct(
-        IF(size(array_except(must, slice(words, s, width))) = 0, size(array_intersect(tokens, slice(words, s, width))), 0) AS common, s AS start))"""
+    # Among the windows that hold the place: those with all that the label needs
+    # first, then by most tokens, then the latest start.
+    common = "size(array_intersect(tokens, slice(words, s, width)))"
+    windows = f"""transform(sequence(greatest(at - width + 1, 1), at), s -> struct(
+        {common} >= need AND size(array_except(must, slice(words, s, width))) = 0 AS named, {common} AS common, s AS start))"""
     shortest = "filter(sequence(1, width), n -> size(array_intersect(tokens, slice(words, best.start, n))) = best.common)[0]"
-    return (places.withColumn("words", plain).join(F.broadcast(index), "token").where(enough.format("words"))
-            .withColumn("best", F.expr(f"array_max({windows})")).where("best.common >= need")
-            .select("row", "label", (F.col("best.common") / F.size("tokens")).alias("share"),
+    return (places.withColumn("words", plain).join(F.broadcast(index), "token").where("size(array_intersect(tokens, words)) >= need")
+            .withColumn("windows", F.expr(windows)).withColumn("best", F.array_max("windows")).where("best.common >= need")
+            .select("row", F.when(F.col("best.named"), F.col("label")).alias("label"),
+                    (F.array_max("windows.common") / F.size("tokens")).alias("share"),
                     F.regexp_replace(F.array_join(F.expr(f"slice(around, best.start, {shortest})"), ""), f"[{_OTHER}]+$", "").alias("passage")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import time
 import zlib
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pytest
 
 from strata.llm.lattice import Lookup, Pieces, lattice_scores, log_marginals
-from strata.llm.licenses import license_scan
+from strata.llm.licenses import CONTAINMENT, NOTICES, SPREAD, license_scan
 from strata.llm.near_dups import _grouped, near_duplicates
 from strata.llm.repetition import repetition_measures, with_verdict
 from strata.llm.tokens import Encoder, tokenizer_dir
@@ -162,9 +163,37 @@ def test_notices_may_be_wrapped_and_differ_in_a_word(spark):
     }
     found = by_id(license_scan(spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")))
     assert [found[i].labels for i in range(len(cases))] == list(cases.values())
+    assert found[4].notices == ["Licensed under the Other License, Version 2.0"]
     assert found[0].notices == ["Redistribution and use in source and binary forms, with or without\n# modification, are permitted"]
 
 
+def test_every_passage_at_the_threshold_is_found(spark):
+    """Made-up texts of words from the notices and others, against counting every window."""
+    random.seed(11)
+    notices = [re.findall(r"[a-z0-9]+", notice.lower()) for _, notice in NOTICES]
+    texts = []
+    for _ in range(150):
+        own = [w for w in random.choice(notices) if random.random() < 0.93]
+        for _ in range(random.choice([0, 1, 8, 20])):
+            own.insert(random.randrange(len(own) + 1), random.choice(["one", "more", "license", "the"]))
+        texts.append(" ".join(own))
+
+    def share(words: list[str]) -> float:
+        best = 0.0
+        for notice in notices:
+            tokens, width = set(notice), SPREAD * len(notice)
+            most = max(len(tokens & set(words[i:i + width])) for i in range(len(words)))
+            if most >= math.ceil(CONTAINMENT * len(tokens) - 1e-9):
+                best = max(best, most / len(tokens))
+        return best
+
+    found = by_id(license_scan(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    plain = {i: share(t.split()) for i, t in enumerate(texts) if not found[i].n_base}
+    assert {i: found[i].score for i in plain} == pytest.approx(plain)
+    assert 20 < sum(s > 0 for s in plain.values()) < len(plain)
+    assert all(bool(found[i].notices) == (s > 0) for i, s in plain.items())
+
+
 def test_word_model_scores(odd_documents):
     texts = texts_of(odd_documents)
     tokens = {i: [*re.findall(WORD, t.translate(LOWER)), None] for i, t in texts.items()}
