@@ -6,8 +6,9 @@ value it cannot represent:
 
 * numbers to an integral type truncate toward zero (1.9 gives 1, -1.9 gives -1);
   NaN and values outside the target range give NULL;
-* text is read as a number after trimming white space; text that is not a number
-  gives NULL (``' 2.50 '`` gives 2.5, ``'N/A'`` and ``''`` give NULL);
+* text is read as a number after trimming white space; text that is not a number,
+  or one beyond all doubles, gives NULL (``' 2.50 '`` gives 2.5, ``'N/A'``, ``''``
+  and ``'1e400'`` give NULL);
 * NaN is not kept in numeric columns: it becomes NULL.
 """
 
@@ -40,6 +41,7 @@ def lenient_cast(c: Column, source: T.DataType, target: T.DataType) -> Column:
     if isinstance(target, _FRACTIONAL):
         if isinstance(source, T.StringType):
             as_double = _number_text(c).try_cast("double")
+            as_double = F.when(F.abs(as_double) < float("inf"), as_double)
         elif isinstance(source, _FRACTIONAL):
             as_double = c.cast("double")
         else:

@@ -109,10 +109,10 @@ def test_files_are_grouped_by_their_footer_schema(spark, tmp_dir):
     assert sorted(tuple(r) for r in out.select(*CONTRACT.names).collect()) == [(1, 1, None), (2, 2, None), (3, 3, None)]
 
 
-def test_text_with_a_type_suffix_is_not_a_number(spark):
+def test_text_with_a_type_suffix_or_beyond_doubles_is_not_a_number(spark):
     from pyspark.sql import types as T
 
     from strata.functions.casting import lenient_cast
-    rows = spark.createDataFrame([("12d",), ("1f",), (" 2.50 ",), ("1e2",), ("-.5",)], "t string")
+    rows = spark.createDataFrame([("12d",), ("1f",), (" 2.50 ",), ("1e2",), ("-.5",), ("-1e400",)], "t string")
     got = rows.select(lenient_cast(rows.t, T.StringType(), T.DoubleType())).collect()
-    assert [r[0] for r in got] == [None, None, 2.5, 100.0, -0.5]
+    assert [r[0] for r in got] == [None, None, 2.5, 100.0, -0.5, None]
