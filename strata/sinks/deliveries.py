@@ -28,10 +28,14 @@ def read_deliveries(lake: Lake) -> DataFrame:
 
 
 def record_deliveries(lake: Lake, files: DataFrame, event: str, at: int) -> None:
-    """Append one row per distinct file of ``files`` (rows with lineage)."""
+    """Append one row per distinct file of ``files`` (rows with lineage).
+
+    The few rows are gathered by a shuffle of their own: ``coalesce`` would let a
+    single task do, and keep in memory, the grouping of all rows.
+    """
     (files.where(F.col(_PATH).isNotNull()).groupBy(_PATH).agg(F.max(_MODIFIED).alias(_MODIFIED))
      .select(_PATH, _MODIFIED, F.lit(event).alias("event"), F.lit(int(at)).cast("long").alias("at"))
-     .coalesce(1).write.mode("append").parquet(f"{lake.bronze.control}_files"))
+     .repartition(1).write.mode("append").parquet(f"{lake.bronze.control}_files"))
 
 
 def without_withdrawn(lake: Lake, rows: DataFrame) -> DataFrame:

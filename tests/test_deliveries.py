@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strata.contract import LINEAGE_COLUMNS, STAMP
 from strata.plans import jobs, lakehouse
 from strata.sinks import tables
+from strata.sinks.deliveries import LOADED, read_deliveries, record_deliveries
 from strata.sinks.tables import Lake
 from strata.sources.files import attach_listing_lineage
 from tests import trips
@@ -118,3 +119,28 @@ def test_compaction_keeps_rows_and_their_first_files(spark, tmp_dir):
     jobs.withdraw_files(lake, _named(spark, trips.JAN_LATE), 3000)
     assert lake.bronze.read().count() == len(trips.ROWS1) + 2
     assert _layers(_lake(spark, tmp_dir)) == _layers(lake)
+
+
+def _tasks_by_stage(spark, work):
+    """Runs ``work`` and returns how many tasks each of its stages had."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds]
+    return [status.getStageInfo(stage).numTasks for stage in stages if status.getStageInfo(stage)]
+
+
+def test_recorded_deliveries_are_grouped_by_many_tasks(spark, tmp_dir):
+    lake = _lake(spark, tmp_dir)
+    rows = spark.range(0, 1000, 1, 1).selectExpr("concat('f', id % 50) AS _file_path", "timestamp_ntz'2023-01-01' AS _file_modification_time")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = _tasks_by_stage(spark, lambda: record_deliveries(lake, rows, LOADED, 1))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert max(tasks) == 8 and tasks[-1] == 1
+    assert read_deliveries(lake).count() == 50
