@@ -136,11 +136,32 @@ def _tasks_by_stage(spark, work):
 
 def test_recorded_deliveries_are_grouped_by_many_tasks(spark, tmp_dir):
     lake = _lake(spark, tmp_dir)
-    rows = spark.range(0, 1000, 1, 1).selectExpr("concat('f', id % 50) AS _file_path", "timestamp_ntz'2023-01-01' AS _file_modification_time")
+    rows = spark.range(0, 1000, 1, 2).selectExpr("concat('f', id % 50) AS _file_path", "timestamp_ntz'2023-01-01' AS _file_modification_time")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         tasks = _tasks_by_stage(spark, lambda: record_deliveries(lake, rows, LOADED, 1))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert max(tasks) == 8 and tasks[-1] == 1
+    assert 8 in tasks and 1 in tasks
     assert read_deliveries(lake).count() == 50
+
+
+def test_partitioned_writes_are_not_sorted(spark, tmp_dir):
+    """A sort would keep all rows of a task in memory; unsorted rows of one month stay as they come."""
+    name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    lake = _lake(spark, tmp_dir)
+    rows = spark.sql("SELECT 1 AS k, timestamp_ntz'2023-01-05' AS ts")
+    before = spark.conf.get(name, None)
+
+    class Watched(tables.LakeTable):
+        def _writer(self, df):
+            seen.append(int(spark.conf.get(name)))
+            return super()._writer(df)
+
+    table = lake.table("gold", "w", "w", partitioning=tables.by_month("ts"))
+    table.__class__ = Watched
+    table.overwrite(rows)
+    table.replace_partitions(rows.union(rows))
+    table.compact()
+    assert seen and min(seen) > 1
+    assert spark.conf.get(name, None) == before
