@@ -146,6 +146,22 @@ def test_recorded_deliveries_are_grouped_by_many_tasks(spark, tmp_dir):
     assert read_deliveries(lake).count() == 50
 
 
+def test_replacing_partitions_computes_the_rows_once(spark, tmp_dir):
+    table = _lake(spark, tmp_dir).table("gold", "t", "t", partitioning=tables.by_month("ts"))
+    table.overwrite(spark.sql("SELECT 1 AS k, timestamp_ntz'2023-01-05' AS ts UNION ALL SELECT 2, timestamp_ntz'2023-02-05'"))
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = spark.sql("SELECT 3 AS k, timestamp_ntz'2023-02-06' AS ts UNION ALL SELECT 4, timestamp_ntz'2023-03-06'")
+    table.replace_partitions(rows.mapInArrow(count, rows.schema), ["2023-01"])
+    assert computed.value == 2
+    assert sorted(r.k for r in table.read().collect()) == [3, 4]
+
+
 def test_partitioned_writes_are_not_sorted(spark, tmp_dir):
     """A sort would keep all rows of a task in memory; unsorted rows of one month stay as they come."""
     name, seen = "spark.sql.maxConcurrentOutputFileWriters", []
