@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.components import components
-from strata.llm.shared import stored
+from strata.llm.shared import likely_among, stored
 from strata.llm.words import Texts, mix, scan
 
 BIN_BITS = 7
@@ -214,8 +214,9 @@ def _grouped(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> D
     shared = stored(banded.groupBy("band").count().where("count > 1"), "near-buckets")
     members = stored(banded.join(shared, "band").groupBy("doc_id").agg(
         F.max("size").alias("size"), F.sum("count").alias("meets"), F.collect_list("band").alias("bands")), "near-members")
-    sets = stored(texts.join(members.select("doc_id"), "doc_id", "left_semi").mapInArrow(
-        _full_sets(size), "doc_id bigint, shingles binary").dropDuplicates(["doc_id"]), "near-sets")
+    ids = members.select("doc_id")
+    sets = stored(likely_among(texts, ids, "doc_id").mapInArrow(_full_sets(size), "doc_id bigint, shingles binary")
+                  .dropDuplicates(["doc_id"]).join(ids, "doc_id", "left_semi"), "near-sets")
     banded = members.select("doc_id", "size", "meets", F.explode("bands").alias("band"))
     found = components(_linked(stored(_pairs(_with_centres(banded), percent), "near-pairs"), sets, percent), "a", "b")
     inside = banded.join(found, banded.doc_id == found.vertex, "left").select(

@@ -17,6 +17,7 @@ from strata.llm.lattice import Lookup, Pieces, lattice_scores, log_marginals
 from strata.llm.licenses import CONTAINMENT, NOTICES, SPREAD, license_scan
 from strata.llm.near_dups import _grouped, near_duplicates
 from strata.llm.repetition import repetition_measures, with_verdict
+from strata.llm.shared import likely_among
 from strata.llm.tokens import Encoder, tokenizer_dir
 from strata.llm.words import scan
 
@@ -256,3 +257,14 @@ def test_lookup_finds_every_key_and_nothing_else():
 def test_no_documents(no_documents):
     for run in (repetition_measures, near_duplicates, license_scan, lattice_scores):
         assert run(no_documents).count() == 0
+
+
+def test_rows_are_sorted_out_by_their_keys_before_a_join(spark):
+    rows = spark.range(-20_000, 20_000).selectExpr("id AS doc_id", "id AS other").unionByName(
+        spark.createDataFrame([(None, 1), (7, 2)], "doc_id long, other long"))
+    ids = spark.range(-7_000, 7_001, 7).selectExpr("id AS doc_id")
+    found = likely_among(rows, ids.union(ids), "doc_id")
+    assert found.columns == rows.columns
+    assert found.join(ids, "doc_id", "left_semi").count() == 2_002
+    assert found.count() < 2_002 + 2_000
+    assert likely_among(rows, ids.limit(0), "doc_id").isEmpty()
