@@ -20,7 +20,7 @@ END = 0  # the id that closes each document
 REMEMBERED = 400_000
 # How the vocabulary splits a text into pieces, as its publisher states it.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_RUN_OF_SPACE = re.compile(r"\s |\s\Z| \s|\A ")
+_RUN_OF_SPACE = re.compile(r" (?:\s|(?<=\s\s))")  # begins with a plain space, which is found fast
 
 
 def tokenizer_dir(path: str | None = None) -> str:
@@ -53,6 +53,6 @@ class Encoder(dict):
     def document(self, text: str | None) -> np.ndarray:
         """The ids of a text, NULL as empty, and the closing id."""
         text = text or ""
-        whole = "\0" in text or _RUN_OF_SPACE.search(text)
+        whole = "\0" in text or text[:1] == " " or text[-1:].isspace() or _RUN_OF_SPACE.search(text)
         parts = [text] if whole else text.replace(" ", "\0 ").split("\0")
         return np.frombuffer(b"".join(map(self.__getitem__, parts)) + END.to_bytes(2, "little"), "<u2")

@@ -9,6 +9,7 @@ of one fixed size, so slot s is found by a division and a seek.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -16,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.shared import looked_up, row_in_partition, run_starts, storage, stored
+from strata.llm.shared import brief_shuffles, looked_up, row_in_partition, run_starts, storage, stored
 from strata.llm.tokens import Encoder, tokenizer_dir
 from strata.llm.words import mix
 
 SEQUENCE = 1024
 SHARD_BYTES = 64 << 20
 ROUNDS = 6
+TURNS = 2  # the shards are written in so many turns
 
 
 def permuted(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
@@ -95,6 +97,9 @@ def write_training_order(sequences: DataFrame, path: str, key: int = 0, record_b
     ``shard``, ``byte_offset`` in the shard's file, and the other columns. A
     shard is written under a passing name and then renamed, so a task that is
     run again replaces it by the same bytes. An empty input writes nothing.
+
+    Half of the shards are written at a time, each half from its own shuffle, so
+    that no more than half of the sequences lies in shuffle files at once.
     """
     numbered = stored(sequences.withColumn("_run", F.spark_partition_id()).withColumn("_pos", row_in_partition()),
                       "order-sequences")
@@ -126,9 +131,16 @@ def write_training_order(sequences: DataFrame, path: str, key: int = 0, record_b
             out.close()
             store.move(passing, f"{folder}/{shard_name(shard)}")
 
-    done = (placed.repartitionById(-(-total // per_shard) or 1, "shard").sortWithinPartitions("slot")
-            .mapInArrow(write, placed.drop("ids").schema))
-    return stored(done, "order-index")
+    shards = -(-total // per_shard) or 1
+    turn = -(-shards // TURNS)
+    parts = []
+    with brief_shuffles(sequences.sparkSession):
+        for first in range(0, shards, turn):
+            own = placed.where(F.col("shard").between(first, first + turn - 1))
+            done = (own.repartitionById(min(turn, shards - first), "shard").sortWithinPartitions("slot")
+                    .mapInArrow(write, placed.drop("ids").schema))
+            parts.append(stored(done, "order-index"))
+    return reduce(DataFrame.union, parts)
 
 
 def shard_name(shard: int) -> str:

@@ -8,8 +8,10 @@ import io
 import itertools
 import os
 import re
+import time
 import zlib
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -64,6 +66,24 @@ def test_training_order_reads_back_and_resumes(odd_documents, token_ids, tmp_dir
         token_ids[single.doc_ids[0]][i:i + 64] for i in range(len(token_ids[single.doc_ids[0]]))]
 
 
+def test_training_order_shuffles_half_at_a_time(spark, tmp_dir, monkeypatch):
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    shuffled = lambda: {f for d in folders for f in Path(d).rglob("shuffle_*.data")}
+    parts, store = [], training_order.stored
+    monkeypatch.setattr(training_order, "stored", lambda df, label: parts.append(store(df, label)) or parts[-1])
+    sequences = spark.range(0, 1000, 1, 3).selectExpr("id", "CAST(lpad(id, 128, '0') AS BINARY) AS ids")
+    before = shuffled()
+    index = training_order.write_training_order(sequences, tmp_dir, record_bytes=128, shard_bytes=1280)
+    assert [p.count() for p in parts] == [1000, 500, 500]
+    assert {r.slot: r.id for r in index.collect()} == {
+        r.slot: int(r.ids) for r in training_order.read_training_order(index, tmp_dir, record_bytes=128).collect()}
+    wide = lambda: sum(f.stat().st_size for f in shuffled() - before if f.exists())
+    end = time.time() + 20
+    while wide() > 20_000 and time.time() < end:  # removed in the background
+        time.sleep(0.2)
+    assert wide() <= 20_000
+
+
 @pytest.mark.parametrize("total", [1, 2, 3, 17, 1000, 1025])
 def test_permutation(total):
     orders = [training_order.permuted(np.arange(total), total, key).tolist() for key in (0, 1, 0)]
