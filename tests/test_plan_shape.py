@@ -8,8 +8,11 @@ import re
 
 from pyspark.sql import functions as F
 
-from strata.plans import analytics, calendar
+from strata.operators.history import add_versions
+from strata.plans import analytics, calendar, jobs
 from strata.sinks.tables import Lake, by_month
+from strata.sources.files import attach_listing_lineage
+from tests import trips
 from tests.conftest import data_dir
 
 
@@ -44,3 +47,21 @@ def test_partitioned_merge_reads_only_touched_months(spark, tmp_dir):
     plan = _plan(pruned)
     assert "PartitionFilters: [isnotnull(pickup_month" in plan
     assert pruned.count() == 5
+
+
+def test_merge_makes_no_filter_for_each_key_part(spark, tmp_dir, monkeypatch):
+    """The made-up trips come from Python and have no known size, so Spark takes them for huge."""
+    lake, plans = Lake(spark, tmp_dir, namespace="t_filters_"), []
+
+    def combine(*args):
+        merged = add_versions(*args)
+        plans.append(merged._jdf.queryExecution().optimizedPlan().toString())
+        return merged
+
+    monkeypatch.setattr(jobs, "add_versions", combine)
+    frames = [attach_listing_lineage(f, trips.listing(spark)).drop("source_file") for f in trips.landed(spark)]
+    for _ in range(2):
+        found = jobs.record_history(lake, frames)
+    assert len(plans) == 1 and "bloom_filter_agg" not in plans[0]
+    assert found.count() == 10
+    assert spark.conf.get("spark.sql.optimizer.runtime.bloomFilter.enabled") == "true"
