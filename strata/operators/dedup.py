refresh_lakehouse: hold less in each task that deduplicates trips

Symptom: Building silver spilled to disk while it sorted bronze's rows, before their shuffle and after it.
Evidence: Spark's event log, 2.6 million landed trips, with Spark's default split and partition sizes and 450 MB of memory a task, all divided by ten: one stage, the sort of what a task scans, spilled 839 MB. Many small files made Spark give most of bronze to few tasks, and each row carried the path of its file.
Fix: A silver load reads at most 16 MB of files per task. The path of a row's file, which silver doesn't keep, is only read where it can decide between rows that differ.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1461 -> 1430 s, shuffle 9.00 -> 8.78 GB, spill 1.06 -> 0.00 GB, read 2.98 -> 2.97 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 1107 -> 369 MB; at 6 GB of input CPU 6648 -> 6271 s, shuffle 54.22 -> 52.78 GB, spill 8.21 -> 0.00 GB, read 17.86 -> 17.86 GB, longest task 31 -> 33 s, peak JVM execution memory of a task 1443 -> 403 MB; with hot keys, at 1 GB of input CPU 1475 -> 1370 s, shuffle 8.95 -> 8.74 GB, spill 0.86 -> 0.00 GB, read 2.98 -> 2.98 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 1107 -> 369 MB.

@@ -25,6 +25,12 @@ def key_partition_columns(df: DataFrame, keys: Iterable[str]) -> list[Column]:
     return out
 
 
+def remaining_columns(df: DataFrame, keys: Iterable[str], order_by: Iterable[Column | str]) -> list[str]:
+    """The orderable columns, in table order, that neither the key nor ``order_by`` names."""
+    named = {*keys, *(o for o in order_by if isinstance(o, str))}
+    return [f.name for f in df.schema.fields if f.name not in named and not isinstance(f.dataType, _ORDERABLE_EXCLUDED)]
+
+
 def dedup_latest(df: DataFrame, keys: Iterable[str], order_by: Iterable[Column | str],
                  tiebreak: Iterable[Column | str] | None = None) -> DataFrame:
     """Keep one row per key: the greatest by ``order_by``, NULLs last.
@@ -42,10 +48,7 @@ def dedup_latest(df: DataFrame, keys: Iterable[str], order_by: Iterable[Column |
     keys = list(keys)
     order = [as_column(o) for o in order_by]
     if tiebreak is None:
-        named = {o for o in order_by if isinstance(o, str)}
-        tiebreak = [c for c in df.columns
-                    if c not in keys and c not in named
-                    and not isinstance(df.schema[c].dataType, _ORDERABLE_EXCLUDED)]
+        tiebreak = remaining_columns(df, keys, order_by)
     ties = [as_column(t) if not isinstance(t, str) else col_of(df, t) for t in tiebreak]
     window = (Window.partitionBy(*key_partition_columns(df, keys))
               .orderBy(*[o.desc_nulls_last() for o in order + ties]))

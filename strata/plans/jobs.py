@@ -32,13 +32,13 @@ from strata.operators.approx import file_sketches, repeats_of_earlier_files
 from strata.operators.calendar import date_spine, hourly_calendar
 from strata.operators.clean import blank_to_null, drop_lineage_columns, stamp_load_time, uppercase_columns
 from strata.operators.conform import conform_schema, union_by_name
-from strata.operators.dedup import dedup_latest, key_partition_columns
+from strata.operators.dedup import dedup_latest, key_partition_columns, remaining_columns
 from strata.operators.history import add_versions, row_versions
 from strata.operators.merge import merge_upsert, supersede_key_groups
 from strata.session import checkpoint_root
 from strata.sinks.audit import append_load_audit, read_load_audit
 from strata.sinks.deliveries import LOADED, WITHDRAWN, new_files, record_deliveries, without_withdrawn
-from strata.sinks.tables import Lake, publish_lake_table
+from strata.sinks.tables import Lake, publish_lake_table, small_scans
 from strata.sources.files import (
     attach_listing_lineage,
     group_files_by_schema,
@@ -71,6 +71,12 @@ def sanitize_trips(bronze_rows: DataFrame, keys: Sequence[str] = TRIP_KEY,
     Deduplication runs first, on the raw values, so ``''`` and NULL stay
     different keys exactly as they were stored.
     """
+    if tiebreak is None:
+        # Lineage that comes last could only choose between rows that are equal without it.
+        # Left out, the long file names are not read, sorted or shuffled.
+        tiebreak = remaining_columns(bronze_rows, keys, order_by)
+        while tiebreak and tiebreak[-1] in LINEAGE_COLUMNS:
+            tiebreak.pop()
     kept = dedup_latest(bronze_rows, keys, order_by, tiebreak)
     return uppercase_columns(drop_lineage_columns(blank_to_null(kept)))
 
@@ -114,8 +120,9 @@ def build_silver(lake: Lake, bronze_rows: DataFrame, now_ms: int, input_path: st
     table = lake.silver
     # The source holds one row per key by construction (deduplicated on the
     # same key), so the merge needs no uniqueness guard and its shuffle.
-    table.create_or_merge(source, upper_key(list(keys)), combine=merge_upsert,
-                          preserve=(STAMP,), null_safe=True, check_unique=False)
+    with small_scans(lake.spark):  # the deduplication sorts bronze's rows before it shuffles them
+        table.create_or_merge(source, upper_key(list(keys)), combine=merge_upsert,
+                              preserve=(STAMP,), null_safe=True, check_unique=False)
     append_load_audit(lake.spark, table.control, input_path, input_name,
                       now_ms if audit_instant is None else audit_instant)
     return table.read()

@@ -31,6 +31,7 @@ the storage's retention tooling.
 from __future__ import annotations
 
 import math
+import re
 import time
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -147,6 +148,20 @@ def _unsorted_writes(spark: SparkSession, open_files: int = 8) -> AbstractContex
     return _setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(open_files))
 
 
+def _bytes(size: str) -> int:
+    """A size as Spark's settings give it, such as ``128m``."""
+    number, unit = re.fullmatch(r"(\d+)\s*([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) << 10 * " kmgtp".index(unit or " ")
+
+
+def small_scans(spark: SparkSession, most: int = 16 << 20) -> AbstractContextManager[None]:
+    """Let a task read ``most`` bytes of a table's files at most, for loads that sort
+    what they read. Sorted rows take about ten times their space in the files, and
+    Spark otherwise gives a task up to 128 MB of these."""
+    name = "spark.sql.files.maxPartitionBytes"
+    return _setting(spark, name, f"{min(most, _bytes(spark.conf.get(name)))}b")
+
+
 def _no_filters_by_key_part(spark: SparkSession) -> AbstractContextManager[None]:
     """Join without Spark's Bloom filters. For rows of great or unknown size it makes
     one of a megabyte for each part of a merge key, and even for whether the part is

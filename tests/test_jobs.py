@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from strata.contract import FACT_COLUMNS, STAMP, TRIP_KEY, upper_key
 from strata.plans import jobs
+from strata.sinks import tables
 from strata.sinks.audit import read_load_audit, seed_load_audit
 from strata.sinks.tables import Lake
 from strata.sources.files import attach_listing_lineage
 from tests import trips
+from tests.conftest import data_dir
 
 KEY_UP = upper_key()
 
@@ -157,3 +159,38 @@ def test_backfill_without_data_files_gives_an_empty_silver(spark, tmp_dir):
     out = jobs.monthly_backfill(lake, listing, trips.landed(spark), "/lake/landing/yellow_taxi_files/", 1)
     assert out.count() == 0
     assert out.columns == [c.upper() for c in jobs.CONTRACT_NAMES] + [STAMP]
+
+
+def test_silver_load_bounds_what_a_task_sorts(spark, tmp_dir, monkeypatch):
+    name, seen = "spark.sql.files.maxPartitionBytes", []
+    before = spark.conf.get(name)
+    load = tables.LakeTable.create_or_merge
+
+    def watched(*args, **kwargs):
+        seen.append(spark.conf.get(name))
+        return load(*args, **kwargs)
+
+    monkeypatch.setattr(tables.LakeTable, "create_or_merge", watched)
+    rows = spark.read.parquet(f"{data_dir('sf0.001')}/bronze_trips.parquet")
+    jobs.build_silver(_lake(spark, tmp_dir), rows, 1000, "/landing")
+    assert seen == [f"{16 << 20}b"]
+    assert spark.conf.get(name) == before
+    for size in ("1m", "1024k", str(1 << 20)):  # a smaller setting of the session stays
+        spark.conf.set(name, size)
+        with tables.small_scans(spark):
+            assert spark.conf.get(name) == f"{1 << 20}b"
+        assert spark.conf.get(name) == size
+    spark.conf.set(name, before)
+
+
+def test_cleaning_reads_file_names_only_where_they_decide(spark, tmp_dir):
+    t = "timestamp_ntz'2023-01-05'"
+    rows = spark.sql(f"""SELECT * FROM VALUES (1, 'x', 'b', {t}), (1, 'x', 'a', {t}), (1, 'w', 'c', {t}), (2, NULL, NULL, NULL),
+                         (2, NULL, 'a', NULL), (NULL, 'y', 'a', {t}), (NULL, 'z', 'a', NULL) AS v(k, v, _file_path, _file_modification_time)""")
+    rows.write.parquet(f"{tmp_dir}/rows")
+    stored = spark.read.parquet(f"{tmp_dir}/rows")
+    last = jobs.sanitize_trips(stored, ["k"])
+    assert sorted(map(tuple, last.collect()), key=repr) == [(1, "x"), (2, None), (None, "y")]
+    assert "_file_path" not in last._jdf.queryExecution().executedPlan().toString()
+    first = jobs.sanitize_trips(stored.select("k", "_file_path", "v", "_file_modification_time"), ["k"])
+    assert sorted(map(tuple, first.collect()), key=repr) == [(1, "w"), (2, None), (None, "y")]
