refresh_lakehouse: write months without sorting whole tasks

Symptom: Writing bronze by month spilled to disk although its tasks are meant to write rows as they come.
Evidence: Spark's event log, 2.6 million landed trips, six tasks sharing about 460 MB: bronze's write spilled 428 MB. A few stray dates bring more than 8 months into a task, and from then on Spark sorts all of its rows, also those of the large months.
Fix: A task keeps up to 64 months open instead of 8. An open file holds only its own rows, encoded, which takes less than sorting them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1461 -> 1430 s, shuffle 9.00 -> 8.78 GB, spill 1.06 -> 0.00 GB, read 2.98 -> 2.97 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 1107 -> 369 MB; at 6 GB of input CPU 6648 -> 6271 s, shuffle 54.22 -> 52.78 GB, spill 8.21 -> 0.00 GB, read 17.86 -> 17.86 GB, longest task 31 -> 33 s, peak JVM execution memory of a task 1443 -> 403 MB; with hot keys, at 1 GB of input CPU 1475 -> 1370 s, shuffle 8.95 -> 8.74 GB, spill 0.86 -> 0.00 GB, read 2.98 -> 2.98 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 1107 -> 369 MB.

@@ -141,10 +141,12 @@ def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
-def _unsorted_writes(spark: SparkSession, open_files: int = 8) -> AbstractContextManager[None]:
+def _unsorted_writes(spark: SparkSession, open_files: int = 64) -> AbstractContextManager[None]:
     """Let tasks write their rows as they come. Spark otherwise sorts all rows of a
-    task by partition first, in memory, even if they belong to a single one. Only
-    rows of more than ``open_files`` partitions are still sorted."""
+    task by partition first, in memory, even if they belong to a single one. From
+    the first row of more than ``open_files`` partitions on, all are still sorted, so a
+    few stray months mustn't reach that number. An open file only keeps its own rows,
+    encoded, which takes far less than sorting them."""
     return _setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(open_files))
 
 

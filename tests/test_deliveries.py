@@ -179,5 +179,5 @@ def test_partitioned_writes_are_not_sorted(spark, tmp_dir):
     table.overwrite(rows)
     table.replace_partitions(rows.union(rows))
     table.compact()
-    assert seen and min(seen) > 1
+    assert seen and min(seen) >= 60  # a few stray dates bring dozens of months into one task
     assert spark.conf.get(name, None) == before
