withdraw_landing_files: find the trips that vanish once

Symptom: Bringing silver in line after a withdrawal spilled to disk.
Evidence: Spark's event log, 2.6 million landed trips, six tasks sharing about 570 MB: the stage that rewrites silver spilled 187 MB. It sorted silver's rows next to the search for trips that no remaining file brings, and that search ran twice.
Fix: These trips are found once and stored before silver is read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2396 -> 2191 s, shuffle 9.86 -> 9.87 GB, spill 0.19 -> 0.00 GB, read 4.78 -> 4.78 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 1007 -> 404 MB; at 6 GB of input CPU 9794 -> 9474 s, shuffle 59.24 -> 59.12 GB, spill 6.92 -> 0.00 GB, read 28.70 -> 28.71 GB, longest task 29 -> 32 s, peak JVM execution memory of a task 1242 -> 571 MB; with hot keys, at 1 GB of input CPU 2143 -> 2083 s, shuffle 9.80 -> 9.82 GB, spill 0.19 -> 0.00 GB, read 4.78 -> 4.78 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 1007 -> 404 MB.

@@ -337,7 +337,8 @@ def _follow_bronze(lake: Lake, bronze: DataFrame, trips: DataFrame, months: Sequ
     named = trips.toDF(*[f"__strata_t{i}" for i in range(len(keys))])
     remaining = bronze.join(named, null_safe_key_match(bronze, named, keys, named.columns), "left_semi")
     source = stamp_load_time(sanitize_trips(remaining, keys, (STAMP, LINEAGE_COLUMNS[1])), now_ms).checkpoint()
-    gone = trips.join(source, null_safe_key_match(trips, source, keys, upper), "left_anti")
+    # Both joins with silver use these trips; found once, they need no sorts next to silver's.
+    gone = trips.join(source, null_safe_key_match(trips, source, keys, upper), "left_anti").checkpoint()
     silver = lake.silver.read(partitions=months)
     rest = silver.join(gone, null_safe_key_match(silver, gone, upper, keys), "left_anti")
     lake.silver.replace_partitions(merge_upsert(rest, source, upper, check_unique=False), months)

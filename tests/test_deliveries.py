@@ -70,6 +70,21 @@ def test_withdrawn_files_leave_no_trace(spark, tmp_dir):
     assert again.bronze.read().count() == sum(r[-1] == trips.JAN for r in trips.ROWS1)
 
 
+def test_withdrawal_looks_for_vanished_trips_once(spark, tmp_dir, monkeypatch):
+    """Silver's rows are joined with trips that are already known, not with a search for them."""
+    lake, plans = _lake(spark, tmp_dir), {}
+    jobs.refresh_lakehouse(lake, _landed(spark, lambda p: True), 1000)
+    replace = tables.LakeTable.replace_partitions
+
+    def watched(table, df, *args):
+        plans[table.identifier] = df._jdf.queryExecution().optimizedPlan().toString()
+        return replace(table, df, *args)
+
+    monkeypatch.setattr(tables.LakeTable, "replace_partitions", watched)
+    jobs.withdraw_files(lake, _named(spark, trips.FEB), 2000)
+    assert plans[lake.silver.identifier].count("Join LeftAnti") == 3
+
+
 def test_published_names_show_later_loads(spark, tmp_dir):
     lake = _lake(spark, tmp_dir)
     jobs.refresh_lakehouse(lake, _landed(spark, lambda p: p == trips.JAN), 1000)
