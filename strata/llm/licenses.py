op3_license_join: cut texts at gaps instead of collecting word matches

Symptom: The licence scan used far more CPU time than its few notices need.
Evidence: Timed alone on 51,282 texts, collecting words as pattern matches took 19 s each of the two times that the scan does it for every text, and the search for notice words another 8 s; cutting the texts at the gaps between words takes 5 s.
Fix: Words are cut at the gaps. The same words give their number and tell whether a text has a word of a notice, so a third pass over each text falls away.
Effect: at 0.6 GB of input CPU 641 -> 354 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6220 -> 1917 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.11 -> 12.11 GB, longest task 75 -> 27 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 339 -> 228 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -18,6 +18,7 @@ from strata.llm.shared import stored
 
 _OTHER = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 WORD = f"[^{_OTHER}]+"
+GAP = f"[{_OTHER}]+"
 
 # Phrases that name a licence wherever their words stand consecutively.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -44,7 +45,8 @@ SPREAD = 2  # words of a passage for each word of the notice
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
+    """The words of a text, cut at the gaps: collecting matches of ``WORD`` costs several times more."""
+    return F.array_remove(F.split(text, GAP), "")
 
 
 def _lowered(text: Column) -> Column:
@@ -55,8 +57,7 @@ def _lowered(text: Column) -> Column:
 def _phrase_starts(text: Column, phrases: dict[str, str]) -> Column:
     """For each phrase, the word numbers where it starts. Only texts that a
     pattern finds to have some phrase are cut into words."""
-    gap = f"[{_OTHER}]+"
-    some = "(?i)" + "|".join(gap.join(p.split()) for p in phrases)
+    some = "(?i)" + "|".join(GAP.join(p.split()) for p in phrases)
 
     def starts(words: Column, phrase: str) -> Column:
         first, *rest = phrase.split()
@@ -109,7 +110,7 @@ def license_scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ph
     reach = max(width for *_, width, _ in known) - 1
     starts = _phrase_starts(F.col("text"), phrases)
     rows = stored(texts.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"),
+        F.monotonically_increasing_id().alias("row"), "doc_id", F.size(_words(_lowered(F.col("text")))).cast("long").alias("n_words"),
         starts.alias("starts"),
         _surroundings(F.col("text"), firsts, reach).alias("places")), "license-rows")
 
@@ -140,10 +141,10 @@ def _surroundings(text: Column, tokens: list[str], reach: int) -> Column:
             F.get(both.words, i).alias("token"), (F.least(i, F.lit(reach)) + 1).alias("at"),
             F.slice(both.written, F.greatest(i - reach, F.lit(0)) + 1, F.least(i, F.lit(reach)) + 1 + reach).alias("around")))
 
-    written = F.regexp_extract_all(text, F.lit(f"{WORD}[{_OTHER}]*"), F.lit(0))
-    both = F.array(F.struct(_words(_lowered(text)).alias("words"), written.alias("written")))
-    some = f"(?i)(?<![^{_OTHER}])(?:{'|'.join(tokens)})(?![^{_OTHER}])"
-    return F.when(text.rlike(some), F.get(F.transform(both, places), F.lit(0)))
+    words = _words(_lowered(text))
+    written = F.array_remove(F.split(F.regexp_replace(text, f"^{GAP}", ""), f"(?<=[{_OTHER}])(?=[^{_OTHER}])"), "")
+    both = F.array(F.struct(words.alias("words"), written.alias("written")))
+    return F.when(F.arrays_overlap(words, sought), F.get(F.transform(both, places), F.lit(0)))
 
 
 def _contained(places: DataFrame, known: list[tuple]) -> DataFrame:

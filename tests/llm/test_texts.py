@@ -12,9 +12,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm.lattice import Lookup, Pieces, lattice_scores, log_marginals
-from strata.llm.licenses import CONTAINMENT, NOTICES, SPREAD, license_scan
+from strata.llm.licenses import CONTAINMENT, NOTICES, SPREAD, _surroundings, license_scan
 from strata.llm.near_dups import _grouped, near_duplicates
 from strata.llm.repetition import repetition_measures, with_verdict
 from strata.llm.shared import likely_among
@@ -268,3 +269,17 @@ def test_rows_are_sorted_out_by_their_keys_before_a_join(spark):
     assert found.join(ids, "doc_id", "left_semi").count() == 2_002
     assert found.count() < 2_002 + 2_000
     assert likely_among(rows, ids.limit(0), "doc_id").isEmpty()
+
+
+def test_licence_scan_cuts_texts_at_gaps(spark):
+    """Made-up texts. Collecting the words as matches of a pattern took most of the scan's time."""
+    texts = ["", " ", "...", "a", " a", "a ", "\n\tFree  copy--of ÄÖ\u00a0x é1_2\U0001f600, Ik.", "mit", "(MIT)\x7f", "\x00free\x00"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, None])], "doc_id int, text string")
+    scanned = {r.doc_id: r.n_words for r in license_scan(docs).collect()}
+    assert scanned == {i: len(re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+", t or "")) for i, t in enumerate([*texts, None])}
+
+    places = docs.select("doc_id", _surroundings(F.col("text"), ["free", "mit"], 2).alias("places"))
+    found = {r.doc_id: [(p.token, p.at, p.around) for p in r.places] for r in places.collect() if r.places}
+    assert found == {6: [("free", 1, ["Free  ", "copy--", "of "])], 7: [("mit", 1, ["mit"])], 8: [("mit", 1, ["MIT)\x7f"])],
+                     9: [("free", 1, ["free\x00"])]}
+    assert "regexp_extract_all" not in places._jdf.queryExecution().optimizedPlan().toString()
